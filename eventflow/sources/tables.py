@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventflow.sources.topic import read_landed_stream, stream_path
+
 TOPIC_TABLES = ("ad_clicks", "click_lines", "page_views", "view_lines", "student_messages")
 
 
@@ -31,7 +33,4 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return read_landed_stream(spark, stream_path(path), schema, max_files_per_trigger)
