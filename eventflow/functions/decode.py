@@ -84,7 +84,7 @@ def _json_whole_int(field: Column) -> tuple[Column, Column]:
     whole = (number.isNotNull() & (number == F.floor(number))
              & number.between(-2147483648, 2147483647))
     ok = missing | ((numeric | (kind == "STRING")) & whole)
-    return F.when(missing, F.lit(0)).otherwise(number.cast("int")), ok
+    return F.when(missing, F.lit(0)).otherwise(number.try_cast("int")), ok
 
 
 def _json_text(field: Column) -> tuple[Column, Column]:

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.decode import VIEW_LINE
-from eventflow.operators import messages
 from eventflow.schemas import SHOP_PAGE
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable
@@ -109,8 +107,5 @@ def inactivity_alerts_wallclock(spark: SparkSession, data_dir: str, seconds: flo
 def inactivity_alerts_wallclock_stream(spark: SparkSession, data_dir: str, seconds: float = 300) -> DataFrame:
     """The same from raw ``user,page,millis`` messages, decoded in the stream;
     the message's broker time is its arrival."""
-    lines = read_table_stream(spark, data_dir, "view_lines")
-    decoded = messages.decode_lines(lines, VIEW_LINE, "drop",
-                                    keep=("msg_partition", "msg_offset", "broker_time"))
-    typed = decoded.withColumn("arrival_ms", F.unix_millis("broker_time"))
+    typed = views.decode_view_stream(read_table_stream(spark, data_dir, "view_lines"))
     return _wallclock(spark, typed, "inactivity_alerts_wallclock_stream", seconds)

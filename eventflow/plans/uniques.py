@@ -98,6 +98,11 @@ SELECT window_end_ms, ad_id, device_id, arrival_ms,
 FROM firsts
 """
 
+FIRST_ARRIVALS_SQL = f"""
+SELECT window_end_ms, ad_id, device_id, min(arrival_ms) AS first_arrival_ms
+FROM ({_CLICK_WATERMARKS}) WHERE NOT {_IS_LATE} AND device_id IS NOT NULL GROUP BY ALL
+"""
+
 HOURLY_WATERMARK_PROGRESS_SQL = """
 WITH h AS (SELECT (arrival_ms // 3600000 + 1) * 3600000 AS arrival_hour_end_ms, max(time_ms) AS m
            FROM ad_clicks GROUP BY ALL),

@@ -36,11 +36,16 @@ def first_members(on_time: DataFrame, keys=("ad_id",), member: str = "device_id"
 
     A streaming aggregate keeps, per ``(window, keys, member)``, the smallest
     ``order`` seen; the row is emitted once, when the window closes.  Null
-    members are left out.  Output: ``window_end_ms, *keys, member, first_arrival_ms``.
+    members are left out after the aggregate, so their clicks still move the
+    watermark.  Output: ``window_end_ms, *keys, member, first_arrival_ms``.
     """
-    windowed = _windowed(on_time.filter(F.col(member).isNotNull()), time, delay_ms, size_ms)
+    windowed = _windowed(on_time, time, delay_ms, size_ms)
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    return (windowed.groupBy("window", *keys, member).agg(first)
+    # Filtering on an aggregate keeps the optimizer from pushing the null test
+    # below the watermark, where it would hide null-member clicks from it.
+    present = F.max(F.col(member).isNotNull()).alias("_present")
+    return (windowed.groupBy("window", *keys, member).agg(first, present)
+            .filter("_present")
             .select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), *keys, member,
                     F.col(f"_first.{order[0]}").alias("first_arrival_ms")))
 

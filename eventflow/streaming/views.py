@@ -24,8 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues)
 
+from eventflow.functions.decode import VIEW_LINE
 from eventflow.operators.inactivity import is_goal
+from eventflow.operators.messages import decode_lines
 from eventflow.schemas import INACTIVITY_TIMEOUT_MS, OFFSET, PARTITION, SHOP_PAGE
+from eventflow.sources.sinks import TableTarget
+from eventflow.streaming.runner import append_each_batch, with_trigger
+
+
+def decode_view_stream(lines: DataFrame) -> DataFrame:
+    """Typed views from a stream of raw ``user,page,millis`` messages.
+    Malformed messages are dropped; broker time becomes ``arrival_ms``."""
+    decoded = decode_lines(lines, VIEW_LINE, "drop", keep=(PARTITION, OFFSET, "broker_time"))
+    return decoded.withColumn("arrival_ms", F.unix_millis("broker_time"))
 
 
 def pending_view_stream(views: DataFrame, key: str = "user_id", time: str = "time_ms", page: str = "page",
@@ -112,3 +123,20 @@ def wallclock_alerts(views: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS,
         statefulProcessor=WallclockInactivity(timeout_ms, goal),
         outputStructType="user_id LONG, deadline_ms LONG",
         outputMode="Append", timeMode="ProcessingTime")
+
+
+def start_alerts(views: DataFrame, folder: str, target: TableTarget | None = None,
+                 trigger: dict | None = None, timeout_ms: int = INACTIVITY_TIMEOUT_MS,
+                 delay: str = "10 minutes"):
+    """Start the event-time alert job over a view stream.
+
+    Alerts go to the exactly-once file sink at ``<folder>/alerts``, or, with
+    ``target``, are appended to that table per micro-batch (at least once).
+    """
+    alerts = session_alerts(views, timeout_ms, delay)
+    writer = alerts.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
+    if target is None:
+        writer = writer.format("parquet").option("path", f"{folder}/alerts")
+    else:
+        writer = writer.foreachBatch(append_each_batch(target))
+    return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
