@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, then ASCII digits only, nothing else.  Blanks,
@@ -94,17 +94,25 @@ def _json_text(field: Column) -> tuple[Column, Column]:
     return F.when(~missing, F.try_variant_get(field, "$", "string")), missing | (kind == "STRING")
 
 
-def student_fields(value: Column) -> tuple[list[Column], Column]:
+def parsed_student(value: Column) -> Column:
+    """The message parsed as JSON, wrapped in a one-element array.
+
+    Wrapping in brackets makes trailing content after the object (a second
+    object, junk) a parse error instead of being silently ignored.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+
+def student_fields(value: Column, parsed: Column | None = None) -> tuple[list[Column], Column]:
     """Decode one JSON student object into ``id, name, password, age``.
 
     The text must be exactly one JSON object (whitespace around it allowed).
     Field names are case-sensitive and unknown fields are ignored whatever
-    their type.  Strings keep their exact unescaped text.  Returns the typed
-    columns and an ``ok`` column.
+    their type.  Strings keep their exact unescaped text.  ``parsed`` is
+    :func:`parsed_student` of ``value``, when already computed.  Returns the
+    typed columns and an ``ok`` column.
     """
-    # Wrapping in brackets makes trailing content after the object (a second
-    # object, junk) a parse error instead of being silently ignored.
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    listed = parsed_student(value) if parsed is None else parsed
     record = F.variant_get(listed, "$[0]", "variant")
     shaped = (value.rlike(_JSON_OPENS_OBJECT) & value.rlike(_JSON_CLOSES_OBJECT)
               & listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
@@ -115,3 +123,13 @@ def student_fields(value: Column) -> tuple[list[Column], Column]:
     age, ok_age = _json_whole_int(F.variant_get(record, "$.age", "variant"))
     ok = F.coalesce(shaped & ok_id & ok_name & ok_password & ok_age, F.lit(False))
     return [sid.alias("id"), name.alias("name"), password.alias("password"), age.alias("age")], ok
+
+
+def with_parsed_student(df: DataFrame, value: str = "value", out: str = "_parsed") -> DataFrame:
+    """Add ``out``: :func:`parsed_student` of ``value``, parsed once per row.
+
+    The parse comes out of a generator (one element per row), which the
+    optimizer does not inline into later filters: a filter on the decoded
+    fields would otherwise re-parse the message for every field it tests.
+    """
+    return df.withColumn(out, F.explode(F.array(parsed_student(F.col(value)))))

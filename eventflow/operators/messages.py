@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.decode import CLICK_LINE, VIEW_LINE, Field, delimited_fields, student_fields
+from eventflow.functions.decode import (
+    CLICK_LINE, VIEW_LINE, Field, delimited_fields, student_fields, with_parsed_student)
 from eventflow.schemas import MESSAGE_KEY, OFFSET, PARTITION
 
 ON_ERROR = ("fail", "drop", "keep")
@@ -48,7 +49,9 @@ def topic_text(df: DataFrame) -> DataFrame:
 
     The value is kept byte for byte: no trimming and no escape decoding.
     """
-    return distinct_messages(df.select(PARTITION, OFFSET, "value"))
+    # Copies are whole-row equal, so a distinct on all three columns removes
+    # them with a hash aggregate (text values make a first() aggregate sort).
+    return df.select(PARTITION, OFFSET, "value").distinct()
 
 
 def _apply_on_error(decoded: DataFrame, on_error: str) -> DataFrame:
@@ -92,8 +95,9 @@ def decode_students(df: DataFrame, on_error: str = "fail", value: str = "value",
                     keep: tuple[str, ...] = (PARTITION, OFFSET)) -> DataFrame:
     """JSON student messages into ``id, name, password, age`` (see
     :func:`eventflow.functions.decode.student_fields` for the rules)."""
-    fields, ok = student_fields(F.col(value))
-    decoded = df.select(*keep, *fields, ok.alias("ok"))
+    parsed = with_parsed_student(df, value)
+    fields, ok = student_fields(F.col(value), F.col("_parsed"))
+    decoded = parsed.select(*keep, *fields, ok.alias("ok"))
     return _apply_on_error(decoded, on_error)
 
 
@@ -111,8 +115,8 @@ def rejected_lines(df: DataFrame, layout: tuple[Field, ...], value: str = "value
 
 def rejected_students(df: DataFrame, value: str = "value") -> DataFrame:
     """Student messages that :func:`decode_students` would reject."""
-    _, ok = student_fields(F.col(value))
-    return rejected(df, ok, value)
+    _, ok = student_fields(F.col(value), F.col("_parsed"))
+    return rejected(with_parsed_student(df, value), ok, value)
 
 
 def decode_counts(decoded: DataFrame, source: str) -> DataFrame:

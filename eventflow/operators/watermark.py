@@ -20,11 +20,11 @@ task, so the scan is split into levels whose groups all have a fixed bound:
    ``(arrival, partition)`` group -- the messages one topic partition received
    in one instant.
 
-Levels 1-3 run on aggregated tables; only level 4 touches every row, and it
-shares the ``(arrival, partition)`` hash partitioning with the join that brings
-the upper levels back, so the feed is shuffled once.  Ordering level 4 by a
-*range* frame over the offset makes exact copies of one message invisible to
-each other, so no de-duplication is needed first.
+Redelivered copies are removed first, with a map-side partial aggregate, so
+a message copied many times cannot inflate a group.  Levels 1-3 run on
+aggregated tables; only level 4 touches every message, and it shares the
+``(arrival, partition)`` hash partitioning with the join that brings the
+upper levels back.
 """
 
 from __future__ import annotations
@@ -40,15 +40,19 @@ _BEFORE = (Window.unboundedPreceding, -1)
 
 def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition: str = PARTITION,
                offset: str = OFFSET, bucket: int = MINUTE_MS, out: str = "max_before") -> DataFrame:
-    """Add ``out``: the largest ``value`` among rows strictly earlier in the
-    order ``(arrival, partition, offset)``; null for the first row.
+    """One row per message with ``out``: the largest ``value`` among messages
+    strictly earlier in the order ``(arrival, partition, offset)``; null for
+    the first.
 
-    ``arrival`` must be an integral column; ``bucket`` is the coarse bucket
-    width in its unit.  Rows sharing all three order columns (redelivered
-    copies) do not count as earlier than each other.
+    Rows sharing all three order columns are redelivered copies of one message
+    and come out once.  ``arrival`` must be integral; ``bucket`` is the coarse
+    bucket width in its unit.
     """
+    # Copies collapse map-side before the first shuffle, so no group below can
+    # be inflated by redelivery.  Both branches reuse this one exchange.
+    messages = df.dropDuplicates([arrival, partition, offset])
     per_instant_partition = (
-        df.groupBy(arrival, partition).agg(F.max(value).alias("_top"))
+        messages.groupBy(arrival, partition).agg(F.max(value).alias("_top"))
         .withColumn("_before_partition", F.max("_top").over(
             Window.partitionBy(arrival).orderBy(partition).rangeBetween(*_BEFORE))))
     per_instant = (
@@ -69,7 +73,7 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
         per_instant_partition.join(instant_before, arrival)
         .select(arrival, partition, F.greatest("_before_instant", "_before_partition").alias("_before_group")))
     within_group = Window.partitionBy(arrival, partition).orderBy(offset).rangeBetween(*_BEFORE)
-    return (df.join(group_before, [arrival, partition])
+    return (messages.join(group_before, [arrival, partition])
             .withColumn(out, F.greatest("_before_group", F.max(value).over(within_group)))
             .drop("_before_group"))
 

@@ -116,8 +116,7 @@ def view_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views that step backwards in event time against earlier arrivals
     (below the ascending-time watermark), which the live job logs but keeps."""
     found = watermark.order_violations(_views(spark, data_dir))
-    return (found.dropDuplicates(["arrival_ms", PARTITION, OFFSET])
-            .select(PARTITION, OFFSET, "user_id", "time_ms", "max_seen_ms", "behind_ms"))
+    return found.select(PARTITION, OFFSET, "user_id", "time_ms", "max_seen_ms", "behind_ms")
 
 
 def replay_alerts(lines: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS) -> DataFrame:

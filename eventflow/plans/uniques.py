@@ -143,11 +143,8 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_with_lateness(clicks: DataFrame) -> DataFrame:
-    """Each distinct click with ``watermark_ms`` and ``late`` under the live
-    rule.  Copies share their watermark, so de-duplication happens after the
-    scan, on the key its partitioning already provides."""
-    marked = watermark.split_late(clicks)
-    return marked.dropDuplicates(["arrival_ms", PARTITION, OFFSET])
+    """Each distinct click with ``watermark_ms`` and ``late`` under the live rule."""
+    return watermark.split_late(clicks)
 
 
 def assign_hour_window(spark: SparkSession, data_dir: str) -> DataFrame:

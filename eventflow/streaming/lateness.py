@@ -100,7 +100,7 @@ class LateSplit:
                 rows, rejects = self.decode(raw)
                 rejects.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
             previous = self.previous_high_water(spark, batch_id)
-            split = self.split(rows, previous).dropDuplicates([self.arrival, PARTITION, OFFSET]).persist()
+            split = self.split(rows, previous).persist()
             try:
                 (split.filter(~F.col("late")).drop("late", "watermark_ms")
                  .write.mode("overwrite").parquet(f"{self.on_time_path}/batch_id={batch_id}"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.decode import student_fields
+from eventflow.functions.decode import student_fields, with_parsed_student
 from eventflow.schemas import OFFSET, PARTITION
 from eventflow.sources.sinks import TableTarget
 from eventflow.streaming.runner import with_trigger
@@ -38,8 +38,9 @@ class StudentIngest:
         self.target, self.quarantine, self.on_error = target, quarantine, on_error
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fields, ok = student_fields(F.col("value"))
-        decoded = batch.select(PARTITION, OFFSET, "value", *fields, ok.alias("_ok")).persist()
+        fields, ok = student_fields(F.col("value"), F.col("_parsed"))
+        decoded = (with_parsed_student(batch).select(PARTITION, OFFSET, "value", *fields, ok.alias("_ok"))
+                   .persist())
         try:
             if self.on_error == "fail":
                 bad = decoded.filter(~F.col("_ok")).select(PARTITION, OFFSET).first()
