@@ -72,16 +72,20 @@ class LateSplit:
         return f"{self.folder}/high_water"
 
     def previous_high_water(self, spark: SparkSession, batch_id: int):
-        """Largest event time of all batches before ``batch_id``, or None."""
+        """Largest event time of all batches before ``batch_id``, or None.
+
+        Batch ``batch_id - 1`` always finished before ``batch_id`` starts, so
+        its record is read directly; older records are never listed.
+        """
+        if batch_id == 0:
+            return None
         try:
-            marks = spark.read.parquet(self.high_water_path)
-        except Exception as missing:  # no batch has finished yet
+            row = spark.read.parquet(f"{self.high_water_path}/batch_id={batch_id - 1}").first()
+        except Exception as missing:
             if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
                 return None
             raise
-        row = (marks.filter(F.col("batch_id") < batch_id)
-               .orderBy(F.col("batch_id").desc()).select("high_water_ms").first())
-        return None if row is None else row[0]
+        return None if row is None else row["high_water_ms"]
 
     def split(self, batch: DataFrame, previous_high: int | None) -> DataFrame:
         """Every row of ``batch`` with ``watermark_ms`` and ``late``."""

@@ -66,6 +66,10 @@ def session_alerts(views: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, de
             .select(key, F.unix_millis(F.col("_session.end")).alias("deadline_ms")))
 
 
+def _order(view) -> tuple:
+    return int(view["arrival_ms"]), int(view[PARTITION]), int(view[OFFSET])
+
+
 class WallclockInactivity(StatefulProcessor):
     """Processing-time inactivity alerts, per user.
 
@@ -88,8 +92,13 @@ class WallclockInactivity(StatefulProcessor):
         return pd.DataFrame({"user_id": [user], "deadline_ms": [deadline_ms]})
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        last = batch.sort_values(["arrival_ms", PARTITION, OFFSET]).iloc[-1]
+        # Only the last view in arrival order decides the state; keep one row
+        # per chunk instead of gathering the user's whole batch.
+        last = None
+        for chunk in rows:
+            candidate = chunk.sort_values(["arrival_ms", PARTITION, OFFSET]).iloc[-1]
+            if last is None or _order(candidate) > _order(last):
+                last = candidate
         if self.saved.exists():
             self.handle.deleteTimer(int(self.saved.get()[0]) + self.timeout_ms)
         if last["page"] == self.goal:
