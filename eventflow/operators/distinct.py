@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.windows import window_end_ms
 from eventflow.schemas import HOUR_MS, OFFSET, PARTITION
+from eventflow.session import materialize
 
 
 def with_window(df: DataFrame, time: str = "time_ms", size_ms: int = HOUR_MS, offset_ms: int = 0,
@@ -90,7 +91,9 @@ def running_distinct(firsts: DataFrame, keys=("window_end_ms", "ad_id"), arrival
     a ``row_number`` within each bucket (bounded by what a key receives in one
     bucket width).
     """
-    keyed = firsts.withColumn("_bucket", F.floor(F.col(arrival) / F.lit(bucket)))
+    # Both levels read the first arrivals, so they are written once to the
+    # checkpoint folder instead of being recomputed per branch.
+    keyed = materialize(firsts.withColumn("_bucket", F.floor(F.col(arrival) / F.lit(bucket))))
     before_bucket = (keyed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
                      .withColumn("_before", F.coalesce(F.sum("_n").over(
                          Window.partitionBy(*keys).orderBy("_bucket")

@@ -39,11 +39,14 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
     ``(user, instant)`` group with the same values.
     """
     order = F.struct(F.col(PARTITION), F.col(OFFSET))
+    bucket = F.floor(F.col(time) / F.lit(timeout_ms))
     instants = (df.groupBy(key, time)
                 .agg(F.max_by(is_goal(page, goal), order).alias("_goal"))
-                .withColumn("_bucket", F.floor(F.col(time) / F.lit(timeout_ms))))
+                .withColumn("_bucket", bucket))
     next_in_bucket = F.lead(time).over(Window.partitionBy(key, "_bucket").orderBy(time))
-    following_bucket = (instants.groupBy(key, "_bucket").agg(F.min(time).alias("_next_bucket_first"))
+    # The first instant of every (user, bucket), read straight from the views
+    # with a map-side partial aggregate, keyed to join the bucket before it.
+    following_bucket = (df.groupBy(key, bucket.alias("_bucket")).agg(F.min(time).alias("_next_bucket_first"))
                         .select(key, (F.col("_bucket") - 1).alias("_bucket"), "_next_bucket_first"))
     nxt = F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_first"))
     deadline = F.col(time) + F.lit(timeout_ms)

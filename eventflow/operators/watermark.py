@@ -20,11 +20,11 @@ task, so the scan is split into levels whose groups all have a fixed bound:
    ``(arrival, partition)`` group -- the messages one topic partition received
    in one instant.
 
-Redelivered copies are removed first, with a map-side partial aggregate, so
-a message copied many times cannot inflate a group.  Levels 1-3 run on
-aggregated tables; only level 4 touches every message, and it shares the
-``(arrival, partition)`` hash partitioning with the join that brings the
-upper levels back.
+Levels 1-3 run on the per-(instant, partition) maxima, written once to the
+checkpoint folder because three branches read them.  Only level 4 touches
+every message; redelivered copies are removed before it with a map-side
+partial aggregate, and it shares the ``(arrival, partition)`` hash
+partitioning with the join that brings the upper levels back.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.windows import last_closed_window_end_ms, window_end_ms
 from eventflow.schemas import HOUR_MS, MINUTE_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
+from eventflow.session import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -48,30 +49,34 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
     and come out once.  ``arrival`` must be integral; ``bucket`` is the coarse
     bucket width in its unit.
     """
-    # Copies collapse map-side before the first shuffle, so no group below can
-    # be inflated by redelivery.  Both branches reuse this one exchange.
-    messages = df.dropDuplicates([arrival, partition, offset])
-    per_instant_partition = (
-        messages.groupBy(arrival, partition).agg(F.max(value).alias("_top"))
-        .withColumn("_before_partition", F.max("_top").over(
-            Window.partitionBy(arrival).orderBy(partition).rangeBetween(*_BEFORE))))
-    per_instant = (
-        per_instant_partition.groupBy(arrival).agg(F.max("_top").alias("_top"))
-        .withColumn("_bucket", F.floor(F.col(arrival) / F.lit(bucket)))
-        .withColumn("_before_instant", F.max("_top").over(
-            Window.partitionBy("_bucket").orderBy(arrival).rangeBetween(*_BEFORE))))
-    # One row per coarse bucket: the only unpartitioned window, over a table
-    # whose size is the feed's time span divided by the bucket width.
-    per_bucket = (
-        per_instant.groupBy("_bucket").agg(F.max("_top").alias("_top"))
-        .withColumn("_before_bucket", F.max("_top").over(Window.orderBy("_bucket").rangeBetween(*_BEFORE)))
-        .select("_bucket", "_before_bucket"))
+    # Level 1 input: the maximum per (instant, topic partition).  Copies do not
+    # change a maximum, so this reads the feed directly with a map-side partial
+    # aggregate.  The table is read by three branches below, so it is written
+    # once to the checkpoint folder.
+    tops = materialize(df.groupBy(arrival, partition).agg(F.max(value).alias("_top"))
+                       .withColumn("_bucket", F.floor(F.col(arrival) / F.lit(bucket))))
+    # Level 3: one row per coarse bucket, and the only unpartitioned window, over
+    # a table whose size is the feed's time span divided by the bucket width.
+    per_bucket = (tops.groupBy("_bucket").agg(F.max("_top").alias("_top"))
+                  .select("_bucket", F.max("_top").over(
+                      Window.orderBy("_bucket").rangeBetween(*_BEFORE)).alias("_before_bucket")))
+    # Level 2: instants within their bucket.
     instant_before = (
-        per_instant.join(per_bucket, "_bucket")
+        tops.groupBy(arrival, "_bucket").agg(F.max("_top").alias("_top"))
+        .withColumn("_before_instant", F.max("_top").over(
+            Window.partitionBy("_bucket").orderBy(arrival).rangeBetween(*_BEFORE)))
+        .join(per_bucket, "_bucket")
         .select(arrival, F.greatest("_before_bucket", "_before_instant").alias("_before_instant")))
+    # Level 1: topic partitions within their instant.
     group_before = (
-        per_instant_partition.join(instant_before, arrival)
+        tops.withColumn("_before_partition", F.max("_top").over(
+            Window.partitionBy(arrival).orderBy(partition).rangeBetween(*_BEFORE)))
+        .join(instant_before, arrival)
         .select(arrival, partition, F.greatest("_before_instant", "_before_partition").alias("_before_group")))
+    # Level 4: messages within their (instant, partition) group.  Copies are
+    # removed first, with a map-side partial aggregate, so a message copied
+    # many times cannot inflate a group.
+    messages = df.dropDuplicates([arrival, partition, offset])
     within_group = Window.partitionBy(arrival, partition).orderBy(offset).rangeBetween(*_BEFORE)
     return (messages.join(group_before, [arrival, partition])
             .withColumn(out, F.greatest("_before_group", F.max(value).over(within_group)))
