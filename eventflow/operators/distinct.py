@@ -103,3 +103,23 @@ def running_distinct(firsts: DataFrame, keys=("window_end_ms", "ad_id"), arrival
     return (keyed.join(before_bucket, [*keys, "_bucket"])
             .withColumn(out, (F.col("_before") + F.row_number().over(within)).cast("bigint"))
             .drop("_bucket", "_before"))
+
+
+def member_reach(df: DataFrame, key: str = "ad_id", member: str = "device_id", time: str = "time_ms",
+                 min_keys: int = 50, out: str = "ads") -> DataFrame:
+    """Members seen with at least ``min_keys`` distinct keys, with their
+    distinct message count and first and last event times.
+
+    Three aggregates, each combined map-side: per message (removing copies),
+    per ``(member, key)``, then per member -- so one very busy member is spread
+    over tasks by key until its last, already small, aggregate.
+    Output: ``member, out, clicks, first_time_ms, last_time_ms``.
+    """
+    per_message = (df.filter(F.col(member).isNotNull())
+                   .groupBy(member, key, PARTITION, OFFSET).agg(F.min(time).alias("_time")))
+    per_key = (per_message.groupBy(member, key)
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("_time").alias("_first"), F.max("_time").alias("_last")))
+    reach = (per_key.groupBy(member)
+             .agg(F.count(F.lit(1)).alias(out), F.sum("_n").alias("clicks"),
+                  F.min("_first").alias("first_time_ms"), F.max("_last").alias("last_time_ms")))
+    return reach.filter(F.col(out) >= min_keys)

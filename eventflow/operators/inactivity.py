@@ -32,16 +32,20 @@ def is_goal(page: str = "page", goal: str = SHOP_PAGE) -> Column:
 
 
 def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str = "user_id",
-                      time: str = "time_ms", page: str = "page", goal: str = SHOP_PAGE) -> DataFrame:
-    """Event-time inactivity alerts: one row per distinct ``(key, deadline_ms)``.
+                      time: str = "time_ms", page: str = "page", goal: str = SHOP_PAGE,
+                      keep_page: bool = False) -> DataFrame:
+    """Event-time inactivity alerts: one row per distinct ``(key, deadline_ms)``,
+    with the ``page`` of the view that alerted when ``keep_page``.
 
     Redelivered copies need no special handling: they fall into the same
     ``(user, instant)`` group with the same values.
     """
     order = F.struct(F.col(PARTITION), F.col(OFFSET))
     bucket = F.floor(F.col(time) / F.lit(timeout_ms))
+    last = F.max_by(F.struct(is_goal(page, goal).alias("goal"), F.col(page).alias("page")), order)
     instants = (df.groupBy(key, time)
-                .agg(F.max_by(is_goal(page, goal), order).alias("_goal"))
+                .agg(last.alias("_last"))
+                .select(key, time, F.col("_last.goal").alias("_goal"), F.col("_last.page").alias("_page"))
                 .withColumn("_bucket", bucket))
     next_in_bucket = F.lead(time).over(Window.partitionBy(key, "_bucket").orderBy(time))
     # The first instant of every (user, bucket), read straight from the views
@@ -53,7 +57,7 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
     return (instants.withColumn("_next_in_bucket", next_in_bucket)
             .join(following_bucket, [key, "_bucket"], "left")
             .filter(~F.col("_goal") & (nxt.isNull() | (nxt > deadline)))
-            .select(F.col(key), deadline.alias("deadline_ms")))
+            .select(F.col(key), deadline.alias("deadline_ms"), *([F.col("_page").alias("page")] if keep_page else [])))
 
 
 def pending_views(df: DataFrame, key: str = "user_id", time: str = "time_ms", page: str = "page",
@@ -80,6 +84,13 @@ def single_batch_alerts(pending: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT
     return pending.select(key, (F.col("last_view_ms") + F.lit(timeout_ms)).alias("deadline_ms"))
 
 
+def alerts_per_page(alerts: DataFrame, key: str = "user_id") -> DataFrame:
+    """Alerts and distinct alerted users per page last viewed before the
+    silence (alerts carrying ``page``).  Output: ``page, alerts, users``."""
+    return (alerts.groupBy("page")
+            .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct(key).alias("users")))
+
+
 def alerts_per_window(alerts: DataFrame, size_ms: int = HOUR_MS, key: str = "user_id") -> DataFrame:
     """Alerts and distinct alerted users per epoch-aligned window of deadline.
     Output: ``hour_end_ms, alerts, users``."""

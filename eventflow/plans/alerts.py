@@ -15,6 +15,7 @@ from eventflow.functions.decode import VIEW_LINE
 from eventflow.functions.text import alert_line
 from eventflow.operators import inactivity, messages, watermark
 from eventflow.schemas import INACTIVITY_TIMEOUT_MS, OFFSET, PARTITION
+from eventflow.sources.sinks import print_lines
 from eventflow.sources.tables import read_table
 
 TWO_HOURS_MS = 7_200_000
@@ -60,6 +61,15 @@ SELECT msg_partition, msg_offset, user_id, time_ms, max_seen_ms, max_seen_ms - t
 FROM m WHERE time_ms < max_seen_ms - 1
 """
 
+ABANDONED_PAGES_SQL = """
+WITH v AS (SELECT DISTINCT msg_partition, msg_offset, user_id, page, time_ms FROM page_views),
+n AS (SELECT *, lead(time_ms) OVER (PARTITION BY user_id ORDER BY time_ms, msg_partition, msg_offset) AS next_ms
+      FROM v),
+a AS (SELECT user_id, page FROM n
+      WHERE page IS DISTINCT FROM 'shop_page' AND (next_ms IS NULL OR next_ms > time_ms + 120000))
+SELECT page, count(*) AS alerts, count(DISTINCT user_id) AS users FROM a GROUP BY page
+"""
+
 INACTIVITY_ALERTS_REPLAY_SQL = """
 WITH m AS (SELECT DISTINCT msg_partition, msg_offset, value FROM view_lines),
 s AS (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM m),
@@ -95,9 +105,20 @@ def alerts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return inactivity.alerts_per_window(inactivity_alerts(spark, data_dir))
 
 
-def format_alerts_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inactivity alerts in their printed ``pushdata(...)`` form."""
-    return inactivity_alerts(spark, data_dir).select("user_id", "deadline_ms", alert_line().alias("line"))
+def abandoned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, how many inactivity alerts followed a last view of it and how
+    many users they reached: the pages where users go quiet instead of buying."""
+    alerted = inactivity.inactivity_alerts(_views(spark, data_dir), keep_page=True)
+    return inactivity.alerts_per_page(alerted)
+
+
+def format_alerts_text(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
+    """Inactivity alerts in their printed ``pushdata(...)`` form; with ``echo``
+    every line is also printed by the executors, as the live job prints."""
+    lines = inactivity_alerts(spark, data_dir).select("user_id", "deadline_ms", alert_line().alias("line"))
+    if echo:
+        print_lines(lines)
+    return lines
 
 
 def pending_users(spark: SparkSession, data_dir: str) -> DataFrame:

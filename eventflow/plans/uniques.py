@@ -20,6 +20,7 @@ from eventflow.functions.text import late_click_message, uniques_line
 from eventflow.operators import distinct, messages, watermark
 from eventflow.operators.delays import delay_percentiles
 from eventflow.schemas import DAY_MS, OFFSET, PARTITION
+from eventflow.sources.sinks import print_lines
 from eventflow.sources.tables import read_table
 
 AD_CLICK_COLUMNS = ("msg_offset", "msg_partition", "arrival_ms", "ad_id", "device_id", "time_ms")
@@ -103,6 +104,12 @@ SELECT window_end_ms, ad_id, device_id, min(arrival_ms) AS first_arrival_ms
 FROM ({_CLICK_WATERMARKS}) WHERE NOT {_IS_LATE} AND device_id IS NOT NULL GROUP BY ALL
 """
 
+DEVICE_AD_REACH_SQL = """
+SELECT device_id, count(DISTINCT ad_id) AS ads, count(DISTINCT (msg_partition, msg_offset)) AS clicks,
+       min(time_ms) AS first_time_ms, max(time_ms) AS last_time_ms
+FROM ad_clicks WHERE device_id IS NOT NULL GROUP BY device_id HAVING count(DISTINCT ad_id) >= 50
+"""
+
 HOURLY_WATERMARK_PROGRESS_SQL = """
 WITH h AS (SELECT (arrival_ms // 3600000 + 1) * 3600000 AS arrival_hour_end_ms, max(time_ms) AS m
            FROM ad_clicks GROUP BY ALL),
@@ -236,10 +243,21 @@ def running_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("window_end_ms", "ad_id", "device_id", "arrival_ms", "devices"))
 
 
-def format_uniques_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time hourly unique devices in their printed ``AdCount(...)`` form."""
-    return hourly_unique_devices_on_time(spark, data_dir).select(
+def device_ad_reach(spark: SparkSession, data_dir: str, min_ads: int = 50) -> DataFrame:
+    """Devices that clicked at least ``min_ads`` distinct ads: automated traffic
+    that inflates every ad's unique-device count.  Output: ``device_id, ads,
+    clicks, first_time_ms, last_time_ms``."""
+    return distinct.member_reach(_clicks(spark, data_dir), min_keys=min_ads)
+
+
+def format_uniques_text(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
+    """On-time hourly unique devices in their printed ``AdCount(...)`` form;
+    with ``echo`` every line is also printed by the executors."""
+    lines = hourly_unique_devices_on_time(spark, data_dir).select(
         "window_end_ms", "ad_id", uniques_line().alias("line"))
+    if echo:
+        print_lines(lines)
+    return lines
 
 
 def replay_uniques(lines: DataFrame) -> DataFrame:

@@ -80,12 +80,18 @@ class ParquetTable(TableTarget):
 
 
 def console_lines(df: DataFrame, column: str = "line", rows: int = 1000):
-    """Start printing a streaming DataFrame's text column to the console sink
-    (the job's stdout); returns the running query."""
+    """Start printing a streaming DataFrame's text column with the console
+    sink, micro-batch by micro-batch; returns the running query."""
     return (df.select(column).writeStream.format("console")
             .option("truncate", "false").option("numRows", rows).outputMode("append").start())
 
 
-def print_lines(df: DataFrame, column: str = "line", rows: int = 1000) -> None:
-    """Print up to ``rows`` lines of a stored result's text column."""
-    df.select(column).show(rows, truncate=False)
+def print_lines(df: DataFrame, column: str = "line") -> None:
+    """Print every value of a text column to the standard output of the
+    executors holding it, partition by partition; nothing is gathered on the
+    driver."""
+    def print_partition(rows) -> None:
+        for row in rows:
+            print(row[0])
+
+    df.select(column).foreachPartition(print_partition)
