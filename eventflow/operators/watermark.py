@@ -8,21 +8,21 @@ msg_offset)`` -- a prefix scan over the whole feed.
 A window function with no ``PARTITION BY`` would put the whole feed in one
 task, so the scan is split into levels whose groups all have a fixed bound:
 
-1. per ``(arrival, partition)``: the maximum, and the running maximum over the
-   topic partitions within the same arrival instant (group size <= number of
-   topic partitions);
-2. per ``arrival`` instant: the running maximum within its coarse bucket
-   (group size <= instants per bucket, 60 000 for one-minute buckets of
-   millisecond arrivals);
-3. per bucket: the running maximum over buckets (one row per bucket, so the
-   size is fixed by the feed's time span, not its volume);
-4. per message: the running maximum over offsets within its
-   ``(arrival, partition)`` group -- the messages one topic partition received
-   in one instant.
-
-Levels 1-3 run on the per-(instant, partition) maxima, written once to the
-checkpoint folder because three branches read them.  Only level 4 touches
-every message; redelivered copies are removed before it with a map-side
+* per message: the running maximum over offsets within its
+  ``(arrival instant, topic partition)`` group -- what one topic partition
+  received in one instant;
+* per ``(instant, partition)``: the running maximum over the topic partitions
+  of the same instant (at most the number of topic partitions);
+* per instant, then per bucket of each coarser width: the running maximum
+  within the enclosing bucket (for millisecond arrivals and one-minute
+  buckets: at most 60 000 instants per bucket);
+* per coarsest bucket: one running maximum over the whole span, a table of
+  one row per minute of the feed's time span, whatever its volume.
+
+The upper levels run on the per-(instant, partition) maxima, written once to
+the checkpoint folder because several branches read them; each level's
+running maximum is joined down to the level below.  Only the message level
+touches every row; redelivered copies are removed before it with a map-side
 partial aggregate, and it shares the ``(arrival, partition)`` hash
 partitioning with the join that brings the upper levels back.
 """
@@ -39,43 +39,63 @@ from eventflow.session import materialize
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
+# Nested bucket widths, finest first, for arrivals in milliseconds (instants
+# within a minute: at most 60 000) and in microseconds (instants within a
+# millisecond: at most 1 000; milliseconds within a minute: at most 60 000).
+MILLISECOND_BUCKETS = (MINUTE_MS,)
+MICROSECOND_BUCKETS = (1_000, MINUTE_MS * 1_000)
+
+
+def _prefix_over_levels(instants: DataFrame, arrival: str, buckets: tuple[int, ...]) -> DataFrame:
+    """``arrival, _before``: for each instant, the largest ``_top`` of all
+    earlier instants, as the greatest of the running maxima within each
+    enclosing bucket (widths nested, finest first)."""
+    if not buckets:
+        raise ValueError("at least one bucket width is needed")
+    keys = [arrival] + [f"_b{i}" for i in range(len(buckets))]
+    level = instants.select(arrival, "_top", *[F.floor(F.col(arrival) / F.lit(width)).alias(key)
+                                               for width, key in zip(buckets, keys[1:])])
+    result = None
+    for depth, key in enumerate(keys):
+        parent = keys[depth + 1] if depth + 1 < len(keys) else None
+        within = Window.partitionBy(parent) if parent else Window
+        before = level.withColumn(f"_before{depth}", F.max("_top").over(
+            within.orderBy(key).rangeBetween(*_BEFORE)))
+        if result is None:
+            result = before.select(*keys, "_before0")
+        else:
+            result = result.join(before.select(key, f"_before{depth}"), key)
+        if parent:
+            level = level.groupBy(*keys[depth + 1:]).agg(F.max("_top").alias("_top"))
+    return result.select(arrival, F.greatest(*[f"_before{d}" for d in range(len(keys))]).alias("_before"))
+
+
 def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition: str = PARTITION,
-               offset: str = OFFSET, bucket: int = MINUTE_MS, out: str = "max_before") -> DataFrame:
+               offset: str = OFFSET, buckets: tuple[int, ...] = MILLISECOND_BUCKETS,
+               out: str = "max_before") -> DataFrame:
     """One row per message with ``out``: the largest ``value`` among messages
     strictly earlier in the order ``(arrival, partition, offset)``; null for
     the first.
 
     Rows sharing all three order columns are redelivered copies of one message
-    and come out once.  ``arrival`` must be integral; ``bucket`` is the coarse
-    bucket width in its unit.
+    and come out once.  ``arrival`` must be integral; ``buckets`` are the
+    nested bucket widths in its unit, finest first (see
+    :data:`MILLISECOND_BUCKETS`, :data:`MICROSECOND_BUCKETS`).
     """
-    # Level 1 input: the maximum per (instant, topic partition).  Copies do not
-    # change a maximum, so this reads the feed directly with a map-side partial
-    # aggregate.  The table is read by three branches below, so it is written
-    # once to the checkpoint folder.
-    tops = materialize(df.groupBy(arrival, partition).agg(F.max(value).alias("_top"))
-                       .withColumn("_bucket", F.floor(F.col(arrival) / F.lit(bucket))))
-    # Level 3: one row per coarse bucket, and the only unpartitioned window, over
-    # a table whose size is the feed's time span divided by the bucket width.
-    per_bucket = (tops.groupBy("_bucket").agg(F.max("_top").alias("_top"))
-                  .select("_bucket", F.max("_top").over(
-                      Window.orderBy("_bucket").rangeBetween(*_BEFORE)).alias("_before_bucket")))
-    # Level 2: instants within their bucket.
-    instant_before = (
-        tops.groupBy(arrival, "_bucket").agg(F.max("_top").alias("_top"))
-        .withColumn("_before_instant", F.max("_top").over(
-            Window.partitionBy("_bucket").orderBy(arrival).rangeBetween(*_BEFORE)))
-        .join(per_bucket, "_bucket")
-        .select(arrival, F.greatest("_before_bucket", "_before_instant").alias("_before_instant")))
-    # Level 1: topic partitions within their instant.
+    # The maximum per (instant, topic partition).  Copies do not change a
+    # maximum, so this reads the feed directly with a map-side partial
+    # aggregate; several branches read it, so it is written once.
+    tops = materialize(df.groupBy(arrival, partition).agg(F.max(value).alias("_top")))
+    instant_before = _prefix_over_levels(tops.groupBy(arrival).agg(F.max("_top").alias("_top")),
+                                         arrival, buckets)
     group_before = (
         tops.withColumn("_before_partition", F.max("_top").over(
             Window.partitionBy(arrival).orderBy(partition).rangeBetween(*_BEFORE)))
         .join(instant_before, arrival)
-        .select(arrival, partition, F.greatest("_before_instant", "_before_partition").alias("_before_group")))
-    # Level 4: messages within their (instant, partition) group.  Copies are
-    # removed first, with a map-side partial aggregate, so a message copied
-    # many times cannot inflate a group.
+        .select(arrival, partition, F.greatest("_before", "_before_partition").alias("_before_group")))
+    # Messages within their (instant, partition) group.  Copies are removed
+    # first, with a map-side partial aggregate, so a message copied many times
+    # cannot inflate a group.
     messages = df.dropDuplicates([arrival, partition, offset])
     within_group = Window.partitionBy(arrival, partition).orderBy(offset).rangeBetween(*_BEFORE)
     return (messages.join(group_before, [arrival, partition])
@@ -85,10 +105,10 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
 
 def with_watermark_before(df: DataFrame, time: str = "time_ms", delay_ms: int = WATERMARK_DELAY_MS,
                           arrival: str = "arrival_ms", out: str = "watermark_ms",
-                          bucket: int = MINUTE_MS) -> DataFrame:
+                          buckets: tuple[int, ...] = MILLISECOND_BUCKETS) -> DataFrame:
     """Add ``out``: the watermark in force when each message arrived, the
     largest earlier event time minus ``delay_ms`` (null for the first)."""
-    return (max_before(df, time, arrival=arrival, bucket=bucket, out="_max_before")
+    return (max_before(df, time, arrival=arrival, buckets=buckets, out="_max_before")
             .withColumn(out, F.col("_max_before") - F.lit(delay_ms))
             .drop("_max_before"))
 
@@ -102,9 +122,10 @@ def is_late(time: Column | str, watermark: Column | str, size_ms: int = HOUR_MS,
 
 
 def split_late(df: DataFrame, time: str = "time_ms", delay_ms: int = WATERMARK_DELAY_MS,
-               size_ms: int = HOUR_MS, arrival: str = "arrival_ms", bucket: int = MINUTE_MS) -> DataFrame:
-    """Add ``watermark_ms`` and ``late`` to every row of a feed."""
-    marked = with_watermark_before(df, time, delay_ms, arrival=arrival, bucket=bucket)
+               size_ms: int = HOUR_MS, arrival: str = "arrival_ms",
+               buckets: tuple[int, ...] = MILLISECOND_BUCKETS) -> DataFrame:
+    """Add ``watermark_ms`` and ``late`` to every distinct message of a feed."""
+    marked = with_watermark_before(df, time, delay_ms, arrival=arrival, buckets=buckets)
     return marked.withColumn("late", is_late(time, "watermark_ms", size_ms))
 
 

@@ -266,7 +266,7 @@ def replay_uniques(lines: DataFrame) -> DataFrame:
     decoded = messages.decode_lines(lines, CLICK_LINE, "drop",
                                     keep=(PARTITION, OFFSET, "broker_time"))
     timed = decoded.withColumn("_arrival_us", F.unix_micros("broker_time"))
-    kept = (watermark.split_late(timed, arrival="_arrival_us", bucket=60_000_000)
+    kept = (watermark.split_late(timed, arrival="_arrival_us", buckets=watermark.MICROSECOND_BUCKETS)
             .filter(~F.col("late")))
     return distinct.windowed_distinct(kept)
 

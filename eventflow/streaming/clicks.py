@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.decode import CLICK_LINE, delimited_fields
-from eventflow.schemas import AD_CLICK, HOUR_MS, MINUTE_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
+from eventflow.operators.watermark import MICROSECOND_BUCKETS
+from eventflow.schemas import AD_CLICK, HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 from eventflow.sources.sinks import TableTarget
 from eventflow.streaming import uniques
 from eventflow.streaming.lateness import LateSplit, on_time_stream, start_late_split
@@ -63,7 +64,7 @@ def typed_splitter(folder: str, delay_ms: int = WATERMARK_DELAY_MS, size_ms: int
 def raw_splitter(folder: str, delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = HOUR_MS) -> LateSplit:
     """Splitter for raw click messages ordered by ``broker_time``; malformed
     messages are quarantined."""
-    return LateSplit(folder, arrival="arrival_us", bucket=MINUTE_MS * 1000, delay_ms=delay_ms,
+    return LateSplit(folder, arrival="arrival_us", buckets=MICROSECOND_BUCKETS, delay_ms=delay_ms,
                      size_ms=size_ms, decode=decode_raw_clicks)
 
 

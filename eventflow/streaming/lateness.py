@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.text import late_click_message
-from eventflow.operators.watermark import is_late, max_before
-from eventflow.schemas import HOUR_MS, MINUTE_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
+from eventflow.operators.watermark import MILLISECOND_BUCKETS, is_late, max_before
+from eventflow.schemas import HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 
 LATE_COLUMNS = (PARTITION, OFFSET, "ad_id", "device_id", "time_ms", "watermark_ms", "message")
 
@@ -40,15 +40,16 @@ class LateSplit:
     late rows under the exact arrival-order watermark.
 
     ``folder`` is owned by this job; ``arrival`` must be integral (use
-    microseconds of ``broker_time`` for raw topics, with ``bucket`` in the
+    microseconds of ``broker_time`` for raw topics, with ``buckets`` in the
     same unit).
     """
 
     def __init__(self, folder: str, time: str = "time_ms", arrival: str = "arrival_ms",
-                 delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = HOUR_MS, bucket: int = MINUTE_MS,
+                 delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = HOUR_MS,
+                 buckets: tuple[int, ...] = MILLISECOND_BUCKETS,
                  late_columns: tuple[str, ...] = LATE_COLUMNS, decode=None):
         self.folder = folder.rstrip("/")
-        self.time, self.arrival, self.bucket = time, arrival, bucket
+        self.time, self.arrival, self.buckets = time, arrival, buckets
         self.delay_ms, self.size_ms = delay_ms, size_ms
         self.late_columns = late_columns
         # Optional ``batch -> (typed rows, rejected raw rows)`` step for raw
@@ -89,7 +90,7 @@ class LateSplit:
 
     def split(self, batch: DataFrame, previous_high: int | None) -> DataFrame:
         """Every row of ``batch`` with ``watermark_ms`` and ``late``."""
-        marked = max_before(batch, self.time, arrival=self.arrival, bucket=self.bucket, out="_before")
+        marked = max_before(batch, self.time, arrival=self.arrival, buckets=self.buckets, out="_before")
         highest = F.greatest(F.col("_before"), F.lit(previous_high).cast("bigint"))
         return (marked.withColumn("watermark_ms", highest - F.lit(self.delay_ms))
                 .withColumn("late", is_late(self.time, "watermark_ms", self.size_ms))

@@ -28,6 +28,7 @@ def _decoded(df, fields):
     return {r["msg_offset"]: tuple(r[f] for f in fields) for r in df.collect()}
 
 
+# Made-up click messages for the test; the malformed ones are corrupted on purpose.
 CLICK_CASES = [
     ("411,a,1000", (411, "a", 1000)),
     ("411,a,1000,extra", (411, "a", 1000)),
@@ -62,6 +63,7 @@ def test_click_lines(spark):
 
 
 def test_view_lines(spark):
+    # Made-up page-view messages, some malformed on purpose.
     values = ["3000000000,page1,1000", "1,Shop_Page,5", "1,,5", "99999999999999999999,p,1", "1,p,", "1,p"]
     got = _decoded(messages.decode_lines(_messages(spark, values), VIEW_LINE, "drop"),
                    ("user_id", "page", "time_ms"))
@@ -69,11 +71,14 @@ def test_view_lines(spark):
 
 
 def test_fail_mode_aborts(spark):
+    # A made-up valid line followed by a made-up malformed one.
     df = _messages(spark, ["411,a,1000", "junk"])
     with pytest.raises((PySparkException, CapturedException)):
         messages.decode_lines(df, CLICK_LINE, "fail").collect()
 
 
+# Made-up student messages for the test: the names and passwords are invented,
+# and the malformed messages are corrupted on purpose.
 STUDENT_CASES = [
     ('{"id":1,"name":"Ann","password":"x","age":20}', (1, "Ann", "x", 20)),
     ('{"id":2,"extra":true}', (2, None, None, 0)),

@@ -56,7 +56,7 @@ def test_max_before_matches_brute_force(spark, rows):
     df = spark.createDataFrame(data, CLICK)
     # Small buckets so that every level of the scan is exercised.
     got = {(r["msg_partition"], r["msg_offset"]): r["max_before"]
-           for r in watermark.max_before(df, "time_ms", bucket=7).collect()}
+           for r in watermark.max_before(df, "time_ms", buckets=(3, 9)).collect()}
     expected = {}
     for arrival, part, offset, _ in seen:
         earlier = [t for a, p, o, t in seen if (a, p, o) < (arrival, part, offset)]
