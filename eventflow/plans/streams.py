@@ -33,10 +33,10 @@ def late_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_unique_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish growing distinct-device counts per ad and hour; returns the
     latest published count of every window."""
-    splitter = clicks.typed_splitter(fresh_folder(spark, "running_unique_devices_stream"))
+    splitter = clicks.chain(clicks.typed_splitter(fresh_folder(spark, "running_unique_devices_stream")),
+                            clicks.start_running_uniques)
     stream = read_table_stream(spark, data_dir, "ad_clicks")
     finish(clicks.start_split(stream, splitter, {"availableNow": True}))
-    finish(clicks.start_running_uniques(spark, splitter, {"availableNow": True}))
     return clicks.latest_published(spark, splitter)
 
 

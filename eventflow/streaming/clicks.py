@@ -10,11 +10,11 @@ A job runs as two streaming queries sharing one job folder:
    :func:`start_running_uniques` read the on-time rows as a stream and keep
    per-window device state in Spark's state store.
 
-Both queries checkpoint under the job folder, so either can be stopped and
-restarted independently.  The counting query must read whole batches of the
-splitting query; in a continuous deployment, publish the on-time rows
-through a table format with atomic commits, or run the counting query after
-each splitting batch, as :func:`run_hourly_uniques` does.
+Both queries checkpoint under the job folder.  The counting query must read
+whole batches of the splitting query, in order, so it is chained to it:
+after each splitting batch has written its rows, the counting query runs to
+completion over them (``availableNow``), before the splitting batch commits.
+A restart of the splitting query restarts the chain from both checkpoints.
 """
 
 from __future__ import annotations
@@ -125,18 +125,28 @@ def start_running_uniques(spark: SparkSession, splitter: LateSplit, trigger: dic
     return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
 
 
+def chain(splitter: LateSplit, start, timeout_s: float = 3600) -> LateSplit:
+    """Run the counting query ``start(spark, splitter, trigger)`` to completion
+    after every batch of ``splitter``."""
+    return splitter.then(lambda spark: finish(start(spark, splitter, {"availableNow": True}), timeout_s))
+
+
 def latest_published(spark: SparkSession, splitter: LateSplit) -> DataFrame:
     """The latest published count of every window (counts never decrease)."""
     published = spark.read.parquet(f"{splitter.folder}/running")
     return published.groupBy("window_end_ms", "ad_id").agg(F.max("devices").alias("devices"))
 
 
+def hourly_uniques_job(splitter: LateSplit, target: TableTarget | None = None) -> LateSplit:
+    """Chain the hourly unique-device count to ``splitter``."""
+    return chain(splitter, lambda spark, s, trigger: start_hourly_uniques(spark, s, target, trigger))
+
+
 def run_hourly_uniques(spark: SparkSession, stream: DataFrame, splitter: LateSplit,
                        target: TableTarget | None = None, timeout_s: float = 3600) -> None:
-    """Drain everything available: the splitting query first, then the
-    counting query over its complete output."""
+    """Drain everything available through the chained split and count."""
+    hourly_uniques_job(splitter, target)
     finish(start_split(stream, splitter, {"availableNow": True}), timeout_s)
-    finish(start_hourly_uniques(spark, splitter, target, {"availableNow": True}), timeout_s)
 
 
 def emitted_uniques(spark: SparkSession, splitter: LateSplit) -> DataFrame:

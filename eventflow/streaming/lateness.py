@@ -19,7 +19,9 @@ including earlier clicks of the same micro-batch.  The :class:`LateSplit`
 Downstream jobs read ``on_time`` as a stream with a Spark watermark delay of
 ``delay + 1 ms``: that watermark never passes a window the exact rule keeps
 open, so Spark drops nothing more, and it closes each window exactly when the
-live rule does.
+live rule does.  That holds when they read whole batches in order, so they
+are chained: :meth:`LateSplit.then` runs them to completion after each batch
+has been written and before it commits.
 """
 
 from __future__ import annotations
@@ -55,6 +57,15 @@ class LateSplit:
         # Optional ``batch -> (typed rows, rejected raw rows)`` step for raw
         # topics; rejected rows go to the quarantine folder.
         self.decode = decode
+        # Jobs run after each batch's rows are written (see ``then``).
+        self.downstream = []
+
+    def then(self, job) -> "LateSplit":
+        """Run ``job(spark)`` after every batch, once its on-time rows are
+        written and before the batch commits.  A downstream streaming query
+        run this way reads whole batches, in order."""
+        self.downstream.append(job)
+        return self
 
     @property
     def on_time_path(self) -> str:
@@ -122,6 +133,8 @@ class LateSplit:
              .write.mode("overwrite").parquet(f"{self.high_water_path}/batch_id={batch_id}"))
         finally:
             raw.unpersist()
+        for job in self.downstream:
+            job(spark)
 
 
 def start_late_split(stream: DataFrame, splitter: LateSplit, checkpoint: str, trigger: dict | None = None):

@@ -19,7 +19,14 @@ def with_trigger(writer, trigger: dict | None):
 def finish(query: StreamingQuery, timeout_s: float = 3600) -> StreamingQuery:
     """Wait for a query started with ``availableNow`` to drain its input, and
     re-raise its failure if it had one."""
-    query.awaitTermination(timeout_s)
+    try:
+        query.awaitTermination(timeout_s)
+    except BaseException:
+        # The wait was interrupted: never leave the query running behind the
+        # caller's back.
+        if query.isActive:
+            query.stop()
+        raise
     if query.isActive:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
