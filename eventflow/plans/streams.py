@@ -18,7 +18,7 @@ from eventflow.sources.sinks import ParquetTable
 from eventflow.sources.tables import read_table_stream
 from eventflow.streaming import clicks, views
 from eventflow.streaming.lateness import late_rows
-from eventflow.streaming.runner import finish, run_for
+from eventflow.streaming.runner import finish, run_for, start
 from eventflow.streaming.students import StudentIngest, start_student_ingest
 
 
@@ -50,8 +50,9 @@ def pending_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{folder}/published/batch_id={batch_id}")
 
-    finish(state.writeStream.outputMode("update").foreachBatch(publish)
-           .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    writer = (state.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", f"{folder}/checkpoint"))
+    finish(start(spark, writer, {"availableNow": True}))
     published = spark.read.parquet(f"{folder}/published")
     latest = (published.groupBy("user_id")
               .agg(F.max_by(F.struct("last_view_ms", "page"), "batch_id").alias("_v"))
@@ -84,9 +85,9 @@ def student_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _wallclock(spark: SparkSession, view_stream: DataFrame, name: str, seconds: float) -> DataFrame:
     folder = fresh_folder(spark, name)
-    query = (views.wallclock_alerts(view_stream).writeStream.outputMode("append").format("parquet")
-             .option("path", f"{folder}/alerts").option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(processingTime="1 second").start())
+    writer = (views.wallclock_alerts(view_stream).writeStream.outputMode("append").format("parquet")
+              .option("path", f"{folder}/alerts").option("checkpointLocation", f"{folder}/checkpoint"))
+    query = start(spark, writer, {"processingTime": "1 second"})
 
     def timers_had_a_batch() -> bool:
         progress = query.lastProgress

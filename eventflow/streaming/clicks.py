@@ -29,7 +29,7 @@ from eventflow.schemas import AD_CLICK, HOUR_MS, OFFSET, PARTITION, WATERMARK_DE
 from eventflow.sources.sinks import TableTarget
 from eventflow.streaming import uniques
 from eventflow.streaming.lateness import LateSplit, on_time_stream, start_late_split
-from eventflow.streaming.runner import append_each_batch, finish, with_trigger
+from eventflow.streaming.runner import append_each_batch, finish, start
 
 # Typed clicks decoded from raw messages, with the arrival instant in
 # microseconds of broker time (the order key of a raw topic).
@@ -95,7 +95,7 @@ def start_hourly_uniques(spark: SparkSession, splitter: LateSplit, target: Table
         writer = writer.format("parquet").option("path", f"{splitter.folder}/uniques")
     else:
         writer = writer.foreachBatch(append_each_batch(target))
-    return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
+    return start(spark, writer, trigger)
 
 
 def start_first_clicks(spark: SparkSession, splitter: LateSplit, trigger: dict | None = None):
@@ -106,7 +106,7 @@ def start_first_clicks(spark: SparkSession, splitter: LateSplit, trigger: dict |
     writer = (firsts.writeStream.outputMode("append").format("parquet")
               .option("path", f"{splitter.folder}/first_clicks")
               .option("checkpointLocation", f"{splitter.folder}/checkpoints/first_clicks"))
-    return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
+    return start(spark, writer, trigger)
 
 
 def start_running_uniques(spark: SparkSession, splitter: LateSplit, trigger: dict | None = None):
@@ -122,7 +122,7 @@ def start_running_uniques(spark: SparkSession, splitter: LateSplit, trigger: dic
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", f"{splitter.folder}/checkpoints/running"))
-    return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
+    return start(spark, writer, trigger)
 
 
 def chain(splitter: LateSplit, start, timeout_s: float = 3600) -> LateSplit:

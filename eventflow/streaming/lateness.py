@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from eventflow.functions.text import late_click_message
 from eventflow.operators.watermark import MILLISECOND_BUCKETS, is_late, max_before
+from eventflow.streaming.runner import start
 from eventflow.schemas import HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 
 LATE_COLUMNS = (PARTITION, OFFSET, "ad_id", "device_id", "time_ms", "watermark_ms", "message")
@@ -141,8 +142,7 @@ def start_late_split(stream: DataFrame, splitter: LateSplit, checkpoint: str, tr
     """Start the splitting query over ``stream``; returns the running query."""
     writer = (stream.writeStream.foreachBatch(splitter)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
-    return writer.start()
+    return start(stream.sparkSession, writer, trigger)
 
 
 def on_time_stream(spark: SparkSession, splitter: LateSplit, schema: T.StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,43 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.sources.sinks import TableTarget
 
 
+# Stateful operators keep their state in RocksDB, on executor-local disk with
+# checkpoints to the shared folder, so large per-window device sets do not
+# live on the JVM heap; processing-time timers also need it.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+@contextmanager
+def session_setting(spark, key: str, value: str):
+    """Set one session setting for the duration of a ``with`` block."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def start(spark, writer, trigger: dict | None = None, state_partitions: int | None = None):
+    """Start a streaming query with RocksDB state; ``trigger`` defaults to a
+    10-second cadence.
+
+    ``state_partitions`` fixes the number of state-store partitions for the
+    query's whole life (it is recorded in the checkpoint); by default it is
+    the cluster's parallelism, one state partition per core, rather than the
+    session's batch shuffle setting.  A query copies the session's settings
+    when it starts, so both settings apply to this query only.
+    """
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with session_setting(spark, *STATE_STORE), \
+            session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+        return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
+
+
 def with_trigger(writer, trigger: dict | None):
     """Apply a trigger given as keyword arguments, e.g. ``{"availableNow": True}``
     for a bounded catch-up run or ``{"processingTime": "10 seconds"}``."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.decode import student_fields, with_parsed_student
 from eventflow.schemas import OFFSET, PARTITION
 from eventflow.sources.sinks import TableTarget
-from eventflow.streaming.runner import with_trigger
+from eventflow.streaming.runner import start
 
 
 class MalformedMessage(ValueError):
@@ -58,4 +58,4 @@ def start_student_ingest(messages: DataFrame, ingest: StudentIngest, checkpoint:
     """Start the ingest query; ``trigger`` defaults to a 10-second cadence."""
     writer = (messages.writeStream.foreachBatch(ingest)
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
+    return start(messages.sparkSession, writer, trigger)

@@ -29,7 +29,7 @@ from eventflow.operators.inactivity import is_goal
 from eventflow.operators.messages import decode_lines
 from eventflow.schemas import INACTIVITY_TIMEOUT_MS, OFFSET, PARTITION, SHOP_PAGE
 from eventflow.sources.sinks import TableTarget
-from eventflow.streaming.runner import append_each_batch, with_trigger
+from eventflow.streaming.runner import append_each_batch, start
 
 
 def decode_view_stream(lines: DataFrame) -> DataFrame:
@@ -148,4 +148,4 @@ def start_alerts(views: DataFrame, folder: str, target: TableTarget | None = Non
         writer = writer.format("parquet").option("path", f"{folder}/alerts")
     else:
         writer = writer.foreachBatch(append_each_batch(target))
-    return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
+    return start(views.sparkSession, writer, trigger)
