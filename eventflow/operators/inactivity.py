@@ -60,6 +60,55 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
             .select(F.col(key), deadline.alias("deadline_ms"), *([F.col("_page").alias("page")] if keep_page else [])))
 
 
+def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str = "user_id",
+             time: str = "time_ms", page: str = "page", goal: str = SHOP_PAGE) -> DataFrame:
+    """Page-view sessions: runs of a user's views with no silence longer than
+    the timeout between consecutive views (the same cut the alerts use).
+
+    Output: ``key, session_start_ms, session_end_ms, views, reached_goal,
+    alerted`` -- views counts distinct messages, ``reached_goal`` is true when
+    any view was the goal page, ``alerted`` when the last view was not (the
+    session ends in an inactivity alert).
+
+    Like the alerts, nothing windows over a whole user: the previous instant
+    comes from the same timeout bucket or from the bucket before it (an
+    equi-join); a view's session start is the latest start at or before it,
+    a running maximum within its bucket plus one over the user's earlier
+    buckets (one row per active bucket).
+    """
+    order = F.struct(F.col(PARTITION), F.col(OFFSET))
+    bucket = F.floor(F.col(time) / F.lit(timeout_ms))
+    messages = df.groupBy(key, time, PARTITION, OFFSET).agg(F.max(is_goal(page, goal)).alias("_goal_view"))
+    instants = (messages.groupBy(key, time)
+                .agg(F.count(F.lit(1)).alias("_views"), F.max("_goal_view").alias("_any_goal"),
+                     F.max_by("_goal_view", order).alias("_last_goal"))
+                .withColumn("_bucket", bucket))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(time)
+    previous_bucket_last = (df.groupBy(key, bucket.alias("_bucket")).agg(F.max(time).alias("_prev_bucket_last"))
+                            .select(key, (F.col("_bucket") + 1).alias("_bucket"), "_prev_bucket_last"))
+    previous = F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket_last"))
+    starts = (instants.withColumn("_prev_in_bucket", F.lag(time).over(in_bucket))
+              .join(previous_bucket_last, [key, "_bucket"], "left")
+              .withColumn("_start", F.when(previous.isNull() | (F.col(time) > previous + F.lit(timeout_ms)),
+                                           F.col(time)))
+              .drop("_prev_in_bucket", "_prev_bucket_last"))
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = starts.withColumn("_start_in_bucket", F.max("_start").over(upto))
+    earlier_buckets = (starts.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
+                       .withColumn("_start_before", F.max("_bucket_start").over(
+                           Window.partitionBy(key).orderBy("_bucket")
+                           .rowsBetween(Window.unboundedPreceding, -1)))
+                       .select(key, "_bucket", "_start_before"))
+    tagged = (starts.join(earlier_buckets, [key, "_bucket"])
+              .withColumn("session_start_ms", F.greatest("_start_in_bucket", "_start_before")))
+    return (tagged.groupBy(key, "session_start_ms")
+            .agg(F.max(time).alias("session_end_ms"), F.sum("_views").alias("views"),
+                 F.max("_any_goal").alias("reached_goal"),
+                 F.max_by("_last_goal", F.col(time)).alias("_ends_on_goal"))
+            .select(key, "session_start_ms", "session_end_ms", "views", "reached_goal",
+                    (~F.col("_ends_on_goal")).alias("alerted")))
+
+
 def pending_views(df: DataFrame, key: str = "user_id", time: str = "time_ms", page: str = "page",
                   arrival: str = "arrival_ms", goal: str = SHOP_PAGE) -> DataFrame:
     """Per user, the last-arriving view if it is not the goal page.

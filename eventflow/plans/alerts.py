@@ -70,6 +70,19 @@ a AS (SELECT user_id, page FROM n
 SELECT page, count(*) AS alerts, count(DISTINCT user_id) AS users FROM a GROUP BY page
 """
 
+USER_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT msg_partition, msg_offset, user_id, page, time_ms FROM page_views),
+o AS (SELECT *, lag(time_ms) OVER (PARTITION BY user_id ORDER BY time_ms, msg_partition, msg_offset) AS prev_ms
+      FROM v),
+s AS (SELECT *, sum(CASE WHEN prev_ms IS NULL OR time_ms > prev_ms + 120000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY time_ms, msg_partition, msg_offset ROWS UNBOUNDED PRECEDING) AS sid
+      FROM o)
+SELECT user_id, min(time_ms) AS session_start_ms, max(time_ms) AS session_end_ms, count(*) AS views,
+       bool_or(coalesce(page = 'shop_page', false)) AS reached_goal,
+       NOT arg_max(coalesce(page = 'shop_page', false), (time_ms, msg_partition, msg_offset)) AS alerted
+FROM s GROUP BY user_id, sid
+"""
+
 INACTIVITY_ALERTS_REPLAY_SQL = """
 WITH m AS (SELECT DISTINCT msg_partition, msg_offset, value FROM view_lines),
 s AS (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM m),
@@ -112,6 +125,13 @@ def abandoned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return inactivity.alerts_per_page(alerted)
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-view sessions per user, cut at two minutes of silence, with their
+    length, whether they reached the shop page and whether they ended in an
+    inactivity alert."""
+    return inactivity.sessions(_views(spark, data_dir))
+
+
 def format_alerts_text(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Inactivity alerts in their printed ``pushdata(...)`` form; with ``echo``
     every line is also printed by the executors, as the live job prints."""

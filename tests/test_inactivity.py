@@ -88,3 +88,23 @@ def test_pending_view_is_last_arrival(spark):
     got = {r["user_id"]: (r["last_view_ms"], r["page"])
            for r in inactivity.pending_views(spark.createDataFrame(rows, VIEW)).collect()}
     assert got == {1: (100, "b"), 3: (100, None)}
+
+
+def test_sessions_agree_with_alerts(spark, data_root):
+    views = spark.read.parquet(f"{data_root}/sf0.01/page_views.parquet")
+    ended = {(r[0], r[1] + 120000) for r in inactivity.sessions(views).filter("alerted")
+             .select("user_id", "session_end_ms").collect()}
+    alerts = {(r[0], r[1]) for r in inactivity.inactivity_alerts(views).collect()}
+    assert ended == alerts
+
+
+def test_session_cases(spark):
+    df = _views(spark, {u: v for u, (v, _) in TIMEOUT_CASES.items()})
+    got = {}
+    for r in inactivity.sessions(df).collect():
+        got.setdefault(r["user_id"], []).append((r["session_start_ms"] - BASE, r["session_end_ms"] - BASE,
+                                                 r["views"], r["reached_goal"], r["alerted"]))
+    assert sorted(got[4]) == [(0, 120000, 2, False, True)]       # a view on the deadline continues
+    assert sorted(got[5]) == [(0, 0, 1, False, True), (120001, 120001, 1, False, True)]
+    assert sorted(got[8]) == [(0, 1000, 2, True, True)]          # goal reached, then left
+    assert sorted(got[11]) == [(0, 0, 2, True, False)]           # tie, goal last
