@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.windows import window_end_ms
 from eventflow.schemas import HOUR_MS, INACTIVITY_TIMEOUT_MS, OFFSET, PARTITION, SHOP_PAGE
+from eventflow.session import materialize
 
 
 def is_goal(page: str = "page", goal: str = SHOP_PAGE) -> Column:
@@ -93,7 +94,9 @@ def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str =
                                            F.col(time)))
               .drop("_prev_in_bucket", "_prev_bucket_last"))
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn("_start_in_bucket", F.max("_start").over(upto))
+    # Both the per-instant and the per-bucket branch read the starts, so they
+    # are written once instead of being derived from the views twice.
+    starts = materialize(starts.withColumn("_start_in_bucket", F.max("_start").over(upto)))
     earlier_buckets = (starts.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
                        .withColumn("_start_before", F.max("_bucket_start").over(
                            Window.partitionBy(key).orderBy("_bucket")
