@@ -47,7 +47,7 @@ def pending_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     state = views.pending_view_stream(read_table_stream(spark, data_dir, "page_views"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
             f"{folder}/published/batch_id={batch_id}")
 
     writer = (state.writeStream.outputMode("update").foreachBatch(publish)

@@ -117,7 +117,7 @@ def start_running_uniques(spark: SparkSession, splitter: LateSplit, trigger: dic
     path = f"{splitter.folder}/running"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
             f"{path}/batch_id={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)

@@ -13,8 +13,10 @@ including earlier clicks of the same micro-batch.  The :class:`LateSplit`
   distributed prefix scan of :mod:`eventflow.operators.watermark`;
 * on-time rows go to ``on_time/batch_id=N`` (the input of the windowed
   stream jobs) and late rows, with the watermark they failed against, to the
-  ``late/batch_id=N`` side output.  Each batch overwrites only its own
-  partition, so a retry neither loses nor repeats a row.
+  ``late/batch_id=N`` side output.  Writes only append; a retried batch
+  appends the same rows again, and every reader ignores such copies (the
+  side output is read distinct, the windowed jobs de-duplicate devices), so
+  a retry neither loses nor repeats a reported row.
 
 Downstream jobs read ``on_time`` as a stream with a Spark watermark delay of
 ``delay + 1 ms``: that watermark never passes a window the exact rule keeps
@@ -115,15 +117,15 @@ class LateSplit:
             rows = raw
             if self.decode is not None:
                 rows, rejects = self.decode(raw)
-                rejects.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+                rejects.write.mode("append").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
             previous = self.previous_high_water(spark, batch_id)
             split = self.split(rows, previous).persist()
             try:
                 (split.filter(~F.col("late")).drop("late", "watermark_ms")
-                 .write.mode("overwrite").parquet(f"{self.on_time_path}/batch_id={batch_id}"))
+                 .write.mode("append").parquet(f"{self.on_time_path}/batch_id={batch_id}"))
                 late = split.filter("late").withColumn("message", late_click_message())
                 (late.select(*self.late_columns)
-                 .write.mode("overwrite").parquet(f"{self.late_path}/batch_id={batch_id}"))
+                 .write.mode("append").parquet(f"{self.late_path}/batch_id={batch_id}"))
                 highest = split.agg(F.max(self.time).alias("m")).first()["m"]
             finally:
                 split.unpersist()
@@ -131,7 +133,7 @@ class LateSplit:
                 highest = previous
             schema = T.StructType([T.StructField("high_water_ms", T.LongType(), True)])
             (spark.createDataFrame([(highest,)], schema).coalesce(1)
-             .write.mode("overwrite").parquet(f"{self.high_water_path}/batch_id={batch_id}"))
+             .write.mode("append").parquet(f"{self.high_water_path}/batch_id={batch_id}"))
         finally:
             raw.unpersist()
         for job in self.downstream:
@@ -152,5 +154,11 @@ def on_time_stream(spark: SparkSession, splitter: LateSplit, schema: T.StructTyp
 
 
 def late_rows(spark: SparkSession, splitter: LateSplit) -> DataFrame:
-    """Everything the side output holds so far."""
-    return spark.read.parquet(splitter.late_path).drop("batch_id")
+    """Every late row reported so far, once (a retried batch may have written
+    its rows twice)."""
+    return spark.read.parquet(splitter.late_path).drop("batch_id").distinct()
+
+
+def quarantined_rows(spark: SparkSession, splitter: LateSplit) -> DataFrame:
+    """Every message the splitter's decoding rejected so far, once."""
+    return spark.read.parquet(splitter.quarantine_path).drop("batch_id").distinct()

@@ -13,6 +13,7 @@ from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable
 from eventflow.sources.tables import read_table
 from eventflow.streaming import clicks
+from eventflow.streaming.lateness import late_rows
 from eventflow.streaming.runner import finish
 from eventflow.streaming.students import StudentIngest, start_student_ingest
 from tests.conftest import canonical
@@ -86,7 +87,7 @@ def test_uniques_stream_over_several_batches_equals_table(spark, odd_dir):
     clicks.run_hourly_uniques(spark, stream, splitter)
     got = clicks.emitted_uniques(spark, splitter).filter(F.col("ad_id") != -1)
     assert _rows(got) == _rows(uniques.hourly_unique_devices_on_time(spark, odd_dir), got.columns)
-    late = spark.read.parquet(splitter.late_path).drop("batch_id")
+    late = late_rows(spark, splitter)
     assert _rows(late) == _rows(uniques.late_clicks(spark, odd_dir), late.columns)
 
 
