@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eventflow.operators import distinct, watermark
+from eventflow.plans import feed
 from eventflow.plans.uniques import on_time_uniques
 
 CLICK = "msg_offset BIGINT, msg_partition INT, arrival_ms BIGINT, ad_id INT, device_id STRING, time_ms BIGINT"
@@ -79,8 +79,11 @@ def test_order_violations_use_one_millisecond(spark):
     assert [(r[0], r[1], r[2]) for r in found] == [(2, 100, 2)]
 
 
-def test_plan_scans_only_needed_columns(spark, data_root):
-    df = spark.read.parquet(f"{data_root}/sf0.01/ad_clicks.parquet")
-    plan = on_time_uniques(df)._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan parquet" in plan
-    assert F is not None
+def test_scans_read_only_needed_columns(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    counts = distinct.windowed_distinct(spark.read.parquet(f"{data_dir}/ad_clicks.parquet"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<ad_id:int,device_id:string,time_ms:bigint>" in plan
+    decoded = feed.decode_click_lines(spark, data_dir)
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<msg_offset:bigint,msg_partition:int,value:string>" in plan
