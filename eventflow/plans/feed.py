@@ -57,6 +57,77 @@ WHERE NOT EXISTS (SELECT 1 FROM ({DECODE_VIEW_LINES_SQL}) d
                   WHERE d.msg_partition = m.msg_partition AND d.msg_offset = m.msg_offset)
 """
 
+# JSON decoding of student messages: one object; id and age absent, null, or a
+# (quoted) number with a whole 32-bit value; name and password absent, null or
+# text.  ``{rows}`` is the set of messages to decode.
+_STUDENT_FIELDS = """
+j AS (SELECT *, coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) AS shaped
+      FROM {rows}),
+f AS (SELECT *,
+        CASE WHEN shaped THEN json_type(value, '$.id') END AS t_id,
+        CASE WHEN shaped THEN json_type(value, '$.age') END AS t_age,
+        CASE WHEN shaped THEN json_type(value, '$.name') END AS t_name,
+        CASE WHEN shaped THEN json_type(value, '$.password') END AS t_password,
+        CASE WHEN shaped THEN TRY_CAST(json_extract_string(value, '$.id') AS DECIMAL(38, 18)) END AS n_id,
+        CASE WHEN shaped THEN TRY_CAST(json_extract_string(value, '$.age') AS DECIMAL(38, 18)) END AS n_age
+      FROM j),
+d AS (SELECT *,
+        shaped
+        AND (t_id IS NULL OR t_id = 'NULL' OR (t_id IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+             AND n_id IS NOT NULL AND n_id = floor(n_id) AND n_id BETWEEN -2147483648 AND 2147483647))
+        AND (t_age IS NULL OR t_age = 'NULL' OR (t_age IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+             AND n_age IS NOT NULL AND n_age = floor(n_age) AND n_age BETWEEN -2147483648 AND 2147483647))
+        AND (t_name IS NULL OR t_name IN ('NULL', 'VARCHAR'))
+        AND (t_password IS NULL OR t_password IN ('NULL', 'VARCHAR')) AS ok,
+        CAST(CASE WHEN n_id BETWEEN -2147483648 AND 2147483647 THEN n_id ELSE 0 END AS INTEGER) AS id,
+        CASE WHEN t_name = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
+        CASE WHEN t_password = 'VARCHAR' THEN json_extract_string(value, '$.password') END AS password,
+        CAST(CASE WHEN n_age BETWEEN -2147483648 AND 2147483647 THEN n_age ELSE 0 END AS INTEGER) AS age
+      FROM f)
+"""
+
+DECODE_STUDENT_JSON_SQL = (
+    f"WITH m AS ({_DISTINCT_TEXT.format(table='student_messages')}),"
+    + _STUDENT_FIELDS.format(rows="m")
+    + "SELECT msg_partition, msg_offset, id, name, password, age FROM d WHERE ok")
+
+BAD_STUDENT_MESSAGES_SQL = (
+    f"WITH m AS ({_DISTINCT_TEXT.format(table='student_messages')}),"
+    + _STUDENT_FIELDS.format(rows="m")
+    + "SELECT msg_partition, msg_offset, value FROM d WHERE NOT ok")
+
+FORMAT_STUDENT_TEXT_SQL = (
+    "SELECT msg_partition, msg_offset, 'Student{id=' || id || ', name=''' || coalesce(name, 'null')"
+    " || ''', password=''' || coalesce(password, 'null') || ''', age=' || age || '}' AS line"
+    f" FROM ({DECODE_STUDENT_JSON_SQL})")
+
+# Every stored row, copies included, decoded: what a load or an ingest appends.
+STUDENT_ROWS_SQL = ("WITH" + _STUDENT_FIELDS.format(rows="student_messages")
+                    + "SELECT id, name, password, age FROM d WHERE ok")
+
+# Every stored row, copies included, that does not decode: the quarantine.
+STUDENT_REJECTS_SQL = ("WITH" + _STUDENT_FIELDS.format(rows="student_messages")
+                       + "SELECT msg_partition, msg_offset, value FROM d WHERE NOT ok")
+
+_SPLIT_OK = """
+SELECT msg_partition,
+       coalesce(value IS NOT NULL AND value <> '' AND len(f) >= 3
+       AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS {first}) IS NOT NULL
+       AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL, false) AS ok
+FROM (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f
+      FROM ({distinct}))
+"""
+
+DECODE_ERROR_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{source}' AS source, msg_partition, count(*) FILTER (WHERE ok) AS decoded, "
+    f"count(*) FILTER (WHERE NOT ok) AS rejected FROM ({body}) GROUP BY msg_partition"
+    for source, body in [
+        ("click_lines", _SPLIT_OK.format(first="INTEGER", distinct=_DISTINCT_TEXT.format(table="click_lines"))),
+        ("view_lines", _SPLIT_OK.format(first="BIGINT", distinct=_DISTINCT_TEXT.format(table="view_lines"))),
+        ("student_messages", f"WITH m AS ({_DISTINCT_TEXT.format(table='student_messages')}),"
+                             + _STUDENT_FIELDS.format(rows="m") + "SELECT msg_partition, ok FROM d"),
+    ])
+
 REDELIVERED_MESSAGES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS source, msg_partition, msg_offset, count(*) AS copies FROM {t} "
     f"GROUP BY msg_partition, msg_offset HAVING count(*) > 1"
