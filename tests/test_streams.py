@@ -17,6 +17,7 @@ from eventflow.streaming.lateness import late_rows
 from eventflow.streaming.runner import finish
 from eventflow.streaming.students import StudentIngest, start_student_ingest
 from tests.conftest import canonical
+from tests.test_watermark import CLICK, HOUR0, LATE_CASE
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,44 @@ def test_parquet_table_appends(spark):
     table.append(rows)
     table.append(rows)
     assert sorted(table.read(spark).collect(), key=repr) == sorted(rows.collect() * 2, key=repr)
+
+
+def _one_file_per_row(spark, rows, schema, folder):
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{folder}/input/part_{i:03d}")
+    return f"{folder}/input/part_*/*.parquet"
+
+
+def test_late_rule_holds_click_by_click(spark):
+    folder = fresh_folder(spark, "test_click_by_click")
+    rows = [(i, 0, HOUR0 + 4_000_000 + i, 1, dev, HOUR0 + off) for i, (dev, off) in enumerate(LATE_CASE)]
+    # A made-up click far in the future, so that both windows close.
+    rows.append((99, 0, 4_102_444_800_000, -1, None, 4_102_444_800_000))
+    schema = spark.createDataFrame(rows[:1], CLICK).schema
+    files = _one_file_per_row(spark, rows, schema, folder)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(files)
+    splitter = clicks.typed_splitter(f"{folder}/job")
+    clicks.run_hourly_uniques(spark, stream, splitter)
+    counts = {(r["window_end_ms"], r["ad_id"]): r["devices"] for r in clicks.emitted_uniques(spark, splitter).collect()}
+    assert counts == {(HOUR0 + 3_600_000, 1): 3, (HOUR0 + 7_200_000, 1): 3}
+    assert [r["device_id"] for r in late_rows(spark, splitter).collect()] == ["d"]
+
+
+def test_uniques_stream_survives_a_restart(spark, odd_dir):
+    folder = fresh_folder(spark, "test_uniques_restart")
+    table = read_table(spark, odd_dir, "ad_clicks")
+    # A made-up click far in the future, so that every real window closes.
+    closing = spark.createDataFrame([(-1, -1, 4_102_444_800_000, -1, None, 4_102_444_800_000)], table.schema)
+    files = _arrival_files(spark, table.unionByName(closing), folder, parts=4)
+
+    def stream():
+        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(files)
+
+    splitter = clicks.hourly_uniques_job(clicks.typed_splitter(f"{folder}/job"))
+    first = clicks.start_split(stream(), splitter, {"processingTime": "1 second"})
+    while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < 1):
+        first.awaitTermination(1)
+    first.stop()
+    finish(clicks.start_split(stream(), splitter, {"availableNow": True}))
+    got = clicks.emitted_uniques(spark, splitter).filter(F.col("ad_id") != -1)
+    assert _rows(got) == _rows(uniques.hourly_unique_devices_on_time(spark, odd_dir), got.columns)
