@@ -7,12 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators import messages
+from eventflow.operators import inactivity, messages
 from eventflow.plans import alerts, feed, streams, uniques
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable
-from eventflow.sources.tables import read_table
-from eventflow.streaming import clicks
+from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming import clicks, views
 from eventflow.streaming.lateness import late_rows
 from eventflow.streaming.runner import finish
 from eventflow.streaming.students import StudentIngest, start_student_ingest
@@ -162,3 +162,30 @@ def test_uniques_stream_survives_a_restart(spark, odd_dir):
     finish(clicks.start_split(stream(), splitter, {"availableNow": True}))
     got = clicks.emitted_uniques(spark, splitter).filter(F.col("ad_id") != -1)
     assert _rows(got) == _rows(uniques.hourly_unique_devices_on_time(spark, odd_dir), got.columns)
+
+
+def _with_closing_view(spark, views):
+    # A made-up view far in the future, so that every real session closes.
+    closing = spark.createDataFrame([(-1, -1, 4_102_444_800_000, -1, "closing", 4_102_444_800_000)], views.schema)
+    return closing
+
+
+def test_session_alerts_match_table_alerts(spark, odd_dir):
+    folder = fresh_folder(spark, "test_session_alerts")
+    table = read_table(spark, odd_dir, "page_views")
+    _with_closing_view(spark, table).coalesce(1).write.parquet(f"{folder}/closing")
+    stream = read_table_stream(spark, odd_dir, "page_views").unionByName(
+        spark.readStream.schema(table.schema).parquet(f"{folder}/closing"))
+    finish(views.start_alerts(stream, f"{folder}/job", trigger={"availableNow": True}))
+    got = spark.read.parquet(f"{folder}/job/alerts").filter(F.col("user_id") != -1)
+    # Everything arrives in one micro-batch, so no view is behind the watermark.
+    assert _rows(got) == _rows(alerts.inactivity_alerts(spark, odd_dir), got.columns)
+
+
+def test_wallclock_alerts_from_raw_lines(spark, odd_dir):
+    got = streams.inactivity_alerts_wallclock_stream(spark, odd_dir)
+    lines = read_table(spark, odd_dir, "view_lines")
+    decoded = (messages.decode_views(lines, "drop", keep=("msg_partition", "msg_offset", "broker_time"))
+               .withColumn("arrival_ms", F.unix_millis("broker_time")))
+    expected = inactivity.single_batch_alerts(inactivity.pending_views(decoded))
+    assert _rows(got) == _rows(expected, got.columns)
