@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.decode import (
     CLICK_LINE, VIEW_LINE, Field, delimited_fields, student_fields, with_parsed_student)
-from eventflow.schemas import MESSAGE_KEY, OFFSET, PARTITION
+from eventflow.schemas import OFFSET, PARTITION
 
 ON_ERROR = ("fail", "drop", "keep")
 
@@ -24,10 +24,12 @@ ON_ERROR = ("fail", "drop", "keep")
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message: redelivered copies removed, all columns kept.
 
-    Copies are whole-row equal, so any copy may stand for the message.  Rows
-    of distinct messages with equal payloads are all kept.
+    Copies are whole-row equal, so removing equal rows removes exactly the
+    copies, with a hash aggregate on all columns (a keep-first aggregate on
+    the message key would have to sort).  Rows of distinct messages with
+    equal payloads are all kept, since their keys differ.
     """
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    return df.distinct()
 
 
 def redelivered(df: DataFrame, source: str) -> DataFrame:

@@ -8,9 +8,10 @@ msg_offset)`` -- a prefix scan over the whole feed.
 A window function with no ``PARTITION BY`` would put the whole feed in one
 task, so the scan is split into levels whose groups all have a fixed bound:
 
-* per message: the running maximum over offsets within its
-  ``(arrival instant, topic partition)`` group -- what one topic partition
-  received in one instant;
+* per message: the running maximum over offsets within its block of 100 000
+  offsets of one ``(arrival instant, topic partition)`` group; blocks nest in
+  buckets of 100 000 blocks, so even an instant of one partition that held a
+  third of the feed never puts more than 100 000 rows in one window;
 * per ``(instant, partition)``: the running maximum over the topic partitions
   of the same instant (at most the number of topic partitions);
 * per instant, then per bucket of each coarser width: the running maximum
@@ -19,11 +20,11 @@ task, so the scan is split into levels whose groups all have a fixed bound:
 * per coarsest bucket: one running maximum over the whole span, a table of
   one row per minute of the feed's time span, whatever its volume.
 
-The upper levels run on the per-(instant, partition) maxima, written once to
-the checkpoint folder because several branches read them; each level's
-running maximum is joined down to the level below.  Only the message level
-touches every row; redelivered copies are removed before it with a map-side
-partial aggregate, and it shares the ``(arrival, partition)`` hash
+The upper levels run on the per-block maxima, written once to the
+checkpoint folder because several branches read them; each level's running
+maximum is joined down to the level below.  Only the message level touches
+every row; redelivered copies are removed before it with a map-side partial
+aggregate, and it shares the ``(arrival, partition, block)`` hash
 partitioning with the join that brings the upper levels back.
 """
 
@@ -46,33 +47,52 @@ MILLISECOND_BUCKETS = (MINUTE_MS,)
 MICROSECOND_BUCKETS = (1_000, MINUTE_MS * 1_000)
 
 
-def _prefix_over_levels(instants: DataFrame, arrival: str, buckets: tuple[int, ...]) -> DataFrame:
-    """``arrival, _before``: for each instant, the largest ``_top`` of all
-    earlier instants, as the greatest of the running maxima within each
-    enclosing bucket (widths nested, finest first)."""
+# Offsets of one (instant, partition) group are cut into blocks of this many
+# offsets, and blocks nest in buckets of these many blocks: every window below
+# holds at most 100 000 rows even if one instant of one partition held a third
+# of the feed, and the coarsest level has at most 2^63 / 10^15 < 10 000 rows
+# per group.
+OFFSET_BLOCK = 100_000
+BLOCK_BUCKETS = (100_000, 10_000_000_000)
+
+
+def _running_max_before(table: DataFrame, key: str, buckets: tuple[int, ...],
+                        groups: tuple[str, ...] = ()) -> DataFrame:
+    """``*groups, key, _before``: for each row of ``table`` (``*groups, key,
+    _top``, one row per key), the largest ``_top`` among rows of the same
+    groups with a smaller key.
+
+    Computed as the greatest of the running maxima within each enclosing
+    bucket of ``key`` (widths nested, finest first), so each window holds at
+    most one bucket's worth of keys; the coarsest level runs over one row per
+    coarsest bucket of each group.
+    """
     if not buckets:
         raise ValueError("at least one bucket width is needed")
-    keys = [arrival] + [f"_b{i}" for i in range(len(buckets))]
-    level = instants.select(arrival, "_top", *[F.floor(F.col(arrival) / F.lit(width)).alias(key)
-                                               for width, key in zip(buckets, keys[1:])])
+    keys = [key] + [f"_{key}_b{i}" for i in range(len(buckets))]
+    level = table.select(*groups, key, "_top", *[F.floor(F.col(key) / F.lit(width)).alias(name)
+                                                  for width, name in zip(buckets, keys[1:])])
     result = None
-    for depth, key in enumerate(keys):
+    for depth, name in enumerate(keys):
         parent = keys[depth + 1] if depth + 1 < len(keys) else None
-        within = Window.partitionBy(parent) if parent else Window
+        partition_by = [*groups, parent] if parent else list(groups)
+        within = Window.partitionBy(*partition_by) if partition_by else Window
         before = level.withColumn(f"_before{depth}", F.max("_top").over(
-            within.orderBy(key).rangeBetween(*_BEFORE)))
+            within.orderBy(name).rangeBetween(*_BEFORE)))
         if result is None:
-            result = before.select(*keys, "_before0")
+            result = before.select(*groups, *keys, "_before0")
         else:
-            result = result.join(before.select(key, f"_before{depth}"), key)
+            result = result.join(before.select(*groups, name, f"_before{depth}"), [*groups, name])
         if parent:
-            level = level.groupBy(*keys[depth + 1:]).agg(F.max("_top").alias("_top"))
-    return result.select(arrival, F.greatest(*[f"_before{d}" for d in range(len(keys))]).alias("_before"))
+            level = level.groupBy(*groups, *keys[depth + 1:]).agg(F.max("_top").alias("_top"))
+    befores = [f"_before{depth}" for depth in range(len(keys))]
+    return result.select(*groups, key, F.greatest(*befores).alias("_before"))
 
 
 def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition: str = PARTITION,
                offset: str = OFFSET, buckets: tuple[int, ...] = MILLISECOND_BUCKETS,
-               out: str = "max_before") -> DataFrame:
+               out: str = "max_before", offset_block: int = OFFSET_BLOCK,
+               block_buckets: tuple[int, ...] = BLOCK_BUCKETS) -> DataFrame:
     """One row per message with ``out``: the largest ``value`` among messages
     strictly earlier in the order ``(arrival, partition, offset)``; null for
     the first.
@@ -80,27 +100,38 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
     Rows sharing all three order columns are redelivered copies of one message
     and come out once.  ``arrival`` must be integral; ``buckets`` are the
     nested bucket widths in its unit, finest first (see
-    :data:`MILLISECOND_BUCKETS`, :data:`MICROSECOND_BUCKETS`).
+    :data:`MILLISECOND_BUCKETS`, :data:`MICROSECOND_BUCKETS`); ``offset_block``
+    and ``block_buckets`` cut the offsets of one instant and partition.
     """
-    # The maximum per (instant, topic partition).  Copies do not change a
-    # maximum, so this reads the feed directly with a map-side partial
-    # aggregate; several branches read it, so it is written once.
-    tops = materialize(df.groupBy(arrival, partition).agg(F.max(value).alias("_top")))
-    instant_before = _prefix_over_levels(tops.groupBy(arrival).agg(F.max("_top").alias("_top")),
+    # The maximum per block of offsets of one (instant, partition).  Copies do
+    # not change a maximum, so this reads the feed directly with a map-side
+    # partial aggregate; several branches read it, so it is written once.
+    block = F.floor(F.col(offset) / F.lit(offset_block))
+    blocks = materialize(df.groupBy(arrival, partition, block.alias("_block")).agg(F.max(value).alias("_top")))
+    tops = blocks.groupBy(arrival, partition).agg(F.max("_top").alias("_top"))
+    # Earlier instants, then earlier partitions of the same instant.
+    instant_before = _running_max_before(tops.groupBy(arrival).agg(F.max("_top").alias("_top")),
                                          arrival, buckets)
     group_before = (
         tops.withColumn("_before_partition", F.max("_top").over(
             Window.partitionBy(arrival).orderBy(partition).rangeBetween(*_BEFORE)))
         .join(instant_before, arrival)
         .select(arrival, partition, F.greatest("_before", "_before_partition").alias("_before_group")))
-    # Messages within their (instant, partition) group.  Copies are removed
-    # first, with a map-side partial aggregate, so a message copied many times
-    # cannot inflate a group.
-    messages = df.dropDuplicates([arrival, partition, offset])
-    within_group = Window.partitionBy(arrival, partition).orderBy(offset).rangeBetween(*_BEFORE)
-    return (messages.join(group_before, [arrival, partition])
-            .withColumn(out, F.greatest("_before_group", F.max(value).over(within_group)))
-            .drop("_before_group"))
+    # Earlier blocks of the same (instant, partition).
+    block_before = (
+        _running_max_before(blocks, "_block", block_buckets, groups=(arrival, partition))
+        .join(group_before, [arrival, partition])
+        .select(arrival, partition, "_block", F.greatest("_before", "_before_group").alias("_before_block")))
+    # Earlier offsets of the same block.  Copies are removed first, with a
+    # map-side partial aggregate, so a message copied many times cannot
+    # inflate a window; copies are whole-row equal, so a hash aggregate on all
+    # columns does it without sorting.  The join and the window share one
+    # exchange.
+    messages = df.distinct().withColumn("_block", block)
+    within_block = Window.partitionBy(arrival, partition, "_block").orderBy(offset).rangeBetween(*_BEFORE)
+    return (messages.join(block_before, [arrival, partition, "_block"])
+            .withColumn(out, F.greatest("_before_block", F.max(value).over(within_block)))
+            .drop("_block", "_before_block"))
 
 
 def with_watermark_before(df: DataFrame, time: str = "time_ms", delay_ms: int = WATERMARK_DELAY_MS,

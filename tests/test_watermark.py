@@ -45,18 +45,20 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=20, deadline=None)
-@given(rows_strategy)
-def test_max_before_matches_brute_force(spark, rows):
+@given(rows_strategy, st.booleans())
+def test_max_before_matches_brute_force(spark, rows, crowded):
     data, seen = [], set()
     for offset, (arrival, part, time, copy) in enumerate(rows):
+        if crowded:  # every message in one instant of one partition: a hot group
+            arrival, part = 7, 0
         data.append((offset, part, arrival, 1, "d", time))
         if copy:
             data.append((offset, part, arrival, 1, "d", time))
         seen.add((arrival, part, offset, time))
     df = spark.createDataFrame(data, CLICK)
-    # Small buckets so that every level of the scan is exercised.
-    got = {(r["msg_partition"], r["msg_offset"]): r["max_before"]
-           for r in watermark.max_before(df, "time_ms", buckets=(3, 9)).collect()}
+    # Small buckets and blocks so that every level of the scan is exercised.
+    marked = watermark.max_before(df, "time_ms", buckets=(3, 9), offset_block=2, block_buckets=(2, 4))
+    got = {(r["msg_partition"], r["msg_offset"]): r["max_before"] for r in marked.collect()}
     expected = {}
     for arrival, part, offset, _ in seen:
         earlier = [t for a, p, o, t in seen if (a, p, o) < (arrival, part, offset)]
