@@ -8,10 +8,12 @@ msg_offset)`` -- a prefix scan over the whole feed.
 A window function with no ``PARTITION BY`` would put the whole feed in one
 task, so the scan is split into levels whose groups all have a fixed bound:
 
-* per message: the running maximum over offsets within its block of 100 000
-  offsets of one ``(arrival instant, topic partition)`` group; blocks nest in
-  buckets of 100 000 blocks, so even an instant of one partition that held a
-  third of the feed never puts more than 100 000 rows in one window;
+* per message: the running maximum over offsets within its
+  ``(arrival instant, topic partition)`` group.  The largest group's size is
+  checked first; if any group exceeds 100 000 rows, offsets are cut into
+  blocks of 100 000 nested in buckets of 100 000 blocks, so even an instant
+  of one partition that held a third of the feed never puts more than
+  100 000 rows in one window;
 * per ``(instant, partition)``: the running maximum over the topic partitions
   of the same instant (at most the number of topic partitions);
 * per instant, then per bucket of each coarser width: the running maximum
@@ -20,12 +22,12 @@ task, so the scan is split into levels whose groups all have a fixed bound:
 * per coarsest bucket: one running maximum over the whole span, a table of
   one row per minute of the feed's time span, whatever its volume.
 
-The upper levels run on the per-block maxima, written once to the
-checkpoint folder because several branches read them; each level's running
-maximum is joined down to the level below.  Only the message level touches
-every row; redelivered copies are removed before it with a map-side partial
-aggregate, and it shares the ``(arrival, partition, block)`` hash
-partitioning with the join that brings the upper levels back.
+The upper levels run on the per-(instant, partition) maxima, written once to
+the checkpoint folder because several branches read them; each level's
+running maximum is joined down to the level below.  Only the message level
+touches every row; redelivered copies are removed before it with a map-side
+partial aggregate, and it shares its hash partitioning with the join that
+brings the upper levels back.
 """
 
 from __future__ import annotations
@@ -103,12 +105,11 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
     :data:`MILLISECOND_BUCKETS`, :data:`MICROSECOND_BUCKETS`); ``offset_block``
     and ``block_buckets`` cut the offsets of one instant and partition.
     """
-    # The maximum per block of offsets of one (instant, partition).  Copies do
-    # not change a maximum, so this reads the feed directly with a map-side
-    # partial aggregate; several branches read it, so it is written once.
-    block = F.floor(F.col(offset) / F.lit(offset_block))
-    blocks = materialize(df.groupBy(arrival, partition, block.alias("_block")).agg(F.max(value).alias("_top")))
-    tops = blocks.groupBy(arrival, partition).agg(F.max("_top").alias("_top"))
+    # The maximum and row count per (instant, partition).  Copies do not change
+    # a maximum, so this reads the feed directly with a map-side partial
+    # aggregate; several branches read it, so it is written once.
+    tops = materialize(df.groupBy(arrival, partition)
+                       .agg(F.max(value).alias("_top"), F.count(F.lit(1)).alias("_rows")))
     # Earlier instants, then earlier partitions of the same instant.
     instant_before = _running_max_before(tops.groupBy(arrival).agg(F.max("_top").alias("_top")),
                                          arrival, buckets)
@@ -117,19 +118,27 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
             Window.partitionBy(arrival).orderBy(partition).rangeBetween(*_BEFORE)))
         .join(instant_before, arrival)
         .select(arrival, partition, F.greatest("_before", "_before_partition").alias("_before_group")))
-    # Earlier blocks of the same (instant, partition).
+    # Copies are removed with a map-side partial aggregate before any window
+    # sees the messages, so a message copied many times cannot inflate one;
+    # they are whole-row equal, so a hash aggregate on all columns does it.
+    messages = df.distinct()
+    # Checked size: when no (instant, partition) holds more rows than one
+    # block, its messages fit one window as they are.  Otherwise its offsets
+    # are cut into nested blocks, so no window exceeds a block either way.
+    largest = tops.agg(F.max("_rows")).first()[0] or 0
+    if largest <= offset_block:
+        within_group = Window.partitionBy(arrival, partition).orderBy(offset).rangeBetween(*_BEFORE)
+        return (messages.join(group_before, [arrival, partition])
+                .withColumn(out, F.greatest("_before_group", F.max(value).over(within_group)))
+                .drop("_before_group"))
+    block = F.floor(F.col(offset) / F.lit(offset_block))
+    blocks = materialize(df.groupBy(arrival, partition, block.alias("_block")).agg(F.max(value).alias("_top")))
     block_before = (
         _running_max_before(blocks, "_block", block_buckets, groups=(arrival, partition))
         .join(group_before, [arrival, partition])
         .select(arrival, partition, "_block", F.greatest("_before", "_before_group").alias("_before_block")))
-    # Earlier offsets of the same block.  Copies are removed first, with a
-    # map-side partial aggregate, so a message copied many times cannot
-    # inflate a window; copies are whole-row equal, so a hash aggregate on all
-    # columns does it without sorting.  The join and the window share one
-    # exchange.
-    messages = df.distinct().withColumn("_block", block)
     within_block = Window.partitionBy(arrival, partition, "_block").orderBy(offset).rangeBetween(*_BEFORE)
-    return (messages.join(block_before, [arrival, partition, "_block"])
+    return (messages.withColumn("_block", block).join(block_before, [arrival, partition, "_block"])
             .withColumn(out, F.greatest("_before_block", F.max(value).over(within_block)))
             .drop("_block", "_before_block"))
 
