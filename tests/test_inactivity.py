@@ -108,3 +108,31 @@ def test_session_cases(spark):
     assert sorted(got[5]) == [(0, 0, 1, False, True), (120001, 120001, 1, False, True)]
     assert sorted(got[8]) == [(0, 1000, 2, True, True)]          # goal reached, then left
     assert sorted(got[11]) == [(0, 0, 2, True, False)]           # tie, goal last
+
+
+def _brute_force_sessions(rows, timeout):
+    per_user = {}
+    for offset, part, _, user, page, t in {(r[0], r[1], r[2], r[3], r[4], r[5]) for r in rows}:
+        per_user.setdefault(user, []).append((t, part, offset, page))
+    out = set()
+    for user, views in per_user.items():
+        views.sort(key=lambda v: (v[0], v[1], v[2]))
+        session = [views[0]]
+        for view in views[1:] + [None]:
+            if view is None or view[0] > session[-1][0] + timeout:
+                out.add((user, session[0][0], session[-1][0], len(session),
+                         any(v[3] == "shop_page" for v in session), session[-1][3] != "shop_page"))
+                session = [view]
+            else:
+                session.append(view)
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["p", "shop_page", None, "Shop_Page"]),
+                          st.integers(0, 12), st.integers(0, 1)), min_size=1, max_size=30))
+def test_sessions_match_brute_force(spark, views):
+    timeout = 20
+    rows = [(i, part, i, user, page, t * 5) for i, (user, page, t, part) in enumerate(views)]
+    got = {tuple(r) for r in inactivity.sessions(spark.createDataFrame(rows, VIEW), timeout).collect()}
+    assert got == _brute_force_sessions(rows, timeout)
