@@ -13,7 +13,8 @@ heavy user's whole history in one task:
   others are followed by a view at the same instant;
 * instants are bucketed by the timeout; the next instant is either the next
   one in the same bucket (a window over ``(user, bucket)``, at most ``timeout``
-  distinct instants) or the first one of the following bucket (an equi-join on
+  distinct instants, and cut into sub-buckets when a bucket holds more than
+  100 000 rows) or the first one of the following bucket (an equi-join on
   ``(user, bucket + 1)``).  Anything later is past the deadline anyway.
 """
 
@@ -32,14 +33,24 @@ def is_goal(page: str = "page", goal: str = SHOP_PAGE) -> Column:
     return F.coalesce(F.col(page) == F.lit(goal), F.lit(False))
 
 
+# Largest number of instants one window may hold.  A (user, timeout bucket)
+# with more rows than this is cut into sub-buckets (see inactivity_alerts).
+INSTANT_LIMIT = 100_000
+
+
 def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str = "user_id",
                       time: str = "time_ms", page: str = "page", goal: str = SHOP_PAGE,
-                      keep_page: bool = False) -> DataFrame:
+                      keep_page: bool = False, instant_limit: int = INSTANT_LIMIT) -> DataFrame:
     """Event-time inactivity alerts: one row per distinct ``(key, deadline_ms)``,
     with the ``page`` of the view that alerted when ``keep_page``.
 
     Redelivered copies need no special handling: they fall into the same
-    ``(user, instant)`` group with the same values.
+    ``(user, instant)`` group with the same values.  The row count of every
+    (user, timeout bucket) is checked first; if one exceeds
+    ``instant_limit`` (a long timeout and a very busy user), buckets are cut
+    into sub-buckets of at most ``instant_limit`` milliseconds, and the next
+    instant is found within the sub-bucket, then in the next non-empty
+    sub-bucket of the same bucket, then in the next bucket.
     """
     order = F.struct(F.col(PARTITION), F.col(OFFSET))
     bucket = F.floor(F.col(time) / F.lit(timeout_ms))
@@ -48,15 +59,32 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
                 .agg(last.alias("_last"))
                 .select(key, time, F.col("_last.goal").alias("_goal"), F.col("_last.page").alias("_page"))
                 .withColumn("_bucket", bucket))
-    next_in_bucket = F.lead(time).over(Window.partitionBy(key, "_bucket").orderBy(time))
-    # The first instant of every (user, bucket), read straight from the views
-    # with a map-side partial aggregate, keyed to join the bucket before it.
-    following_bucket = (df.groupBy(key, bucket.alias("_bucket")).agg(F.min(time).alias("_next_bucket_first"))
-                        .select(key, (F.col("_bucket") - 1).alias("_bucket"), "_next_bucket_first"))
-    nxt = F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_first"))
+    # The first instant and the row count of every (user, bucket), read
+    # straight from the views with a map-side partial aggregate; small, and
+    # read twice, so written once.
+    per_bucket = materialize(df.groupBy(key, bucket.alias("_bucket"))
+                             .agg(F.min(time).alias("_first"), F.count(F.lit(1)).alias("_rows")))
+    following_bucket = per_bucket.select(key, (F.col("_bucket") - 1).alias("_bucket"),
+                                         F.col("_first").alias("_next_bucket_first"))
+    largest = per_bucket.agg(F.max("_rows")).first()[0] or 0
+    if largest <= instant_limit:
+        located = (instants.withColumn("_next", F.lead(time).over(
+            Window.partitionBy(key, "_bucket").orderBy(time))))
+    else:
+        width = -(-timeout_ms // -(-timeout_ms // instant_limit))
+        sub = F.floor((F.col(time) - F.col("_bucket") * F.lit(timeout_ms)) / F.lit(width))
+        instants = instants.withColumn("_sub", sub)
+        next_sub = (instants.groupBy(key, "_bucket", "_sub").agg(F.min(time).alias("_sub_first"))
+                    .withColumn("_next_sub_first", F.lead("_sub_first").over(
+                        Window.partitionBy(key, "_bucket").orderBy("_sub")))
+                    .drop("_sub_first"))
+        located = (instants.withColumn("_in_sub", F.lead(time).over(
+            Window.partitionBy(key, "_bucket", "_sub").orderBy(time)))
+            .join(next_sub, [key, "_bucket", "_sub"])
+            .withColumn("_next", F.coalesce("_in_sub", "_next_sub_first")))
+    nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_first"))
     deadline = F.col(time) + F.lit(timeout_ms)
-    return (instants.withColumn("_next_in_bucket", next_in_bucket)
-            .join(following_bucket, [key, "_bucket"], "left")
+    return (located.join(following_bucket, [key, "_bucket"], "left")
             .filter(~F.col("_goal") & (nxt.isNull() | (nxt > deadline)))
             .select(F.col(key), deadline.alias("deadline_ms"), *([F.col("_page").alias("page")] if keep_page else [])))
 

@@ -73,12 +73,14 @@ def _brute_force_alerts(rows, timeout):
 
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["p", "shop_page", None, "Shop_Page"]),
-                          st.integers(0, 12), st.integers(0, 1)), min_size=1, max_size=30))
-def test_alerts_match_brute_force(spark, views):
+                          st.integers(0, 12), st.integers(0, 1)), min_size=1, max_size=30),
+       st.sampled_from([100_000, 2]))
+def test_alerts_match_brute_force(spark, views, instant_limit):
     timeout = 20  # small, so gaps below, at and above the timeout all occur
     rows = [(i, part, i, user, page, t * 5) for i, (user, page, t, part) in enumerate(views)]
-    got = {(r[0], r[1]) for r in inactivity.inactivity_alerts(spark.createDataFrame(rows, VIEW), timeout).collect()}
-    assert got == _brute_force_alerts(rows, timeout)
+    # A limit of 2 forces the sub-bucket plan for any busy (user, bucket).
+    alerts = inactivity.inactivity_alerts(spark.createDataFrame(rows, VIEW), timeout, instant_limit=instant_limit)
+    assert {(r[0], r[1]) for r in alerts.collect()} == _brute_force_alerts(rows, timeout)
 
 
 def test_pending_view_is_last_arrival(spark):
