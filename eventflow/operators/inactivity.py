@@ -90,7 +90,8 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
 
 
 def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str = "user_id",
-             time: str = "time_ms", page: str = "page", goal: str = SHOP_PAGE) -> DataFrame:
+             time: str = "time_ms", page: str = "page", goal: str = SHOP_PAGE,
+             instant_limit: int = INSTANT_LIMIT) -> DataFrame:
     """Page-view sessions: runs of a user's views with no silence longer than
     the timeout between consecutive views (the same cut the alerts use).
 
@@ -99,11 +100,14 @@ def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str =
     any view was the goal page, ``alerted`` when the last view was not (the
     session ends in an inactivity alert).
 
-    Like the alerts, nothing windows over a whole user: the previous instant
-    comes from the same timeout bucket or from the bucket before it (an
-    equi-join); a view's session start is the latest start at or before it,
-    a running maximum within its bucket plus one over the user's earlier
-    buckets (one row per active bucket).
+    Like the alerts, nothing windows over a whole user.  Instants fall in
+    timeout buckets, cut into sub-buckets when a bucket holds more than
+    ``instant_limit`` rows.  The previous instant comes from the same
+    sub-bucket, the previous non-empty sub-bucket of the bucket, or the bucket
+    before (an equi-join).  A view's session start is the latest start at or
+    before it: a running maximum within its sub-bucket, then over the earlier
+    sub-buckets of its bucket, then over the user's earlier buckets (one row
+    per active bucket).
     """
     order = F.struct(F.col(PARTITION), F.col(OFFSET))
     bucket = F.floor(F.col(time) / F.lit(timeout_ms))
@@ -112,19 +116,47 @@ def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str =
                 .agg(F.count(F.lit(1)).alias("_views"), F.max("_goal_view").alias("_any_goal"),
                      F.max_by("_goal_view", order).alias("_last_goal"))
                 .withColumn("_bucket", bucket))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(time)
-    previous_bucket_last = (df.groupBy(key, bucket.alias("_bucket")).agg(F.max(time).alias("_prev_bucket_last"))
-                            .select(key, (F.col("_bucket") + 1).alias("_bucket"), "_prev_bucket_last"))
-    previous = F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket_last"))
-    starts = (instants.withColumn("_prev_in_bucket", F.lag(time).over(in_bucket))
-              .join(previous_bucket_last, [key, "_bucket"], "left")
+    # The last instant and row count of every (user, bucket), straight from the
+    # views with a map-side partial aggregate; small, so written once.
+    per_bucket = materialize(df.groupBy(key, bucket.alias("_bucket"))
+                             .agg(F.max(time).alias("_last"), F.count(F.lit(1)).alias("_rows")))
+    previous_bucket_last = per_bucket.select(key, (F.col("_bucket") + 1).alias("_bucket"),
+                                             F.col("_last").alias("_prev_bucket_last"))
+    largest = per_bucket.agg(F.max("_rows")).first()[0] or 0
+    busy = largest > instant_limit
+    if busy:
+        width = -(-timeout_ms // -(-timeout_ms // instant_limit))
+        instants = instants.withColumn(
+            "_sub", F.floor((F.col(time) - F.col("_bucket") * F.lit(timeout_ms)) / F.lit(width)))
+    else:
+        instants = instants.withColumn("_sub", F.lit(0).cast("bigint"))
+    grain = [key, "_bucket", "_sub"]
+    in_sub = Window.partitionBy(*grain).orderBy(time)
+    located = instants.withColumn("_prev", F.lag(time).over(in_sub))
+    if busy:
+        previous_sub = (instants.groupBy(*grain).agg(F.max(time).alias("_sub_last"))
+                        .withColumn("_prev_sub_last", F.lag("_sub_last").over(
+                            Window.partitionBy(key, "_bucket").orderBy("_sub")))
+                        .drop("_sub_last"))
+        located = (located.join(previous_sub, grain)
+                   .withColumn("_prev", F.coalesce("_prev", "_prev_sub_last")).drop("_prev_sub_last"))
+    previous = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
+    starts = (located.join(previous_bucket_last, [key, "_bucket"], "left")
               .withColumn("_start", F.when(previous.isNull() | (F.col(time) > previous + F.lit(timeout_ms)),
                                            F.col(time)))
-              .drop("_prev_in_bucket", "_prev_bucket_last"))
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Both the per-instant and the per-bucket branch read the starts, so they
-    # are written once instead of being derived from the views twice.
+              .drop("_prev", "_prev_bucket_last"))
+    upto = in_sub.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Several branches read the starts, so they are written once instead of
+    # being derived from the views again for each.
     starts = materialize(starts.withColumn("_start_in_bucket", F.max("_start").over(upto)))
+    if busy:
+        earlier_subs = (starts.groupBy(*grain).agg(F.max("_start").alias("_sub_start"))
+                        .withColumn("_start_before_sub", F.max("_sub_start").over(
+                            Window.partitionBy(key, "_bucket").orderBy("_sub")
+                            .rowsBetween(Window.unboundedPreceding, -1)))
+                        .drop("_sub_start"))
+        starts = (starts.join(earlier_subs, grain)
+                  .withColumn("_start_in_bucket", F.greatest("_start_in_bucket", "_start_before_sub")))
     earlier_buckets = (starts.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
                        .withColumn("_start_before", F.max("_bucket_start").over(
                            Window.partitionBy(key).orderBy("_bucket")

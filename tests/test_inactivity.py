@@ -132,9 +132,12 @@ def _brute_force_sessions(rows, timeout):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["p", "shop_page", None, "Shop_Page"]),
-                          st.integers(0, 12), st.integers(0, 1)), min_size=1, max_size=30))
-def test_sessions_match_brute_force(spark, views):
+                          st.integers(0, 12), st.integers(0, 1)), min_size=1, max_size=30),
+       st.sampled_from([100_000, 2]))
+def test_sessions_match_brute_force(spark, views, instant_limit):
     timeout = 20
     rows = [(i, part, i, user, page, t * 5) for i, (user, page, t, part) in enumerate(views)]
-    got = {tuple(r) for r in inactivity.sessions(spark.createDataFrame(rows, VIEW), timeout).collect()}
+    # A limit of 2 forces the sub-bucket plan for any busy (user, bucket).
+    got = {tuple(r) for r in inactivity.sessions(spark.createDataFrame(rows, VIEW), timeout,
+                                                 instant_limit=instant_limit).collect()}
     assert got == _brute_force_sessions(rows, timeout)
