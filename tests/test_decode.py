@@ -9,6 +9,8 @@ from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
@@ -164,3 +166,35 @@ def test_student_json_against_brute_force(spark, data_root, folder):
     assert got == expected
     rejected = {(r[0], r[1]) for r in feed.bad_student_messages(spark, data_dir).collect()}
     assert rejected == {(r["msg_partition"], r["msg_offset"]) for r in rows} - set(expected)
+
+
+def _brute_force_line(value, first_bits):
+    """Decode one ``a,b,c`` line by the documented rule, in plain Python."""
+    if value is None or value == "":
+        return None
+    fields = value.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 3:
+        return None
+
+    def integer(text, bits):
+        digits = text[1:] if text[:1] in "+-" else text
+        if not digits or not all("0" <= ch <= "9" for ch in digits):
+            return None
+        number = int(text)
+        return number if -2 ** (bits - 1) <= number < 2 ** (bits - 1) else None
+
+    first, third = integer(fields[0], first_bits), integer(fields[2], 64)
+    return None if first is None or third is None else (first, fields[1], third)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+-, a.\r", max_size=14),
+                          st.sampled_from(["9999999999,x,1", "1,x,99999999999999999999", "-2147483648,,0"])),
+                min_size=1, max_size=25))
+def test_click_lines_match_brute_force(spark, values):
+    df = _messages(spark, values)
+    got = _decoded(messages.decode_lines(df, CLICK_LINE, "drop"), ("ad_id", "device_id", "time_ms"))
+    expected = {i: out for i, v in enumerate(values) if (out := _brute_force_line(v, 32)) is not None}
+    assert got == expected

@@ -15,7 +15,7 @@ from eventflow.sources.tables import read_table, read_table_stream
 from eventflow.streaming import clicks, views
 from eventflow.streaming.lateness import late_rows
 from eventflow.streaming.runner import finish
-from eventflow.streaming.students import StudentIngest, start_student_ingest
+from eventflow.streaming.students import MalformedMessage, StudentIngest, start_student_ingest
 from tests.conftest import canonical
 from tests.test_watermark import CLICK, HOUR0, LATE_CASE
 
@@ -189,3 +189,14 @@ def test_wallclock_alerts_from_raw_lines(spark, odd_dir):
                .withColumn("arrival_ms", F.unix_millis("broker_time")))
     expected = inactivity.single_batch_alerts(inactivity.pending_views(decoded))
     assert _rows(got) == _rows(expected, got.columns)
+
+
+def test_ingest_fail_mode_writes_nothing_of_a_bad_batch(spark):
+    target = ParquetTable(fresh_folder(spark, "test_fail_mode"))
+    # Made-up student messages; the second is malformed on purpose.
+    batch = spark.createDataFrame([(0, 1, '{"id":1,"name":"Ann"}'), (0, 2, '{"id":1.5}')],
+                                  "msg_partition INT, msg_offset BIGINT, value STRING")
+    with pytest.raises(MalformedMessage):
+        StudentIngest(target, None, "fail")(batch, 0)
+    StudentIngest(target, None, "fail")(batch.filter("msg_offset = 1"), 1)
+    assert [tuple(r) for r in target.read(spark).collect()] == [(1, "Ann", None, 0)]
