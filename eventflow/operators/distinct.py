@@ -37,16 +37,20 @@ def windowed_distinct(df: DataFrame, keys=("ad_id",), member: str = "device_id",
 
 
 def windowed_distinct_approx(df: DataFrame, keys=("ad_id",), member: str = "device_id", time: str = "time_ms",
-                             size_ms: int = HOUR_MS, rsd: float = 0.01, out: str = "devices_est") -> DataFrame:
-    """HyperLogLog++ estimate of :func:`windowed_distinct`.
-
-    Each window keeps a fixed-size sketch (``rsd`` 0.01 uses 2^14 registers,
-    about 12 KB), merged map-side before the shuffle; small windows are counted
-    almost exactly by the sketch's linear-counting range.  Null members are not
-    counted, so an all-null window estimates exactly 0.
+                             size_ms: int = HOUR_MS, lg_config_k: int = 12, out: str = "devices_est") -> DataFrame:
+    """HyperLogLog estimate of :func:`windowed_distinct` in fixed memory per window.
+
+    Each window keeps one HLL sketch with 2^``lg_config_k`` buckets (12: at
+    most a few KB, relative standard error about 1.6%), merged map-side before
+    the shuffle, so a hot ad never gathers its devices anywhere.  Small
+    windows stay in the sketch's exact list and set modes, so their counts are
+    exact but for 26-bit hash collisions.  Null members are not counted; an
+    all-null window estimates exactly 0.  The sketch skips empty text, so
+    every member gets a one-character prefix: the empty text is a member too.
     """
+    marked = F.concat(F.lit("#"), F.col(member))
     return (df.groupBy(window_end_ms(time, size_ms).alias("window_end_ms"), *keys)
-            .agg(F.approx_count_distinct(member, rsd).alias(out)))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_config_k)).alias(out)))
 
 
 def first_per_member(df: DataFrame, keys=("ad_id",), member: str = "device_id", time: str = "time_ms",

@@ -60,8 +60,9 @@ def test_running_distinct_matches_brute_force(spark, clicks):
     assert got == expected
 
 
-def test_approx_error_bounds(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_error_bounds(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
     exact = {(r[0], r[1]): r[2] for r in uniques.hourly_unique_devices(spark, data_dir).collect()}
     approx = {(r[0], r[1]): r[2] for r in uniques.hourly_unique_devices_approx(spark, data_dir).collect()}
     assert approx.keys() == exact.keys()
