@@ -118,19 +118,23 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
             Window.partitionBy(arrival).orderBy(partition).rangeBetween(*_BEFORE)))
         .join(instant_before, arrival)
         .select(arrival, partition, F.greatest("_before", "_before_partition").alias("_before_group")))
-    # Copies are removed with a map-side partial aggregate before any window
-    # sees the messages, so a message copied many times cannot inflate one;
-    # they are whole-row equal, so a hash aggregate on all columns does it.
-    messages = df.distinct()
     # Checked size: when no (instant, partition) holds more rows than one
-    # block, its messages fit one window as they are.  Otherwise its offsets
-    # are cut into nested blocks, so no window exceeds a block either way.
+    # block, copies included, its rows fit one window as they are.  A range
+    # frame over the offset keeps copies of a message out of each other's
+    # maximum, and they are dropped afterwards on the key the window's
+    # partitioning already provides -- one shuffle of the feed in all.
     largest = tops.agg(F.max("_rows")).first()[0] or 0
     if largest <= offset_block:
         within_group = Window.partitionBy(arrival, partition).orderBy(offset).rangeBetween(*_BEFORE)
-        return (messages.join(group_before, [arrival, partition])
+        return (df.join(group_before, [arrival, partition])
                 .withColumn(out, F.greatest("_before_group", F.max(value).over(within_group)))
-                .drop("_before_group"))
+                .drop("_before_group")
+                .dropDuplicates([arrival, partition, offset]))
+    # Otherwise copies are removed first, with a map-side partial aggregate, so
+    # a message copied many times cannot inflate a window (they are whole-row
+    # equal, so a hash aggregate on all columns does it), and the offsets of
+    # each group are cut into nested blocks so no window exceeds a block.
+    messages = df.distinct()
     block = F.floor(F.col(offset) / F.lit(offset_block))
     blocks = materialize(df.groupBy(arrival, partition, block.alias("_block")).agg(F.max(value).alias("_top")))
     block_before = (
