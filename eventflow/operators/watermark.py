@@ -25,9 +25,10 @@ task, so the scan is split into levels whose groups all have a fixed bound:
 The upper levels run on the per-(instant, partition) maxima, written once to
 the checkpoint folder because several branches read them; each level's
 running maximum is joined down to the level below.  Only the message level
-touches every row; redelivered copies are removed before it with a map-side
-partial aggregate, and it shares its hash partitioning with the join that
-brings the upper levels back.
+touches every row, and it shares its hash partitioning with the join that
+brings the upper levels back, so the feed is shuffled once.  Redelivered
+copies are dropped after it on the same partitioning -- or, when the size
+check finds an oversized group, before it with a map-side partial aggregate.
 """
 
 from __future__ import annotations
