@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.windows import window_end_ms
 from eventflow.schemas import HOUR_MS, OFFSET, PARTITION
+from eventflow.operators.watermark import running_before
 from eventflow.session import materialize
 
 
@@ -85,26 +86,35 @@ def first_arrivals(df: DataFrame, keys=("ad_id",), member: str = "device_id", ti
 
 
 def running_distinct(firsts: DataFrame, keys=("window_end_ms", "ad_id"), arrival: str = "arrival_ms",
-                     bucket: int = 1000, out: str = "devices") -> DataFrame:
+                     bucket: int = 1000, out: str = "devices", limit: int = 100_000) -> DataFrame:
     """Running number of distinct members per key at each member's first arrival.
 
     ``firsts`` holds one row per member and key (see :func:`first_arrivals`).
-    The rank is a prefix count in arrival order, split in two levels so no
-    group is unbounded: a count per ``(keys, arrival bucket)`` with a running
-    sum over the buckets of each key (a key spans a bounded arrival range), and
-    a ``row_number`` within each bucket (bounded by what a key receives in one
-    bucket width).
+    The rank is a prefix count in arrival order, split in levels so no group
+    is unbounded: a count per ``(keys, arrival bucket)`` with a running sum
+    over the buckets of each key (a key spans a bounded arrival range), and a
+    ``row_number`` within each bucket.  The largest bucket is measured first;
+    if one holds more than ``limit`` first arrivals, the running sum also
+    steps through single instants, and the ``row_number`` runs within an
+    instant.
     """
-    # Both levels read the first arrivals, so they are written once to the
+    # Every level reads the first arrivals, so they are written once to the
     # checkpoint folder instead of being recomputed per branch.
     keyed = materialize(firsts.withColumn("_bucket", F.floor(F.col(arrival) / F.lit(bucket))))
-    before_bucket = (keyed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-                     .withColumn("_before", F.coalesce(F.sum("_n").over(
-                         Window.partitionBy(*keys).orderBy("_bucket")
-                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                     .drop("_n"))
-    within = Window.partitionBy(*keys, "_bucket").orderBy(arrival, PARTITION, OFFSET)
-    return (keyed.join(before_bucket, [*keys, "_bucket"])
+    per_bucket = keyed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_top"))
+    largest = per_bucket.agg(F.max("_top")).first()[0] or 0
+    if largest <= limit:
+        before = (per_bucket.withColumn("_before", F.coalesce(F.sum("_top").over(
+            Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .select(*keys, "_bucket", "_before"))
+        grain = [*keys, "_bucket"]
+    else:
+        per_instant = keyed.groupBy(*keys, arrival).agg(F.count(F.lit(1)).alias("_top"))
+        before = (running_before(per_instant, arrival, (bucket,), groups=tuple(keys), how="sum")
+                  .withColumn("_bucket", F.floor(F.col(arrival) / F.lit(bucket))))
+        grain = [*keys, arrival]
+    within = Window.partitionBy(*grain).orderBy(arrival, PARTITION, OFFSET)
+    return (keyed.join(before.select(*grain, "_before"), grain)
             .withColumn(out, (F.col("_before") + F.row_number().over(within)).cast("bigint"))
             .drop("_bucket", "_before"))
 

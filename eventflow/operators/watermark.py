@@ -59,19 +59,21 @@ OFFSET_BLOCK = 100_000
 BLOCK_BUCKETS = (100_000, 10_000_000_000)
 
 
-def _running_max_before(table: DataFrame, key: str, buckets: tuple[int, ...],
-                        groups: tuple[str, ...] = ()) -> DataFrame:
+def running_before(table: DataFrame, key: str, buckets: tuple[int, ...],
+                   groups: tuple[str, ...] = (), how: str = "max") -> DataFrame:
     """``*groups, key, _before``: for each row of ``table`` (``*groups, key,
-    _top``, one row per key), the largest ``_top`` among rows of the same
-    groups with a smaller key.
-
-    Computed as the greatest of the running maxima within each enclosing
-    bucket of ``key`` (widths nested, finest first), so each window holds at
-    most one bucket's worth of keys; the coarsest level runs over one row per
-    coarsest bucket of each group.
+    _top``, one row per key), the largest (``how="max"``) or the total
+    (``how="sum"``, 0 for the first) ``_top`` of the rows of the same groups
+    with a smaller key.
+
+    Computed from running values within each enclosing bucket of ``key``
+    (widths nested, finest first), so each window holds at most one bucket's
+    worth of keys; the coarsest level runs over one row per coarsest bucket of
+    each group.
     """
     if not buckets:
         raise ValueError("at least one bucket width is needed")
+    combine = {"max": F.max, "sum": F.sum}[how]
     keys = [key] + [f"_{key}_b{i}" for i in range(len(buckets))]
     level = table.select(*groups, key, "_top", *[F.floor(F.col(key) / F.lit(width)).alias(name)
                                                   for width, name in zip(buckets, keys[1:])])
@@ -80,16 +82,20 @@ def _running_max_before(table: DataFrame, key: str, buckets: tuple[int, ...],
         parent = keys[depth + 1] if depth + 1 < len(keys) else None
         partition_by = [*groups, parent] if parent else list(groups)
         within = Window.partitionBy(*partition_by) if partition_by else Window
-        before = level.withColumn(f"_before{depth}", F.max("_top").over(
+        before = level.withColumn(f"_before{depth}", combine("_top").over(
             within.orderBy(name).rangeBetween(*_BEFORE)))
         if result is None:
             result = before.select(*groups, *keys, "_before0")
         else:
             result = result.join(before.select(*groups, name, f"_before{depth}"), [*groups, name])
         if parent:
-            level = level.groupBy(*groups, *keys[depth + 1:]).agg(F.max("_top").alias("_top"))
+            level = level.groupBy(*groups, *keys[depth + 1:]).agg(combine("_top").alias("_top"))
     befores = [f"_before{depth}" for depth in range(len(keys))]
-    return result.select(*groups, key, F.greatest(*befores).alias("_before"))
+    if how == "max":
+        total = F.greatest(*befores)
+    else:
+        total = sum((F.coalesce(F.col(b), F.lit(0)) for b in befores[1:]), F.coalesce(F.col(befores[0]), F.lit(0)))
+    return result.select(*groups, key, total.alias("_before"))
 
 
 def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition: str = PARTITION,
@@ -112,7 +118,7 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
     tops = materialize(df.groupBy(arrival, partition)
                        .agg(F.max(value).alias("_top"), F.count(F.lit(1)).alias("_rows")))
     # Earlier instants, then earlier partitions of the same instant.
-    instant_before = _running_max_before(tops.groupBy(arrival).agg(F.max("_top").alias("_top")),
+    instant_before = running_before(tops.groupBy(arrival).agg(F.max("_top").alias("_top")),
                                          arrival, buckets)
     group_before = (
         tops.withColumn("_before_partition", F.max("_top").over(
@@ -139,7 +145,7 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
     block = F.floor(F.col(offset) / F.lit(offset_block))
     blocks = materialize(df.groupBy(arrival, partition, block.alias("_block")).agg(F.max(value).alias("_top")))
     block_before = (
-        _running_max_before(blocks, "_block", block_buckets, groups=(arrival, partition))
+        running_before(blocks, "_block", block_buckets, groups=(arrival, partition))
         .join(group_before, [arrival, partition])
         .select(arrival, partition, "_block", F.greatest("_before", "_before_group").alias("_before_block")))
     within_block = Window.partitionBy(arrival, partition, "_block").orderBy(offset).rangeBetween(*_BEFORE)

@@ -40,13 +40,14 @@ def test_devices_are_exact_text_and_nulls_count_zero(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 2), st.sampled_from(["a", "b", "c", None]), st.integers(0, 30)),
-                min_size=1, max_size=30))
-def test_running_distinct_matches_brute_force(spark, clicks):
+@given(st.lists(st.tuples(st.integers(1, 2), st.sampled_from(["a", "b", "c", "d", None]), st.integers(0, 30)),
+                min_size=1, max_size=30), st.sampled_from([100_000, 1]))
+def test_running_distinct_matches_brute_force(spark, clicks, limit):
     rows = [(i, i % 2, arrival, ad, dev, 5) for i, (ad, dev, arrival) in enumerate(clicks)]
     firsts = distinct.first_arrivals(spark.createDataFrame(rows, CLICK))
+    # A limit of 1 forces the per-instant plan whenever a bucket holds two first arrivals.
     got = {(r["ad_id"], r["device_id"]): (r["arrival_ms"], r["devices"])
-           for r in distinct.running_distinct(firsts, bucket=4).collect()}
+           for r in distinct.running_distinct(firsts, bucket=4, limit=limit).collect()}
     first_of = {}
     for offset, part, arrival, ad, dev, _ in rows:
         if dev is not None:
