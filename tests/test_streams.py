@@ -200,3 +200,21 @@ def test_ingest_fail_mode_writes_nothing_of_a_bad_batch(spark):
         StudentIngest(target, None, "fail")(batch, 0)
     StudentIngest(target, None, "fail")(batch.filter("msg_offset = 1"), 1)
     assert [tuple(r) for r in target.read(spark).collect()] == [(1, "Ann", None, 0)]
+
+
+def test_late_side_output_survives_a_restart(spark, odd_dir):
+    folder = fresh_folder(spark, "test_late_restart")
+    table = read_table(spark, odd_dir, "ad_clicks")
+    files = _arrival_files(spark, table, folder, parts=4)
+
+    def stream():
+        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(files)
+
+    splitter = clicks.typed_splitter(f"{folder}/job")
+    first = clicks.start_split(stream(), splitter, {"processingTime": "1 second"})
+    while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < 1):
+        first.awaitTermination(1)
+    first.stop()
+    finish(clicks.start_split(stream(), splitter, {"availableNow": True}))
+    late = late_rows(spark, splitter)
+    assert _rows(late) == _rows(uniques.late_clicks(spark, odd_dir), late.columns)
