@@ -10,9 +10,7 @@ Every run gets a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventflow.schemas import SHOP_PAGE
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable
 from eventflow.sources.tables import read_table_stream
@@ -44,20 +42,8 @@ def pending_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each user's pending view while consuming page views; returns
     the final pending views (users whose last view was the goal are absent)."""
     folder = fresh_folder(spark, "pending_users_stream")
-    state = views.pending_view_stream(read_table_stream(spark, data_dir, "page_views"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{folder}/published/batch_id={batch_id}")
-
-    writer = (state.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", f"{folder}/checkpoint"))
-    finish(start(spark, writer, {"availableNow": True}))
-    published = spark.read.parquet(f"{folder}/published")
-    latest = (published.groupBy("user_id")
-              .agg(F.max_by(F.struct("last_view_ms", "page"), "batch_id").alias("_v"))
-              .select("user_id", "_v.last_view_ms", "_v.page"))
-    return latest.filter(F.coalesce(F.col("page") != F.lit(SHOP_PAGE), F.lit(True)))
+    finish(views.start_pending(read_table_stream(spark, data_dir, "page_views"), folder, {"availableNow": True}))
+    return views.latest_pending(spark, folder)
 
 
 def _ingest(spark: SparkSession, data_dir: str, name: str):

@@ -49,6 +49,30 @@ def pending_view_stream(views: DataFrame, key: str = "user_id", time: str = "tim
     return views.groupBy(key).agg(last.alias("_last")).select(key, "_last.last_view_ms", "_last.page")
 
 
+def start_pending(views: DataFrame, folder: str, trigger: dict | None = None):
+    """Start keeping each user's pending view; every micro-batch publishes the
+    users it changed to ``<folder>/published`` (read with :func:`latest_pending`)."""
+    state = pending_view_stream(views)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+            f"{folder}/published/batch_id={batch_id}")
+
+    writer = (state.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", f"{folder}/checkpoint"))
+    return start(views.sparkSession, writer, trigger)
+
+
+def latest_pending(spark, folder: str, goal: str = SHOP_PAGE) -> DataFrame:
+    """The pending views published so far: each user's latest state, without
+    users whose last view was the goal page."""
+    published = spark.read.parquet(f"{folder}/published")
+    latest = (published.groupBy("user_id")
+              .agg(F.max_by(F.struct("last_view_ms", "page"), "batch_id").alias("_v"))
+              .select("user_id", "_v.last_view_ms", "_v.page"))
+    return latest.filter(F.coalesce(F.col("page") != F.lit(goal), F.lit(True)))
+
+
 def session_alerts(views: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, delay: str = "10 minutes",
                    key: str = "user_id", time: str = "time_ms", page: str = "page",
                    goal: str = SHOP_PAGE) -> DataFrame:

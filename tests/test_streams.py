@@ -218,3 +218,20 @@ def test_late_side_output_survives_a_restart(spark, odd_dir):
     finish(clicks.start_split(stream(), splitter, {"availableNow": True}))
     late = late_rows(spark, splitter)
     assert _rows(late) == _rows(uniques.late_clicks(spark, odd_dir), late.columns)
+
+
+def test_pending_views_survive_a_restart(spark, odd_dir):
+    folder = fresh_folder(spark, "test_pending_restart")
+    table = read_table(spark, odd_dir, "page_views")
+    files = _arrival_files(spark, table, folder, parts=4)
+
+    def stream():
+        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(files)
+
+    first = views.start_pending(stream(), f"{folder}/job", {"processingTime": "1 second"})
+    while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < 1):
+        first.awaitTermination(1)
+    first.stop()
+    finish(views.start_pending(stream(), f"{folder}/job", {"availableNow": True}))
+    got = views.latest_pending(spark, f"{folder}/job")
+    assert _rows(got) == _rows(alerts.pending_users(spark, odd_dir), got.columns)
