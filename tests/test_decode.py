@@ -198,3 +198,11 @@ def test_click_lines_match_brute_force(spark, values):
     got = _decoded(messages.decode_lines(df, CLICK_LINE, "drop"), ("ad_id", "device_id", "time_ms"))
     expected = {i: out for i, v in enumerate(values) if (out := _brute_force_line(v, 32)) is not None}
     assert got == expected
+
+
+def test_student_fail_mode_aborts(spark):
+    # Made-up student messages; the second is malformed on purpose.
+    df = _messages(spark, ['{"id":1}', '{"id":'])
+    with pytest.raises((PySparkException, CapturedException)):
+        messages.decode_students(df, "fail").collect()
+    assert messages.decode_students(_messages(spark, ['{"id":1}']), "fail").count() == 1
