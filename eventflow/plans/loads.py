@@ -16,6 +16,7 @@ from eventflow.plans.uniques import on_time_uniques
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable, TableTarget
 from eventflow.sources.tables import read_table
+from eventflow.streaming.students import MalformedMessage
 
 WRITERS = 5
 
@@ -33,9 +34,21 @@ def _target(spark: SparkSession, name: str, target: TableTarget | None) -> Table
 def student_batch_load(spark: SparkSession, data_dir: str, target: TableTarget | None = None,
                        on_error: str = "drop") -> DataFrame:
     """Decode every stored student message (copies included: a message stored
-    twice is written twice) and append the records through five writers."""
-    students = messages.decode_students(read_table(spark, data_dir, "student_messages"), on_error)
-    rows = students.select("id", "name", "password", "age")
+    twice is written twice) and append the records through five writers.
+
+    ``on_error='drop'`` leaves malformed messages out; ``'fail'`` raises
+    :class:`MalformedMessage` before anything is written.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    decoded = messages.decode_students(read_table(spark, data_dir, "student_messages"), "keep")
+    if on_error == "fail":
+        # Check every message before the first row is written, so a malformed
+        # one aborts the load with the table untouched.
+        bad = decoded.filter(~decoded["ok"]).select("msg_partition", "msg_offset").first()
+        if bad is not None:
+            raise MalformedMessage(f"malformed student message at partition {bad[0]} offset {bad[1]}")
+    rows = decoded.filter("ok").select("id", "name", "password", "age")
     return load(rows, _target(spark, "student_batch_load", target))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators import inactivity, messages
-from eventflow.plans import alerts, feed, streams, uniques
+from eventflow.plans import alerts, feed, loads, streams, uniques
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable
 from eventflow.sources.tables import read_table, read_table_stream
@@ -235,3 +235,10 @@ def test_pending_views_survive_a_restart(spark, odd_dir):
     finish(views.start_pending(stream(), f"{folder}/job", {"availableNow": True}))
     got = views.latest_pending(spark, f"{folder}/job")
     assert _rows(got) == _rows(alerts.pending_users(spark, odd_dir), got.columns)
+
+
+def test_batch_load_fail_mode_leaves_the_table_untouched(spark, odd_dir):
+    target = ParquetTable(fresh_folder(spark, "test_load_fail"))
+    with pytest.raises(MalformedMessage):
+        loads.student_batch_load(spark, odd_dir, target, on_error="fail")
+    assert not os.path.exists(target.path)
