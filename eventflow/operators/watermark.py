@@ -94,7 +94,9 @@ def running_before(table: DataFrame, key: str, buckets: tuple[int, ...],
     if how == "max":
         total = F.greatest(*befores)
     else:
-        total = sum((F.coalesce(F.col(b), F.lit(0)) for b in befores[1:]), F.coalesce(F.col(befores[0]), F.lit(0)))
+        total = F.coalesce(F.col(befores[0]), F.lit(0))
+        for name in befores[1:]:
+            total = total + F.coalesce(F.col(name), F.lit(0))
     return result.select(*groups, key, total.alias("_before"))
 
 
@@ -118,8 +120,8 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
     tops = materialize(df.groupBy(arrival, partition)
                        .agg(F.max(value).alias("_top"), F.count(F.lit(1)).alias("_rows")))
     # Earlier instants, then earlier partitions of the same instant.
-    instant_before = running_before(tops.groupBy(arrival).agg(F.max("_top").alias("_top")),
-                                         arrival, buckets)
+    instants = tops.groupBy(arrival).agg(F.max("_top").alias("_top"))
+    instant_before = running_before(instants, arrival, buckets)
     group_before = (
         tops.withColumn("_before_partition", F.max("_top").over(
             Window.partitionBy(arrival).orderBy(partition).rangeBetween(*_BEFORE)))
