@@ -1,0 +1 @@
+"""Column expressions: strict decoding, epoch-aligned windows and record text."""

@@ -1,0 +1 @@
+"""DataFrame operators over stored feeds: messages, watermarks, distinct counts, inactivity."""

@@ -1,0 +1 @@
+"""Named jobs, each a function of (spark, data_dir) returning a DataFrame."""

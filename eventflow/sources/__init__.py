@@ -1,0 +1 @@
+"""Stored topic tables, topic streams and relational table targets."""
