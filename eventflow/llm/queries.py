@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import byte_bpe, exact_dedup, packing, simhash
+from eventflow.llm import byte_bpe, exact_dedup, language, line_dedup, packing, simhash, toxicity, winnowing
 from eventflow.sources.tables import read_table
 
+#: Score from which a document counts as toxic.
+TOXIC_FROM = 0.7
+
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays: the one with the largest doc_id."""
@@ -30,3 +33,52 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A place for every document's tokens in training sequences of 2048."""
     return packing.pack(packing.token_pieces(read_table(spark, data_dir, "documents")))
+
+
+def _part(of: int):
+    """A document's part out of ``of``, from its id alone, so that it stays the same everywhere."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def site_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's text without the lines that its site repeats on many pages."""
+    return line_dedup.drop_site_boilerplate(read_table(spark, data_dir, "pages"))
+
+
+def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, score) of ``docs``, learned from two of three parts of those labelled."""
+    return toxicity.toxicity_scores(docs, labels, docs.where(_part(3) == 0), docs.where(_part(3) == 2))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from labelled ones outside the held-out third."""
+    scored = toxicity_of(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", F.coalesce(_part(3) == 1, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    models = language.learn_languages(docs.where(_part(4).isin(0, 1)))
+    models = language.calibrate(models, docs.where(_part(4) == 3))
+    return language.identify(docs, models).select(
+        "doc_id", F.coalesce(_part(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, and how alike they are.
+
+    The edit replaces the last third with the beginning of the next document, so
+    the figures show how well a fingerprint survives a rewrite.
+    """
+    docs = winnowing.with_next_text(read_table(spark, data_dir, "documents"))
+    docs = docs.withColumn("edited", winnowing.edited(F.col("text"), F.col("next_text")))
+    for text, name in (("text", "own"), ("edited", "changed"), ("next_text", "following")):
+        docs = winnowing.with_fingerprint(docs, text, name)
+    return docs.select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        winnowing.fingerprint_text(F.col("own")).alias("fingerprint"),
+        winnowing.fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        winnowing.likeness(F.col("own"), F.col("following")).alias("near_next"))
