@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import byte_bpe, exact_dedup, language, line_dedup, packing, simhash, toxicity, winnowing
+from eventflow.llm import byte_bpe, exact_dedup, language, line_dedup, packing, repeats, simhash, toxicity, winnowing
 from eventflow.sources.tables import read_table
 
 #: Score from which a document counts as toxic.
@@ -50,6 +50,11 @@ def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return toxicity.toxicity_scores(docs, labels, docs.where(_part(3) == 0), docs.where(_part(3) == 2))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that count as toxic, learned like :func:`toxicity_of`."""
+    return toxicity.drop_toxic(docs, labels, docs.where(_part(3) == 0), docs.where(_part(3) == 2), TOXIC_FROM)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from labelled ones outside the held-out third."""
     scored = toxicity_of(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -82,3 +87,15 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         winnowing.fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
         winnowing.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         winnowing.likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    left = repeats.drop_repeats(read_table(spark, data_dir, "documents"), repeats.REPEATED_WORDS)
+    return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    left = repeats.drop_repeats(read_table(spark, data_dir, "documents"), repeats.REPEATED_BYTES)
+    return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -76,9 +76,10 @@ def word_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     seen = id_and_text(docs).mapInArrow(_text_slots, "doc_id long, sketch long, slots array<int>").join(_labelled(labels), "doc_id")
     single = seen.groupBy("sketch").agg(F.min_by(F.struct("toxic", "slots"), "doc_id").alias("one"))
     counted = single.select("one.toxic", F.explode("one.slots").alias("slot")).groupBy("slot").agg(
-        F.sum("toxic").cast("double").alias("toxic"), F.count("*").cast("double").alias("all")).toPandas()
+        F.sum("toxic").cast("double").alias("toxic"), F.count("*").cast("double").alias("all")).toArrow()
     toxic, both = np.zeros((2, 1 << SLOT_BITS))
-    toxic[counted["slot"]], both[counted["slot"]] = counted["toxic"], counted["all"]
+    slot = counted["slot"].to_numpy()
+    toxic[slot], both[slot] = counted["toxic"].to_numpy(), counted["all"].to_numpy()
     shared = (both + 1e-3) / max(both.sum(), 1)
 
     def probability(count: np.ndarray) -> np.ndarray:
@@ -90,18 +91,22 @@ def word_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return np.log(probability(toxic) / probability(both - toxic)).astype(np.float32)
 
 
+def margins(texts: list[bytes], model: np.ndarray) -> np.ndarray:
+    """Toxic minus ordinary log-likelihood of each text, per word; 0 without words."""
+    hashes, first = word_hashes(texts)
+    total = np.concatenate([[0.0], np.cumsum(model[slots_of(hashes)], dtype=np.float64)])[first]
+    return np.diff(total) / np.maximum(np.diff(first), 1)
+
+
 def compare(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """(doc_id, margin): toxic minus ordinary log-likelihood, per word; 0 without words."""
+    """(doc_id, margin) of each row; see :func:`margins`."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 bytes a slot, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                hashes, first = word_hashes(list(utf8(part)))
-                total = np.concatenate([[0.0], np.cumsum(shared.value[slots_of(hashes)], dtype=np.float64)])[first]
-                margin = np.diff(total) / np.maximum(np.diff(first), 1)
-                yield pa.record_batch([part.column(0), pa.array(margin)], ["doc_id", "margin"])
+                yield pa.record_batch([part.column(0), pa.array(margins(list(utf8(part)), shared.value))], ["doc_id", "margin"])
     return id_and_text(docs).mapInArrow(run, "doc_id long, margin double")
 
 
@@ -141,3 +146,21 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: DataFrame, calibr
         line = float(probability[i - 1]) + part * float(probability[i] - probability[i - 1])
         curve = F.when(margin > float(at[i - 1]), F.least(line, F.lit(float(probability[i])))).otherwise(curve)
     return compare(docs, model).select("doc_id", curve.alias("score"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, learn: DataFrame, calibrate: DataFrame, score: float) -> DataFrame:
+    """Rows of ``docs`` whose toxicity is below ``score``, all columns kept; see :func:`toxicity_scores`."""
+    model = word_model(learn, labels)
+    at, probability = calibration(compare(calibrate, model), labels)
+    if probability[-1] < score:
+        return docs
+    i = int(np.argmax(probability >= score))
+    limit = at[0] - np.inf if i == 0 else np.interp(score, probability[i - 1:i + 1], at[i - 1:i + 1])
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                yield part.filter(pa.array(margins(list(utf8(part)), shared.value) < limit))
+    return docs.mapInArrow(run, docs.schema)
