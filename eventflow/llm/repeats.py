@@ -7,8 +7,9 @@ would multiply the corpus, so:
 1. A window's key is the smallest hash among its short runs of units.  Equal
    windows have equal keys, and neighbours mostly share theirs, so a text falls
    into a few segments of one key each.  Only keys travel.
-2. Segments whose key occurs once cannot hold a repeated window.  The others'
-   text is cut out and grouped by key.
+2. Segments whose key occurs once cannot hold a repeated window.  Where all
+   segments of a key are equal, as in copies of a text, all their windows repeat.
+   Only where they differ is their text cut out and grouped by key.
 3. Groups are gathered up to a memory-sized load.  Equal segments are merged, and
    the suffixes that start a window grow a suffix tree from the root down: each
    step splits nodes by the next few units, and a node with a single suffix is a
@@ -79,10 +80,11 @@ def _runs(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def segments(values: np.ndarray, first: np.ndarray, kind: Windows) -> tuple[np.ndarray, ...]:
-    """(text, key, first window, end of windows, again) of each segment, places counted from each text's start.
+    """(text, key, first window, end of windows, again, content) of each segment, places counted from each text's start.
 
     ``again`` marks segments in which the run behind the key occurs several times, so
-    that they may hold a window twice on their own.
+    that they may hold a window twice on their own.  ``content`` is a hash of the
+    segment's first and last window, which cover any other segment.
     """
     found = []
     for at in range(0, max(len(values) - kind.length + 1, 0), BLOCK):
@@ -109,9 +111,12 @@ def segments(values: np.ndarray, first: np.ndarray, kind: Windows) -> tuple[np.n
         end = np.minimum(end + at, first[text + 1] - kind.length + 1)
         begin = begin + at
         real = end > begin
+        whole = _runs(block, kind.length)
+        edges = [whole[np.where(real, x, at) - at] for x in (begin, end - 1)]
+        content = mix(edges[0] * np.uint64(0x9E3779B97F4A7C15) + edges[1] + (end - begin).astype(np.uint64))
         found.append((text[real], low[begin[real] - at].view(np.int64), (begin - first[text])[real],
-                      (end - first[text])[real], again[real]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 4 + (np.empty(0, bool),)
+                      (end - first[text])[real], again[real], content[real].view(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 4 + (np.empty(0, bool), np.empty(0, np.int64))
 
 
 def _keyed(kind: Windows) -> Callable:
@@ -119,10 +124,10 @@ def _keyed(kind: Windows) -> Callable:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                text, key, lo, hi, again = segments(*kind.units(list(utf8(part))), kind)
+                text, key, lo, hi, again, content = segments(*kind.units(list(utf8(part))), kind)
                 yield pa.record_batch([part.column("id").take(pa.array(text)), part.column("h").take(pa.array(text)),
-                                       pa.array(key), pa.array(lo.astype(np.int32)), pa.array(hi.astype(np.int32)), pa.array(again)],
-                                      ["id", "h", "key", "lo", "hi", "again"])
+                                       pa.array(key), pa.array(lo.astype(np.int32)), pa.array(hi.astype(np.int32)), pa.array(again), pa.array(content)],
+                                      ["id", "h", "key", "lo", "hi", "again", "content"])
     return run
 
 
@@ -251,36 +256,50 @@ _SPAN = "id long, h int, begin int, end int"
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """doc_id, text, and (id, h) to tell rows apart: rows with the same id and text are one document."""
-    return id_and_text(docs).select("*", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.hash("text").alias("h"))
+    """(id, h, text) of each row: rows with the same id and text are one document."""
+    return id_and_text(docs).select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.hash("text").alias("h"), "text")
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder, packed better than a checkpoint."""
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def _in_equal_places(places: DataFrame, by: str, kind: Windows, begin: str) -> DataFrame:
+    """Rows of ``places`` whose ``by`` is found at several places, without the first place where that stays."""
+    place = F.struct("id", "h", begin)
+    ends = materialize(places.groupBy(by).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last"))
+    found = places.join(ends, by)
+    return found.where(place != F.col("first")) if kind.keep_first else found
 
 
 def repeated_spans(docs: DataFrame, kind: Windows, full_key: int = FULL_KEY, load: int = LOAD) -> DataFrame:
     """Spans (id, h, begin, end) of units in windows that repeat; spans may overlap."""
-    spark = docs.sparkSession
     docs = _identified(docs)
-    folder = fresh_folder(spark, "segments")
-    docs.select("id", "h", "text").mapInArrow(_keyed(kind), "id long, h int, key long, lo int, hi int, again boolean").write.parquet(folder)
-    keyed = spark.read.parquet(folder)
-    shared = keyed.groupBy("key").agg(F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("n")).where("n > 1")
-    listed = keyed.join(shared, "key").groupBy("id", "h").agg(F.collect_list(F.struct("key", "n", "lo", "hi", "again")).alias("segments"))
-    cut = docs.dropDuplicates(["id", "h"]).join(listed, ["id", "h"]).select("id", "h", "text", "segments").mapInArrow(
+    keyed = _stored(docs.mapInArrow(
+        _keyed(kind), "id long, h int, key long, lo int, hi int, again boolean, content long"), "segments")
+    shared = keyed.groupBy("key").agg(
+        F.count("*").alias("n"), F.max(F.col("again").cast("int")).alias("a"),
+        F.min("content").alias("c1"), F.max("content").alias("c2")).where("n > 1 or a = 1").select(
+        "key", "n", F.expr("a = 0 and c1 = c2").alias("equal"))
+    found = _stored(keyed.drop("content").join(shared, "key"), "shared-segments")
+    spans = _in_equal_places(found.where("equal"), "key", kind, "lo").select(
+        "id", "h", F.col("lo").alias("begin"), (F.col("hi") + kind.length - 1).alias("end"))
+
+    differ = found.where("not equal")
+    listed = differ.groupBy("id", "h").agg(F.collect_list(F.struct("key", "n", "lo", "hi", "again")).alias("segments"))
+    cut = docs.join(listed, ["id", "h"]).select("id", "h", "text", "segments").mapInArrow(
         _cut(kind), "key long, n long, id long, h int, lo int, windows int, again boolean, body binary")
-    full = not shared.where(F.col("n") > full_key).isEmpty()
-    if full:
-        cut = materialize(cut)
-    spans = (cut.where(F.col("n") <= full_key).repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_trees(kind, load), _SPAN))
-    if full:
-        windows = materialize(cut.where(F.col("n") > full_key).mapInArrow(_digests(kind), "digest binary, id long, h int, place int"))
-        place = F.struct("id", "h", "place")
-        ends = materialize(windows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                           .where("first <> last"))
-        gone = windows.join(ends, "digest")
-        if kind.keep_first:
-            gone = gone.where(place != F.col("first"))
-        spans = spans.unionAll(gone.select("id", "h", F.col("place").alias("begin"), (F.col("place") + kind.length).alias("end")))
-    return spans
+    if not differ.where(F.col("n") > full_key).isEmpty():
+        cut = _stored(cut, "cut-segments")
+        windows = _stored(cut.where(F.col("n") > full_key).mapInArrow(
+            _digests(kind), "digest binary, id long, h int, place int"), "windows")
+        spans = spans.unionAll(_in_equal_places(windows, "digest", kind, "place").select(
+            "id", "h", F.col("place").alias("begin"), (F.col("place") + kind.length).alias("end")))
+    return spans.unionAll(cut.where(F.col("n") <= full_key).repartition("key").sortWithinPartitions("key")
+                          .mapInArrow(_trees(kind, load), _SPAN))
 
 
 def _remove(kind: Windows) -> Callable:
@@ -303,8 +322,8 @@ def _remove(kind: Windows) -> Callable:
                 runs.append(int((~stays & np.r_[True, stays[:-1]]).sum()))
                 kept.append(b" ".join([units[k] for k in np.flatnonzero(stays)]) if kind.words
                             else np.frombuffer(text, np.uint8)[stays].tobytes())
-            yield pa.record_batch([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, removed, runs)), pa.array(kept, pa.binary())],
-                                  ["doc_id", "n_units", "n_removed", "n_spans", "kept"])
+            yield pa.record_batch([batch.column(0), *(pa.array(x, pa.int64()) for x in (n, removed, runs)), pa.array(kept, pa.binary())],
+                                  ["id", "n_units", "n_removed", "n_spans", "kept"])
     return run
 
 
@@ -317,8 +336,10 @@ def drop_repeats(docs: DataFrame, kind: Windows, full_key: int = FULL_KEY, load:
     come before all others.
     """
     spans = repeated_spans(docs, kind, full_key, load).groupBy("id", "h").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    return (_identified(docs).join(spans, ["id", "h"], "left").select("doc_id", "text", "spans")
-            .mapInArrow(_remove(kind), "doc_id long, n_units long, n_removed long, n_spans long, kept binary"))
+    # The same shuffle of the texts serves this join and the one that cuts segments out.
+    left = _identified(docs).join(spans, ["id", "h"], "left").select("id", "text", "spans").mapInArrow(
+        _remove(kind), "id long, n_units long, n_removed long, n_spans long, kept binary")
+    return left.select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "n_units", "n_removed", "n_spans", "kept")
 
 
 def without_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
