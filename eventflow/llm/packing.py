@@ -34,7 +34,7 @@ CAPACITY = 2048
 RANK_PARTS = 256
 #: Fillings the search may place before it settles for its best solution.
 SEARCH_STEPS = 30_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -60,7 +60,7 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
-        self.runs: dict[str, list[int]] = {}
+        self.runs: dict[str, bytes] = {}
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, packed as little-endian unsigned 32-bit integers."""
@@ -72,22 +72,28 @@ class WordTokenizer:
         other = []
         for word in set().union(*split) - self.words.keys():
             text = word.decode()
-            if max(text) < "Ā":  # one lower-case form, nothing to compose
-                self.words[word] = array("I", self._plain(text.lower())).tobytes()
+            if max(text) < "Ā" and text.isprintable():  # one lower-case form, nothing to compose
+                self.words[word] = self._plain(text.lower())
             else:
                 other.append(text)
         for text, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.words[text.encode()] = array("I", found.ids).tobytes()
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
-    def _plain(self, word: str) -> list[int]:
-        out: list[int] = []
-        for run in _SPLIT.findall(word):
-            if run not in self.runs:
-                shown = "".join(map(_BYTE_CHARS.__getitem__, run.encode()))
-                self.runs[run] = [t.id for t in self.model.tokenize(shown)]
-            out += self.runs[run]
-        return out
+    def _plain(self, word: str) -> bytes:
+        if word.isalpha():
+            return self._run(word)
+        if word[:-1].isalpha() and word[-1] in ".,":
+            return self._run(word[:-1]) + self._run(word[-1])
+        return b"".join(map(self._run, _SPLIT.findall(word)))
+
+    def _run(self, run: str) -> bytes:
+        """The ids of letters, a digit or signs in a row."""
+        ids = self.runs.get(run)
+        if ids is None:
+            shown = run if run.isascii() else "".join(map(_BYTE_CHARS.__getitem__, run.encode()))
+            ids = self.runs[run] = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+        return ids
 
 
 @lru_cache(maxsize=1)

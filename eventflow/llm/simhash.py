@@ -173,10 +173,11 @@ def near_links(distinct: DataFrame, cell: int = CELL, distance: int = MAX_DISTAN
         own = F.pmod(F.xxhash64("fp"), F.col("k")).cast("int")
         k = F.coalesce("k", F.lit(1))
         placed = placed.join(full, "anchor", "left").withColumn("k", k).withColumn("own", own)
-        steps = F.explode(F.sequence(F.lit(0), F.col("k") - 1))
-        as_home = placed.where("home").select("anchor", "fp", "home", (F.col("own") * F.col("k") + steps).alias("cell"))
-        as_other = placed.select("anchor", "fp", F.lit(False).alias("home"),
-                                 (steps * F.col("k") + F.col("own")).alias("cell"))
+        steps = F.sequence(F.lit(0), F.col("k") - 1)
+        row = F.explode(F.transform(steps, lambda i: F.col("own") * F.col("k") + i)).alias("cell")
+        column = F.explode(F.transform(steps, lambda i: i * F.col("k") + F.col("own"))).alias("cell")
+        as_home = placed.where("home").select("anchor", "fp", "home", row)
+        as_other = placed.select("anchor", "fp", F.lit(False).alias("home"), column)
         cells = as_home.unionAll(as_other)
     return (cells.repartition("anchor", "cell").sortWithinPartitions("anchor", "cell")
             .mapInArrow(_compare(distance), "a long, b long"))
