@@ -23,6 +23,10 @@ _JSON_OPENS_OBJECT = r"^[ \t\n\r]*\{"
 _JSON_CLOSES_OBJECT = r"\}[ \t\n\r]*\z"
 
 
+# Session setting under which JSON objects may repeat a name.
+REPEATED_NAMES = ("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_integer(text: Column, sql_type: str) -> Column:
     """``text`` as ``sql_type`` ('int' or 'bigint'), or null unless it is an
     optional sign followed by ASCII digits within the type's range."""
@@ -82,7 +86,9 @@ def _json_whole_int(field: Column) -> tuple[Column, Column]:
     text = F.try_variant_get(field, "$", "string")
     number = text.try_cast("decimal(38,18)")
     whole = (number.isNotNull() & (number == F.floor(number))
-             & number.between(-2147483648, 2147483647))
+             & number.between(-2147483648, 2147483647)
+             # The cast rounds to 18 decimals, which must not hide a fraction.
+             & ~text.rlike(r"^[^eE]*\.[0-9]*[1-9][^eE]*\z"))
     ok = missing | ((numeric | (kind == "STRING")) & whole)
     return F.when(missing, F.lit(0)).otherwise(number.try_cast("int")), ok
 
@@ -131,5 +137,9 @@ def with_parsed_student(df: DataFrame, value: str = "value", out: str = "_parsed
     The parse comes out of a generator (one element per row), which the
     optimizer does not inline into later filters: a filter on the decoded
     fields would otherwise re-parse the message for every field it tests.
+
+    A name may come twice in an object; its last value counts.  Spark takes that
+    rule from the session, where it is set here for sessions built elsewhere.
     """
+    df.sparkSession.conf.set(*REPEATED_NAMES)
     return df.withColumn(out, F.explode(F.array(parsed_student(F.col(value)))))

@@ -9,14 +9,19 @@ Every run gets a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventflow.schemas import INACTIVITY_TIMEOUT_MS
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable
-from eventflow.sources.tables import read_table_stream
+from eventflow.sources.tables import read_table, read_table_stream
 from eventflow.streaming import clicks, views
 from eventflow.streaming.lateness import late_rows
-from eventflow.streaming.runner import finish, run_for, start
+from eventflow.streaming.runner import finish, run_until, start
 from eventflow.streaming.students import StudentIngest, start_student_ingest
 
 
@@ -69,30 +74,43 @@ def student_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read(spark)
 
 
-def _wallclock(spark: SparkSession, view_stream: DataFrame, name: str, seconds: float) -> DataFrame:
+def _wallclock(spark: SparkSession, stored: DataFrame, view_stream: DataFrame, name: str) -> DataFrame:
+    """Run the processing-time job until every alert of the ``stored`` views is out.
+
+    A view can alert up to one timeout after it was made, so a replay of recent
+    views waits for the last of them; views dated after the start are not waited for.
+    """
     folder = fresh_folder(spark, name)
+    began = int(time.time() * 1000)
+    latest = stored.where(F.col("time_ms") <= began).agg(F.max("time_ms")).first()[0]
+    if stored.isEmpty():
+        return spark.createDataFrame([], "user_id long, deadline_ms long")
+    due = dt.datetime.fromtimestamp((latest or 0) / 1000 + INACTIVITY_TIMEOUT_MS / 1000, dt.timezone.utc)
     writer = (views.wallclock_alerts(view_stream).writeStream.outputMode("append").format("parquet")
               .option("path", f"{folder}/alerts").option("checkpointLocation", f"{folder}/checkpoint"))
     query = start(spark, writer, {"processingTime": "1 second"})
 
-    def timers_had_a_batch() -> bool:
+    def all_timers_fired() -> bool:
+        # A batch without input, begun once the last deadline was over, has fired every timer.
         progress = query.lastProgress
-        return progress is not None and progress["batchId"] >= 2
+        return (progress is not None and progress["numInputRows"] == 0 and "addBatch" in progress["durationMs"]
+                and dt.datetime.fromisoformat(progress["timestamp"]) > due)
 
-    run_for(query, seconds, until=timers_had_a_batch)
+    run_until(query, all_timers_fired)
     return spark.read.parquet(f"{folder}/alerts")
 
 
-def inactivity_alerts_wallclock(spark: SparkSession, data_dir: str, seconds: float = 300) -> DataFrame:
+def inactivity_alerts_wallclock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processing-time inactivity alerts over the page-view stream: a user is
     alerted once the wall clock passes their last non-goal view plus two
     minutes, even if no more data arrives."""
-    return _wallclock(spark, read_table_stream(spark, data_dir, "page_views"),
-                      "inactivity_alerts_wallclock", seconds)
+    return _wallclock(spark, read_table(spark, data_dir, "page_views"),
+                      read_table_stream(spark, data_dir, "page_views"), "inactivity_alerts_wallclock")
 
 
-def inactivity_alerts_wallclock_stream(spark: SparkSession, data_dir: str, seconds: float = 300) -> DataFrame:
+def inactivity_alerts_wallclock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same from raw ``user,page,millis`` messages, decoded in the stream;
     the message's broker time is its arrival."""
-    typed = views.decode_view_stream(read_table_stream(spark, data_dir, "view_lines"))
-    return _wallclock(spark, typed, "inactivity_alerts_wallclock_stream", seconds)
+    return _wallclock(spark, views.decode_view_stream(read_table(spark, data_dir, "view_lines")),
+                      views.decode_view_stream(read_table_stream(spark, data_dir, "view_lines")),
+                      "inactivity_alerts_wallclock_stream")

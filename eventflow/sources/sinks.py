@@ -16,6 +16,7 @@ Writes are appends: an existing table is never replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,19 +80,20 @@ class ParquetTable(TableTarget):
         return spark.read.parquet(self.path)
 
 
-def console_lines(df: DataFrame, column: str = "line", rows: int = 1000):
-    """Start printing a streaming DataFrame's text column with the console
-    sink, micro-batch by micro-batch; returns the running query."""
-    return (df.select(column).writeStream.format("console")
-            .option("truncate", "false").option("numRows", rows).outputMode("append").start())
-
-
-def print_lines(df: DataFrame, column: str = "line") -> None:
+def print_lines(df: DataFrame, column: str = "line", write: Callable[[str], object] = print) -> None:
     """Print every value of a text column to the standard output of the
     executors holding it, partition by partition; nothing is gathered on the
-    driver."""
+    driver.  ``write`` takes each line instead of ``print``, a log's method for
+    example."""
     def print_partition(rows) -> None:
         for row in rows:
-            print(row[0])
+            write(row[0])
 
     df.select(column).foreachPartition(print_partition)
+
+
+def console_lines(df: DataFrame, column: str = "line", write: Callable[[str], object] = print):
+    """Start printing every value of a streaming text column, micro-batch by
+    micro-batch, as :func:`print_lines` does; returns the running query."""
+    return (df.select(column).writeStream.outputMode("append")
+            .foreachBatch(lambda batch, _: print_lines(batch, column, write)).start())

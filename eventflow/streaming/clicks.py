@@ -125,10 +125,10 @@ def start_running_uniques(spark: SparkSession, splitter: LateSplit, trigger: dic
     return start(spark, writer, trigger)
 
 
-def chain(splitter: LateSplit, start, timeout_s: float = 3600) -> LateSplit:
+def chain(splitter: LateSplit, start) -> LateSplit:
     """Run the counting query ``start(spark, splitter, trigger)`` to completion
     after every batch of ``splitter``."""
-    return splitter.then(lambda spark: finish(start(spark, splitter, {"availableNow": True}), timeout_s))
+    return splitter.then(lambda spark: finish(start(spark, splitter, {"availableNow": True})))
 
 
 def latest_published(spark: SparkSession, splitter: LateSplit) -> DataFrame:
@@ -143,10 +143,10 @@ def hourly_uniques_job(splitter: LateSplit, target: TableTarget | None = None) -
 
 
 def run_hourly_uniques(spark: SparkSession, stream: DataFrame, splitter: LateSplit,
-                       target: TableTarget | None = None, timeout_s: float = 3600) -> None:
+                       target: TableTarget | None = None) -> None:
     """Drain everything available through the chained split and count."""
     hourly_uniques_job(splitter, target)
-    finish(start_split(stream, splitter, {"availableNow": True}), timeout_s)
+    finish(start_split(stream, splitter, {"availableNow": True}))
 
 
 def emitted_uniques(spark: SparkSession, splitter: LateSplit) -> DataFrame:

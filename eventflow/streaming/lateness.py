@@ -94,12 +94,8 @@ class LateSplit:
         """
         if batch_id == 0:
             return None
-        try:
-            row = spark.read.parquet(f"{self.high_water_path}/batch_id={batch_id - 1}").first()
-        except Exception as missing:
-            if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-                return None
-            raise
+        # A missing record is an error: without it late clicks would pass as on time.
+        row = spark.read.parquet(f"{self.high_water_path}/batch_id={batch_id - 1}").first()
         return None if row is None else row["high_water_ms"]
 
     def split(self, batch: DataFrame, previous_high: int | None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -32,19 +33,15 @@ def session_setting(spark, key: str, value: str):
             spark.conf.set(key, previous)
 
 
-def start(spark, writer, trigger: dict | None = None, state_partitions: int | None = None):
+def start(spark, writer, trigger: dict | None = None):
     """Start a streaming query with RocksDB state; ``trigger`` defaults to a
     10-second cadence.
 
-    ``state_partitions`` fixes the number of state-store partitions for the
-    query's whole life (it is recorded in the checkpoint); by default it is
-    the cluster's parallelism, one state partition per core, rather than the
-    session's batch shuffle setting.  A query copies the session's settings
-    when it starts, so both settings apply to this query only.
+    The session's ``spark.sql.shuffle.partitions`` at the first start becomes
+    the number of state partitions for the query's whole life (it is recorded
+    in the checkpoint), so set it for the volume to come.
     """
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with session_setting(spark, *STATE_STORE), \
-            session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+    with session_setting(spark, *STATE_STORE):
         return with_trigger(writer, trigger or {"processingTime": "10 seconds"}).start()
 
 
@@ -54,38 +51,34 @@ def with_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
-def finish(query: StreamingQuery, timeout_s: float = 3600) -> StreamingQuery:
-    """Wait for a query started with ``availableNow`` to drain its input, and
-    re-raise its failure if it had one."""
+def finish(query: StreamingQuery) -> StreamingQuery:
+    """Wait for a query started with ``availableNow`` to drain its input,
+    however long that takes, and re-raise its failure if it had one."""
     try:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
     except BaseException:
         # The wait was interrupted: never leave the query running behind the
         # caller's back.
         if query.isActive:
             query.stop()
         raise
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     error = query.exception()
     if error is not None:
         raise error
     return query
 
 
-def run_for(query: StreamingQuery, seconds: float, until=None, poll_s: float = 1.0) -> StreamingQuery:
-    """Let a continuously running query work for up to ``seconds``, or until
-    ``until()`` is true, then stop it.  Used for processing-time jobs whose
-    timers fire on the wall clock."""
-    deadline = time.monotonic() + seconds
-    while time.monotonic() < deadline:
-        if query.exception() is not None:
-            raise query.exception()
-        if until is not None and until():
-            break
-        time.sleep(poll_s)
-    query.stop()
+def run_until(query: StreamingQuery, done: Callable[[], bool], poll_s: float = 1.0) -> StreamingQuery:
+    """Let a continuously running query work until ``done()`` is true, then stop
+    it; its failure is raised.  Used for processing-time jobs whose timers fire
+    on the wall clock."""
+    try:
+        while not done():
+            if query.exception() is not None:
+                raise query.exception()
+            time.sleep(poll_s)
+    finally:
+        query.stop()
     return query
 
 

@@ -93,6 +93,11 @@ STUDENT_CASES = [
     ('{"id":12345678901}', None),
     ('{"name":5}', None),
     ('{"password":["x"]}', None),
+    ('{"id":1,"x":1,"x":2}', (1, None, None, 0)),
+    ('{"id":1,"id":2}', (2, None, None, 0)),
+    ('{"id":1.0000000000000000000001}', None),
+    ('{"id":"3.00000000000000000000010"}', None),
+    ('{"id":"1.5e1"}', (15, None, None, 0)),
     ('{"age":"old"}', None),
     ('{"id":1', None),
     ('{"id":1} {"id":2}', None),
@@ -127,18 +132,11 @@ def _whole_32(value):
     return int(number), True
 
 
-def _no_duplicate_keys(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _brute_force_student(value):
     if value is None:
         return None
     try:
-        obj = json.loads(value, object_pairs_hook=_no_duplicate_keys, parse_float=Decimal,
+        obj = json.loads(value, parse_float=Decimal,
                          parse_constant=lambda c: math.nan)
     except ValueError:
         return None

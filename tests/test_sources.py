@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.text import alert_line, late_click_message, student_line, uniques_line
 from eventflow.operators import messages
 from eventflow.session import fresh_folder
+from eventflow.sources import sinks
 from eventflow.sources.tables import read_table, read_table_stream, table_path
 from eventflow.sources.topic import stream_path
 from eventflow.streaming.runner import finish, start
@@ -47,3 +48,19 @@ def test_record_text(spark):
     assert row["u"] == "AdCount(1578272400000,411,1)"
     assert row["s"] == "Student{id=2, name='Ann', password='null', age=20}"
     assert row["m"] == "late data: 411,,1578269700000"
+
+
+def test_live_lines_are_all_printed(spark, tmp_path):
+    """More lines than a console table would show; the text is made up for the test."""
+    log = str(tmp_path / "printed")
+
+    def write(line: str) -> None:
+        with open(log, "a") as out:
+            out.write(line + "\n")
+
+    spark.range(1500).selectExpr("concat('line-', id) AS line").write.parquet(str(tmp_path / "in"))
+    query = sinks.console_lines(spark.readStream.schema("line string").parquet(str(tmp_path / "in")), write=write)
+    query.processAllAvailable()
+    query.stop()
+    with open(log) as printed:
+        assert sorted(printed.read().split()) == sorted(f"line-{i}" for i in range(1500))
