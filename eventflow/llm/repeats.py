@@ -10,10 +10,13 @@ would multiply the corpus, so:
 2. Segments whose key occurs once cannot hold a repeated window.  Where all
    segments of a key are equal, as in copies of a text, all their windows repeat.
    Only where they differ is their text cut out and grouped by key.
-3. Groups are gathered up to a memory-sized load.  Equal segments are merged, and
-   the suffixes that start a window grow a suffix tree from the root down: each
-   step splits nodes by the next few units, and a node with a single suffix is a
-   leaf and goes no further.  Nodes left at depth ``length`` are the repeats.
+3. Groups are gathered up to a memory-sized load, and equal segments are merged.
+   For words, the suffixes that start a window grow a suffix tree from the root
+   down: each step splits nodes by the next few words, and a node with a single
+   suffix is a leaf and goes no further.  Nodes left at depth ``length`` are the
+   repeats.  For bytes, all suffixes are sorted by external induction (see
+   :mod:`eventflow.llm.suffix_sort`); neighbours with ``length`` bytes in common
+   are the repeats.
 4. Texts are joined with the spans found.
 
 A key shared by more segments than one task should hold is split by the whole
@@ -33,13 +36,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.llm.suffix_sort import SuffixSort
 from eventflow.llm.text import id_and_text, utf8
 from eventflow.llm.words import hash_words, mix, split_words
 from eventflow.session import fresh_folder, materialize
 
 _NO_ID = -sys.maxsize - 1
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
-#: Units hashed at a time, and bytes of segments that one suffix tree is grown from.
+#: Units hashed at a time, and bytes of segments whose suffixes are compared at a time.
 BLOCK, LOAD = 1 << 20, 4 << 20
 #: Segments of one key that one task holds.
 FULL_KEY = 20_000
@@ -52,8 +56,8 @@ class Windows:
     length: int
     words: bool
     run: int           #: units in the short runs that keys come from; a power of two
-    step: int          #: units by which a suffix tree grows at a time; divides ``length``
     keep_first: bool   #: whether a repeated window's first occurrence stays
+    step: int = 1      #: words by which a suffix tree grows at a time; divides ``length``
 
     def units(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each unit of all texts, and where each text begins (one entry more than texts)."""
@@ -170,7 +174,23 @@ def deep_nodes(values: np.ndarray, starts: np.ndarray, kind: Windows) -> tuple[n
     return active, node
 
 
-def _repeated(table: pa.Table, kind: Windows) -> pa.RecordBatch:
+def equal_suffixes(data: bytes, starts: np.ndarray, length: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`deep_nodes`, from sorted suffixes: those with ``length`` bytes in common share a node."""
+    number = np.full(len(data), -1, np.int64)
+    number[starts] = np.arange(len(starts))
+    active, node, last = [], [], 0
+    for place, common in SuffixSort(data, length, folder):
+        group = last + np.cumsum(common < length)
+        last = group[-1]
+        found = number[place]
+        active.append(found[found >= 0])
+        node.append(group[found >= 0])
+    active, node = np.concatenate(active), np.concatenate(node)
+    several = np.bincount(node)[node] > 1
+    return active[several], node[several]
+
+
+def _repeated(table: pa.Table, kind: Windows, folder: str) -> pa.RecordBatch:
     """Spans (id, h, begin, end) of repeated windows in segments that hold all of their keys."""
     ids, h, lo, count, key = (table.column(c).to_numpy() for c in ("id", "h", "lo", "windows", "key"))
     coded = table.column("body").combine_chunks().dictionary_encode()
@@ -192,11 +212,13 @@ def _repeated(table: pa.Table, kind: Windows) -> pa.RecordBatch:
     mixed = firsts[kinds[inverse] > 1]
     mixed = np.union1d(mixed, firsts[table.column("again").to_numpy()[firsts]])
     if len(mixed):
-        values, first = kind.units([coded.dictionary[i].as_py() for i in body[mixed].tolist()])
+        bodies = [coded.dictionary[i].as_py() for i in body[mixed].tolist()]
+        values, first = kind.units(bodies)
         n = count[mixed].astype(np.int64)
         owner = np.repeat(np.arange(len(mixed)), n)
         offset = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-        active, node = deep_nodes(values, first[owner] + offset, kind)
+        starts = first[owner] + offset
+        active, node = deep_nodes(values, starts, kind) if kind.words else equal_suffixes(b"".join(bodies), starts, kind.length, folder)
         at = mixed[owner[active]]
         place = lo[at] + offset[active]
         order = np.lexsort((place, h[at], ids[at], node))
@@ -216,7 +238,7 @@ def _repeated(table: pa.Table, kind: Windows) -> pa.RecordBatch:
                             pa.array((end + kind.length - 1).astype(np.int32))], ["id", "h", "begin", "end"])
 
 
-def _trees(kind: Windows, load: int) -> Callable:
+def _compared(kind: Windows, load: int, folder: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Input sorted by key; loads end where a key does."""
         held: list[pa.RecordBatch] = []
@@ -228,12 +250,12 @@ def _trees(kind: Windows, load: int) -> Callable:
                     key = part.column("key").to_numpy()
                     change = np.flatnonzero(np.r_[held[-1].column("key")[-1].as_py(), key[:-1]] != key)
                     if len(change):
-                        yield _repeated(pa.Table.from_batches([*held, part.slice(0, change[0])]), kind)
+                        yield _repeated(pa.Table.from_batches([*held, part.slice(0, change[0])]), kind, folder)
                         held, size, part = [], 0, part.slice(change[0])
                 held.append(part)
                 size += pc.sum(pc.binary_length(part.column("body"))).as_py() or 0
         if size:
-            yield _repeated(pa.Table.from_batches(held), kind)
+            yield _repeated(pa.Table.from_batches(held), kind, folder)
     return run
 
 
@@ -299,7 +321,7 @@ def repeated_spans(docs: DataFrame, kind: Windows, full_key: int = FULL_KEY, loa
         spans = spans.unionAll(_in_equal_places(windows, "digest", kind, "place").select(
             "id", "h", F.col("place").alias("begin"), (F.col("place") + kind.length).alias("end")))
     return spans.unionAll(cut.where(F.col("n") <= full_key).repartition("key").sortWithinPartitions("key")
-                          .mapInArrow(_trees(kind, load), _SPAN))
+                          .mapInArrow(_compared(kind, load, fresh_folder(docs.sparkSession, "suffixes")), _SPAN))
 
 
 def _remove(kind: Windows) -> Callable:
@@ -370,6 +392,6 @@ def without_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
 
 
 #: Of a passage of 20 words, everything but its first occurrence.
-REPEATED_WORDS = Windows(length=20, words=True, run=4, step=4, keep_first=True)
+REPEATED_WORDS = Windows(length=20, words=True, run=4, keep_first=True, step=4)
 #: Every occurrence of 200 bytes that occur more than once.
-REPEATED_BYTES = Windows(length=200, words=False, run=32, step=40, keep_first=False)
+REPEATED_BYTES = Windows(length=200, words=False, run=32, keep_first=False)
