@@ -6,29 +6,23 @@ running maximum along the arrival order ``(arrival, msg_partition,
 msg_offset)`` -- a prefix scan over the whole feed.
 
 A window function with no ``PARTITION BY`` would put the whole feed in one
-task, so the scan is split into levels whose groups all have a fixed bound:
-
-* per message: the running maximum over offsets within its
-  ``(arrival instant, topic partition)`` group.  The largest group's size is
-  checked first; if any group exceeds 100 000 rows, offsets are cut into
-  blocks of 100 000 nested in buckets of 100 000 blocks, so even an instant
-  of one partition that held a third of the feed never puts more than
-  100 000 rows in one window;
-* per ``(instant, partition)``: the running maximum over the topic partitions
-  of the same instant (at most the number of topic partitions);
-* per instant, then per bucket of each coarser width: the running maximum
-  within the enclosing bucket (for millisecond arrivals and one-minute
-  buckets: at most 60 000 instants per bucket);
-* per coarsest bucket: one running maximum over the whole span, a table of
-  one row per minute of the feed's time span, whatever its volume.
-
-The upper levels run on the per-(instant, partition) maxima, written once to
-the checkpoint folder because several branches read them; each level's
-running maximum is joined down to the level below.  Only the message level
-touches every row, and it shares its hash partitioning with the join that
-brings the upper levels back, so the feed is shuffled once.  Redelivered
-copies are dropped after it on the same partitioning -- or, when the size
-check finds an oversized group, before it with a map-side partial aggregate.
+task, so the scan works by arrival second:
+
+1. one narrow read of the feed takes the largest event time and the number of
+   rows of each arrival second: a table of one row per second of the feed's
+   time span, whatever its volume;
+2. a running maximum over that table, hour by hour, gives each second the value
+   it starts from;
+3. the feed is shuffled once, by second.  On that partitioning redelivered
+   copies are dropped, the starting value is joined and one window per second,
+   ordered by ``(arrival, msg_partition, msg_offset)``, finishes the job.
+
+If a second holds more rows than one window should, the feed takes a finer path:
+running maxima per message within ``(arrival instant, topic partition)``, per
+topic partition within an instant, and per instant within the enclosing buckets.
+An instant of one partition that is still too full has its offsets cut into
+nested blocks, so even one that held a third of the feed never puts more than
+100 000 rows in one window.
 """
 
 from __future__ import annotations
@@ -37,18 +31,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.windows import last_closed_window_end_ms, window_end_ms
-from eventflow.schemas import HOUR_MS, MINUTE_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
+from eventflow.schemas import HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 from eventflow.session import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-# Nested bucket widths, finest first, for arrivals in milliseconds (instants
-# within a minute: at most 60 000) and in microseconds (instants within a
-# millisecond: at most 1 000; milliseconds within a minute: at most 60 000).
-MILLISECOND_BUCKETS = (MINUTE_MS,)
-MICROSECOND_BUCKETS = (1_000, MINUTE_MS * 1_000)
+# Nested bucket widths, finest first, for arrivals in milliseconds and in
+# microseconds.  The last two are one second and one hour.
+MILLISECOND_BUCKETS = (1_000, HOUR_MS)
+MICROSECOND_BUCKETS = (1_000, 1_000_000, HOUR_MS * 1_000)
 
+# Rows of one arrival second that one window takes.
+FULL_SECOND = 1_000_000
 
 # Offsets of one (instant, partition) group are cut into blocks of this many
 # offsets, and blocks nest in buckets of these many blocks: every window below
@@ -102,8 +97,7 @@ def running_before(table: DataFrame, key: str, buckets: tuple[int, ...],
 
 def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition: str = PARTITION,
                offset: str = OFFSET, buckets: tuple[int, ...] = MILLISECOND_BUCKETS,
-               out: str = "max_before", offset_block: int = OFFSET_BLOCK,
-               block_buckets: tuple[int, ...] = BLOCK_BUCKETS) -> DataFrame:
+               out: str = "max_before", full_second: int = FULL_SECOND) -> DataFrame:
     """One row per message with ``out``: the largest ``value`` among messages
     strictly earlier in the order ``(arrival, partition, offset)``; null for
     the first.
@@ -111,8 +105,29 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
     Rows sharing all three order columns are redelivered copies of one message
     and come out once.  ``arrival`` must be integral; ``buckets`` are the
     nested bucket widths in its unit, finest first (see
-    :data:`MILLISECOND_BUCKETS`, :data:`MICROSECOND_BUCKETS`); ``offset_block``
-    and ``block_buckets`` cut the offsets of one instant and partition.
+    :data:`MILLISECOND_BUCKETS`, :data:`MICROSECOND_BUCKETS`).
+    """
+    second = F.col(arrival) - F.pmod(F.col(arrival), F.lit(buckets[-2]))
+    seconds = materialize(df.groupBy(second.alias("_second"))
+                          .agg(F.max(value).alias("_top"), F.count(F.lit(1)).alias("_rows")))
+    if (seconds.agg(F.max("_rows")).first()[0] or 0) > full_second:
+        return max_before_crowded(df, value, arrival, partition, offset, buckets, out)
+    before = running_before(seconds, "_second", buckets[-1:])
+    messages = (df.withColumn("_second", second).repartition("_second")
+                .dropDuplicates(["_second", arrival, partition, offset]))
+    earlier = Window.partitionBy("_second").orderBy(arrival, partition, offset).rowsBetween(*_BEFORE)
+    return (messages.join(before, "_second")
+            .withColumn(out, F.greatest("_before", F.max(value).over(earlier)))
+            .drop("_second", "_before"))
+
+
+def max_before_crowded(df: DataFrame, value: str, arrival: str, partition: str, offset: str,
+                       buckets: tuple[int, ...], out: str, offset_block: int = OFFSET_BLOCK,
+                       block_buckets: tuple[int, ...] = BLOCK_BUCKETS) -> DataFrame:
+    """:func:`max_before` for feeds with very many messages in one second.
+
+    ``offset_block`` and ``block_buckets`` cut the offsets of one instant and
+    partition.
     """
     # The maximum and row count per (instant, partition).  Copies do not change
     # a maximum, so this reads the feed directly with a map-side partial

@@ -57,13 +57,29 @@ def test_max_before_matches_brute_force(spark, rows, crowded):
         seen.add((arrival, part, offset, time))
     df = spark.createDataFrame(data, CLICK)
     # Small buckets and blocks so that every level of the scan is exercised.
-    marked = watermark.max_before(df, "time_ms", buckets=(3, 9), offset_block=2, block_buckets=(2, 4))
-    got = {(r["msg_partition"], r["msg_offset"]): r["max_before"] for r in marked.collect()}
+    order = ("arrival_ms", "msg_partition", "msg_offset")
+    scans = [watermark.max_before(df, "time_ms", buckets=(3, 9)),
+             watermark.max_before_crowded(df, "time_ms", *order, (3, 9), "max_before", offset_block=2, block_buckets=(2, 4))]
     expected = {}
     for arrival, part, offset, _ in seen:
         earlier = [t for a, p, o, t in seen if (a, p, o) < (arrival, part, offset)]
         expected[(part, offset)] = max(earlier) if earlier else None
-    assert got == expected
+    for marked in scans:
+        found = marked.collect()
+        assert len(found) == len(expected)
+        assert {(r["msg_partition"], r["msg_offset"]): r["max_before"] for r in found} == expected
+
+
+def test_one_shuffle_of_the_feed(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.01/ad_clicks.parquet")
+    marked = watermark.max_before(df, "time_ms")
+    marked.collect()
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    plan = plan[:plan.index("== Initial Plan ==")]
+    # Only the shuffle by second carries the feed's columns.
+    assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) <= 4
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_watermark_never_decreases(spark, data_root):
