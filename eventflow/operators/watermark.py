@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.functions.windows import last_closed_window_end_ms, window_end_ms
+from eventflow.functions.windows import has_window, last_closed_window_end_ms, window_end_ms
 from eventflow.schemas import HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 from eventflow.session import materialize
 
@@ -112,13 +112,13 @@ def max_before(df: DataFrame, value: str, arrival: str = "arrival_ms", partition
                           .agg(F.max(value).alias("_top"), F.count(F.lit(1)).alias("_rows")))
     if (seconds.agg(F.max("_rows")).first()[0] or 0) > full_second:
         return max_before_crowded(df, value, arrival, partition, offset, buckets, out)
-    before = running_before(seconds, "_second", buckets[-1:])
+    starts = running_before(seconds, "_second", buckets[-1:]).withColumnRenamed("_before", "_start")
     messages = (df.withColumn("_second", second).repartition("_second")
                 .dropDuplicates(["_second", arrival, partition, offset]))
     earlier = Window.partitionBy("_second").orderBy(arrival, partition, offset).rowsBetween(*_BEFORE)
-    return (messages.join(before, "_second")
-            .withColumn(out, F.greatest("_before", F.max(value).over(earlier)))
-            .drop("_second", "_before"))
+    return (messages.join(starts, "_second")
+            .withColumn(out, F.greatest("_start", F.max(value).over(earlier)))
+            .drop("_second", "_start"))
 
 
 def max_before_crowded(df: DataFrame, value: str, arrival: str, partition: str, offset: str,
@@ -175,9 +175,10 @@ def with_watermark_before(df: DataFrame, time: str = "time_ms", delay_ms: int =
                           arrival: str = "arrival_ms", out: str = "watermark_ms",
                           buckets: tuple[int, ...] = MILLISECOND_BUCKETS) -> DataFrame:
     """Add ``out``: the watermark in force when each message arrived, the
-    largest earlier event time minus ``delay_ms`` (null for the first)."""
+    largest earlier event time minus ``delay_ms`` (null for the first, and where
+    it would not fit 64 bits)."""
     return (max_before(df, time, arrival=arrival, buckets=buckets, out="_max_before")
-            .withColumn(out, F.col("_max_before") - F.lit(delay_ms))
+            .withColumn(out, F.try_subtract("_max_before", F.lit(delay_ms)))
             .drop("_max_before"))
 
 
@@ -186,17 +187,25 @@ def is_late(time: Column | str, watermark: Column | str, size_ms: int = HOUR_MS,
     ``window_end + 1 <= watermark``.  The test is on the window, so an old
     event in a still-open window is on time.  Null watermark: on time."""
     w = F.col(watermark) if isinstance(watermark, str) else watermark
-    return F.coalesce(window_end_ms(time, size_ms, offset_ms) + F.lit(1) <= w, F.lit(False))
+    return F.coalesce(window_end_ms(time, size_ms, offset_ms) < w, F.lit(False))
 
 
 def split_late(df: DataFrame, time: str = "time_ms", delay_ms: int = WATERMARK_DELAY_MS,
                size_ms: int = HOUR_MS, arrival: str = "arrival_ms",
                buckets: tuple[int, ...] = MILLISECOND_BUCKETS) -> DataFrame:
-    """Add ``watermark_ms`` and ``late`` to every distinct message of a feed."""
-    marked = with_watermark_before(df, time, delay_ms, arrival=arrival, buckets=buckets)
+    """Add ``watermark_ms`` and ``late`` to every distinct message of a feed.
+
+    Messages whose time has no window within 64 bits are left out and do not move
+    the watermark; :func:`without_window` lists them."""
+    marked = with_watermark_before(df.filter(has_window(time, size_ms)), time, delay_ms, arrival=arrival, buckets=buckets)
     return marked.withColumn("late", is_late(time, "watermark_ms", size_ms))
 
 
+def without_window(df: DataFrame, time: str = "time_ms", size_ms: int = HOUR_MS) -> DataFrame:
+    """``msg_partition, msg_offset`` and the time of messages that :func:`split_late` leaves out."""
+    return df.filter(~has_window(time, size_ms)).select(PARTITION, OFFSET, time).distinct()
+
+
 def order_violations(df: DataFrame, time: str = "time_ms", arrival: str = "arrival_ms",
                      tolerance_ms: int = 1) -> DataFrame:
     """Rows whose event time is below the ascending-time watermark, the largest

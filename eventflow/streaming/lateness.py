@@ -9,6 +9,11 @@ including earlier clicks of the same micro-batch.  The :class:`LateSplit`
 * the largest event time of all earlier batches (the high-water mark) is
   saved per batch id in the job's folder, so a retried batch reads the same
   value and writes the same rows;
+* the largest offset read of each topic partition is saved with it.  A log hands
+  out a partition's messages in the order of their offsets, so a row at or below
+  that offset is a redelivered copy and is skipped;
+* rows whose time has no window within 64 bits are set aside in
+  ``no_window/batch_id=N`` with their positions;
 * within the batch, the running maximum in arrival order comes from the
   distributed prefix scan of :mod:`eventflow.operators.watermark`;
 * on-time rows go to ``on_time/batch_id=N`` (the input of the windowed
@@ -33,7 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.text import late_click_message
-from eventflow.operators.watermark import MILLISECOND_BUCKETS, is_late, max_before
+from eventflow.functions.windows import has_window
+from eventflow.operators.watermark import MILLISECOND_BUCKETS, is_late, max_before, without_window
 from eventflow.streaming.runner import start
 from eventflow.schemas import HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 
@@ -82,12 +88,17 @@ class LateSplit:
     def quarantine_path(self) -> str:
         return f"{self.folder}/quarantine"
 
+    @property
+    def no_window_path(self) -> str:
+        return f"{self.folder}/no_window"
+
     @property
     def high_water_path(self) -> str:
         return f"{self.folder}/high_water"
 
-    def previous_high_water(self, spark: SparkSession, batch_id: int):
-        """Largest event time of all batches before ``batch_id``, or None.
+    def reached(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """``msg_partition, last_offset, high_water_ms`` of all batches before
+        ``batch_id``; None for the first.
 
         Batch ``batch_id - 1`` always finished before ``batch_id`` starts, so
         its record is read directly; older records are never listed.
@@ -95,27 +106,34 @@ class LateSplit:
         if batch_id == 0:
             return None
         # A missing record is an error: without it late clicks would pass as on time.
-        row = spark.read.parquet(f"{self.high_water_path}/batch_id={batch_id - 1}").first()
-        return None if row is None else row["high_water_ms"]
+        return (spark.read.parquet(f"{self.high_water_path}/batch_id={batch_id - 1}")
+                .groupBy(PARTITION).agg(F.max("last_offset").alias("last_offset"), F.max("high_water_ms").alias("high_water_ms")))
 
     def split(self, batch: DataFrame, previous_high: int | None) -> DataFrame:
         """Every row of ``batch`` with ``watermark_ms`` and ``late``."""
         marked = max_before(batch, self.time, arrival=self.arrival, buckets=self.buckets, out="_before")
         highest = F.greatest(F.col("_before"), F.lit(previous_high).cast("bigint"))
-        return (marked.withColumn("watermark_ms", highest - F.lit(self.delay_ms))
+        return (marked.withColumn("watermark_ms", F.try_subtract(highest, F.lit(self.delay_ms)))
                 .withColumn("late", is_late(self.time, "watermark_ms", self.size_ms))
                 .drop("_before"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw = batch.persist()
+        reached, previous, fresh = self.reached(spark, batch_id), None, batch
+        if reached is not None:
+            previous = reached.agg(F.max("high_water_ms")).first()[0]
+            fresh = (batch.join(reached.select(PARTITION, "last_offset"), PARTITION, "left")
+                     .filter(F.col("last_offset").isNull() | (F.col(OFFSET) > F.col("last_offset")))
+                     .select(*batch.columns))
+        raw = fresh.persist()
         try:
             rows = raw
             if self.decode is not None:
                 rows, rejects = self.decode(raw)
                 rejects.write.mode("append").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-            previous = self.previous_high_water(spark, batch_id)
-            split = self.split(rows, previous).persist()
+            without_window(rows, self.time, self.size_ms).write.mode("append").parquet(
+                f"{self.no_window_path}/batch_id={batch_id}")
+            split = self.split(rows.filter(has_window(self.time, self.size_ms)), previous).persist()
             try:
                 (split.filter(~F.col("late")).drop("late", "watermark_ms")
                  .write.mode("append").parquet(f"{self.on_time_path}/batch_id={batch_id}"))
@@ -127,8 +145,11 @@ class LateSplit:
                 split.unpersist()
             if previous is not None and (highest is None or highest < previous):
                 highest = previous
-            schema = T.StructType([T.StructField("high_water_ms", T.LongType(), True)])
-            (spark.createDataFrame([(highest,)], schema).coalesce(1)
+            offsets = raw.groupBy(PARTITION).agg(F.max(OFFSET).alias("last_offset"))
+            if reached is not None:
+                offsets = (offsets.unionByName(reached.select(PARTITION, "last_offset"))
+                           .groupBy(PARTITION).agg(F.max("last_offset").alias("last_offset")))
+            (offsets.withColumn("high_water_ms", F.lit(highest).cast("bigint")).coalesce(1)
              .write.mode("append").parquet(f"{self.high_water_path}/batch_id={batch_id}"))
         finally:
             raw.unpersist()

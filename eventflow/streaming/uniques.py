@@ -3,7 +3,8 @@
 The input is the on-time stream of :class:`eventflow.streaming.lateness.LateSplit`.
 The plans are Spark's own stateful operators, so no row enters Python:
 
-* the event time becomes a ``TIMESTAMP`` with a watermark delay of
+* the event time becomes a ``TIMESTAMP`` (windows are still named by the time
+  itself, which may lie beyond what a ``TIMESTAMP`` holds) with a watermark delay of
   ``delay + 1 ms`` (see the lateness module for why that is exact);
 * ``dropDuplicates`` on ``(window, keys, member)`` lets each member through
   once per key and window -- its state is hashed on the member too, so a hot
@@ -20,11 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.functions.windows import millis_to_timestamp, window_end_ms
 from eventflow.schemas import HOUR_MS, WATERMARK_DELAY_MS
 
 
 def _windowed(on_time: DataFrame, time: str, delay_ms: int, size_ms: int) -> DataFrame:
-    return (on_time.withColumn("_event_ts", F.timestamp_millis(time))
+    return (on_time.withColumn("_event_ts", millis_to_timestamp(time))
+            .withColumn("window_end_ms", window_end_ms(time, size_ms))
             .withWatermark("_event_ts", f"{delay_ms + 1} milliseconds")
             .withColumn("window", F.window("_event_ts", f"{size_ms} milliseconds")))
 
@@ -44,9 +47,9 @@ def first_members(on_time: DataFrame, keys=("ad_id",), member: str = "device_id"
     # Filtering on an aggregate keeps the optimizer from pushing the null test
     # below the watermark, where it would hide null-member clicks from it.
     present = F.max(F.col(member).isNotNull()).alias("_present")
-    return (windowed.groupBy("window", *keys, member).agg(first, present)
+    return (windowed.groupBy("window", "window_end_ms", *keys, member).agg(first, present)
             .filter("_present")
-            .select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), *keys, member,
+            .select("window_end_ms", *keys, member,
                     F.col(f"_first.{order[0]}").alias("first_arrival_ms")))
 
 
@@ -60,6 +63,6 @@ def windowed_distinct_stream(on_time: DataFrame, keys=("ad_id",), member: str =
     dashboards see its count grow.  Output: ``window_end_ms, *keys, devices``.
     """
     windowed = _windowed(on_time, time, delay_ms, size_ms)
-    members = windowed.dropDuplicates(["window", *keys, member])
-    return (members.groupBy("window", *keys).agg(F.count(member).alias("devices"))
-            .select(F.unix_millis(F.col("window.end")).alias("window_end_ms"), *keys, "devices"))
+    members = windowed.dropDuplicates(["window", "window_end_ms", *keys, member])
+    return (members.groupBy("window", "window_end_ms", *keys).agg(F.count(member).alias("devices"))
+            .select("window_end_ms", *keys, "devices"))

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators import inactivity, messages
+from eventflow.operators import inactivity, messages, watermark
 from eventflow.plans import alerts, feed, loads, streams, uniques
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable
@@ -92,6 +92,29 @@ def test_uniques_stream_over_several_batches_equals_table(spark, odd_dir):
     assert _rows(late) == _rows(uniques.late_clicks(spark, odd_dir), late.columns)
 
 
+def test_extreme_times_and_copies_in_later_batches(spark):
+    folder = fresh_folder(spark, "test_extreme_times")
+    # Made-up clicks: the late case, then one whose time is in nanoseconds, one whose
+    # window does not fit 64 bits, and one at the end of time that closes all windows.
+    rows = [(i, 0, HOUR0 + 4_000_000 + i, 1, dev, HOUR0 + off) for i, (dev, off) in enumerate(LATE_CASE)]
+    more = [(20, 0, HOUR0 + 5_000_000, 1, "nano", HOUR0 * 1_000_000), (21, 0, HOUR0 + 5_000_001, 1, "never", 2**63 - 1),
+            (22, 0, HOUR0 + 5_000_002, 1, "last", 2**63 - 10_000_000)]
+    # Copies of the first batch, on-time clicks of it included, land again in the second.
+    for name, part in (("0", rows), ("1", rows[:4] + more)):
+        spark.createDataFrame(part, CLICK).coalesce(1).write.parquet(f"{folder}/input/{name}")
+    table = spark.createDataFrame(rows + more, CLICK)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/input/*/*.parquet")
+    splitter = clicks.typed_splitter(f"{folder}/job")
+    clicks.run_hourly_uniques(spark, stream, splitter)
+    expected = uniques.on_time_uniques(table)
+    closed = expected.filter(F.col("window_end_ms") < 2**62)
+    assert closed.count() == 3
+    assert _rows(clicks.emitted_uniques(spark, splitter), expected.columns) == _rows(closed)
+    assert [r["device_id"] for r in late_rows(spark, splitter).collect()] == ["d"]
+    outside = spark.read.parquet(splitter.no_window_path).drop("batch_id")
+    assert _rows(outside) == _rows(watermark.without_window(table)) == [(0, 21, 2**63 - 1)]
+
+
 def test_ingest_restart_loses_nothing(spark, odd_dir):
     folder = fresh_folder(spark, "test_ingest_restart")
     raw = read_table(spark, odd_dir, "student_messages").withColumn(
