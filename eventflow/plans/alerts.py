@@ -15,6 +15,7 @@ from eventflow.functions.decode import VIEW_LINE
 from eventflow.functions.text import alert_line
 from eventflow.operators import inactivity, messages, watermark
 from eventflow.schemas import INACTIVITY_TIMEOUT_MS, OFFSET, PARTITION
+from eventflow.session import materialize
 from eventflow.sources.sinks import print_lines
 from eventflow.sources.tables import read_table
 
@@ -137,6 +138,7 @@ def format_alerts_text(spark: SparkSession, data_dir: str, echo: bool = True) ->
     every line is also printed by the executors, as the live job prints."""
     lines = inactivity_alerts(spark, data_dir).select("user_id", "deadline_ms", alert_line().alias("line"))
     if echo:
+        lines = materialize(lines)  # printed and returned, computed once
         print_lines(lines)
     return lines
 

@@ -20,6 +20,7 @@ from eventflow.functions.text import late_click_message, uniques_line
 from eventflow.operators import distinct, messages, watermark
 from eventflow.operators.delays import delay_percentiles
 from eventflow.schemas import DAY_MS, OFFSET, PARTITION
+from eventflow.session import materialize
 from eventflow.sources.sinks import print_lines
 from eventflow.sources.tables import read_table
 
@@ -256,6 +257,7 @@ def format_uniques_text(spark: SparkSession, data_dir: str, echo: bool = True) -
     lines = hourly_unique_devices_on_time(spark, data_dir).select(
         "window_end_ms", "ad_id", uniques_line().alias("line"))
     if echo:
+        lines = materialize(lines)  # printed and returned, computed once
         print_lines(lines)
     return lines
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 class TableTarget:
@@ -92,6 +92,17 @@ def print_lines(df: DataFrame, column: str = "line", write: Callable[[str], obje
     df.select(column).foreachPartition(print_partition)
 
 
+@dataclass
+class PrintedLines(TableTarget):
+    """Prints each appended row as ``line``, for live jobs that report to a console or log."""
+
+    line: Column
+    write: Callable[[str], object] = print
+
+    def append(self, df: DataFrame) -> None:
+        print_lines(df.select(self.line.alias("line")), write=self.write)
+
+
 def console_lines(df: DataFrame, column: str = "line", write: Callable[[str], object] = print):
     """Start printing every value of a streaming text column, micro-batch by
     micro-batch, as :func:`print_lines` does; returns the running query."""

@@ -16,8 +16,8 @@ including earlier clicks of the same micro-batch.  The :class:`LateSplit`
   ``no_window/batch_id=N`` with their positions;
 * within the batch, the running maximum in arrival order comes from the
   distributed prefix scan of :mod:`eventflow.operators.watermark`;
-* on-time rows go to ``on_time/batch_id=N`` (the input of the windowed
-  stream jobs) and late rows, with the watermark they failed against, to the
+* on-time rows go to ``on_time/batch_id=N``, if windowed stream jobs are
+  chained that read them, and late rows, with the watermark they failed against, to the
   ``late/batch_id=N`` side output.  Writes only append; a retried batch
   appends the same rows again, and every reader ignores such copies (the
   side output is read distinct, the windowed jobs de-duplicate devices), so
@@ -135,8 +135,9 @@ class LateSplit:
                 f"{self.no_window_path}/batch_id={batch_id}")
             split = self.split(rows.filter(has_window(self.time, self.size_ms)), previous).persist()
             try:
-                (split.filter(~F.col("late")).drop("late", "watermark_ms")
-                 .write.mode("append").parquet(f"{self.on_time_path}/batch_id={batch_id}"))
+                if self.downstream:
+                    (split.filter(~F.col("late")).drop("late", "watermark_ms")
+                     .write.mode("append").parquet(f"{self.on_time_path}/batch_id={batch_id}"))
                 late = split.filter("late").withColumn("message", late_click_message())
                 (late.select(*self.late_columns)
                  .write.mode("append").parquet(f"{self.late_path}/batch_id={batch_id}"))

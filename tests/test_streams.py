@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eventflow.functions.text import uniques_line
 from eventflow.operators import inactivity, messages, watermark
 from eventflow.plans import alerts, feed, loads, streams, uniques
 from eventflow.session import fresh_folder
-from eventflow.sources.sinks import ParquetTable
+from eventflow.sources.sinks import ParquetTable, PrintedLines
 from eventflow.sources.tables import read_table, read_table_stream
 from eventflow.streaming import clicks, views
 from eventflow.streaming.lateness import late_rows
@@ -115,6 +116,24 @@ def test_extreme_times_and_copies_in_later_batches(spark):
     assert _rows(outside) == _rows(watermark.without_window(table)) == [(0, 21, 2**63 - 1)]
 
 
+def test_live_counts_are_printed(spark, tmp_path):
+    folder = fresh_folder(spark, "test_printed")
+    # The late case and a made-up click far ahead that closes its windows.
+    rows = [(i, 0, HOUR0 + 4_000_000 + i, 1, dev, HOUR0 + off) for i, (dev, off) in enumerate(LATE_CASE)]
+    rows.append((20, 0, HOUR0 + 5_000_000, 1, "far", HOUR0 + 10**10))
+    spark.createDataFrame(rows, CLICK).write.parquet(f"{folder}/input")
+    log = str(tmp_path / "printed")
+
+    def write(line: str) -> None:
+        with open(log, "a") as out:
+            out.write(line + "\n")
+
+    stream = spark.readStream.schema(CLICK).parquet(f"{folder}/input")
+    clicks.run_hourly_uniques(spark, stream, clicks.typed_splitter(f"{folder}/job"), PrintedLines(uniques_line(), write))
+    with open(log) as printed:
+        assert sorted(printed.read().split()) == [f"AdCount({HOUR0 + 3_600_000},1,3)", f"AdCount({HOUR0 + 7_200_000},1,3)"]
+
+
 def test_ingest_restart_loses_nothing(spark, odd_dir):
     folder = fresh_folder(spark, "test_ingest_restart")
     raw = read_table(spark, odd_dir, "student_messages").withColumn(
