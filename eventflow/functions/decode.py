@@ -10,6 +10,7 @@ the flag into the ``drop``, ``fail`` and quarantine behaviours.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +39,21 @@ class Field:
     """One positional field of a delimited message: its name and SQL type.
 
     ``string`` fields are taken as they are; ``int`` and ``bigint`` fields
-    must pass :func:`strict_integer`.
+    must pass :func:`strict_integer`, and ``fault`` names their failure to.
     """
 
     name: str
     sql_type: str
+    fault: str = ""
 
 
 # Wire layouts of the delimited topics, in field order.
-CLICK_LINE = (Field("ad_id", "int"), Field("device_id", "string"), Field("time_ms", "bigint"))
-VIEW_LINE = (Field("user_id", "bigint"), Field("page", "string"), Field("time_ms", "bigint"))
+CLICK_LINE = (Field("ad_id", "int", "bad_id"), Field("device_id", "string"), Field("time_ms", "bigint", "bad_time"))
+VIEW_LINE = (Field("user_id", "bigint", "bad_id"), Field("page", "string"), Field("time_ms", "bigint", "bad_time"))
+
+
+def _split_line(value: Column) -> Column:
+    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
 def delimited_fields(value: Column, layout: tuple[Field, ...]) -> tuple[list[Column], Column]:
@@ -58,8 +64,7 @@ def delimited_fields(value: Column, layout: tuple[Field, ...]) -> tuple[list[Col
     fields are ignored.  Returns the typed field columns and an ``ok`` column
     that is true exactly when the message decodes.
     """
-    trimmed = F.regexp_replace(value, r",+\z", "")
-    parts = F.split(trimmed, ",", -1)
+    parts = _split_line(value)
     ok = value.isNotNull() & (value != "") & (F.size(parts) >= len(layout))
     columns = []
     for index, field in enumerate(layout):
@@ -73,6 +78,23 @@ def delimited_fields(value: Column, layout: tuple[Field, ...]) -> tuple[list[Col
     return columns, F.coalesce(ok, F.lit(False))
 
 
+def _first_fault(value: Column, checks: list[tuple[str, Column]]) -> Column:
+    """The name of the first check that does not hold; null if all do."""
+    fault = F.when(value.isNull(), "no_value").when(value == "", "empty")
+    for name, ok in checks:
+        fault = fault.when(~F.coalesce(ok, F.lit(False)), name)
+    return fault
+
+
+def line_fault(value: Column, layout: tuple[Field, ...]) -> Column:
+    """Why :func:`delimited_fields` rejects ``value``: ``no_value``, ``empty``,
+    ``few_fields`` or the fault of its first bad field; null if it decodes."""
+    parts = _split_line(value)
+    return _first_fault(value, [("few_fields", F.size(parts) >= len(layout))] + [
+        (field.fault, strict_integer(F.get(parts, i), field.sql_type).isNotNull())
+        for i, field in enumerate(layout) if field.sql_type != "string"])
+
+
 def _json_whole_int(field: Column) -> tuple[Column, Column]:
     """Value and validity of a JSON field that must hold a whole 32-bit number.
 
@@ -109,6 +131,27 @@ def parsed_student(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
+def _student_checks(value: Column, parsed: Column | None) -> tuple[list[Column], list[tuple[str, Column]]]:
+    """The typed columns of a student message, and what must hold for it to decode."""
+    listed = parsed_student(value) if parsed is None else parsed
+    record = F.variant_get(listed, "$[0]", "variant")
+    shaped = (value.rlike(_JSON_OPENS_OBJECT) & value.rlike(_JSON_CLOSES_OBJECT)
+              & listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+              & F.schema_of_variant(record).startswith("OBJECT"))
+    columns, checks = [], [("not_object", shaped)]
+    for name, read in (("id", _json_whole_int), ("name", _json_text), ("password", _json_text), ("age", _json_whole_int)):
+        column, ok = read(F.variant_get(record, f"$.{name}", "variant"))
+        columns.append(column.alias(name))
+        checks.append((f"bad_{name}", ok))
+    return columns, checks
+
+
+def student_fault(value: Column, parsed: Column | None = None) -> Column:
+    """Why :func:`student_fields` rejects ``value``: ``no_value``, ``empty``, ``not_object``
+    or ``bad_`` and the name of its first bad field; null if it decodes."""
+    return _first_fault(value, _student_checks(value, parsed)[1])
+
+
 def student_fields(value: Column, parsed: Column | None = None) -> tuple[list[Column], Column]:
     """Decode one JSON student object into ``id, name, password, age``.
 
@@ -118,17 +161,8 @@ def student_fields(value: Column, parsed: Column | None = None) -> tuple[list[Co
     :func:`parsed_student` of ``value``, when already computed.  Returns the
     typed columns and an ``ok`` column.
     """
-    listed = parsed_student(value) if parsed is None else parsed
-    record = F.variant_get(listed, "$[0]", "variant")
-    shaped = (value.rlike(_JSON_OPENS_OBJECT) & value.rlike(_JSON_CLOSES_OBJECT)
-              & listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
-              & F.schema_of_variant(record).startswith("OBJECT"))
-    sid, ok_id = _json_whole_int(F.variant_get(record, "$.id", "variant"))
-    name, ok_name = _json_text(F.variant_get(record, "$.name", "variant"))
-    password, ok_password = _json_text(F.variant_get(record, "$.password", "variant"))
-    age, ok_age = _json_whole_int(F.variant_get(record, "$.age", "variant"))
-    ok = F.coalesce(shaped & ok_id & ok_name & ok_password & ok_age, F.lit(False))
-    return [sid.alias("id"), name.alias("name"), password.alias("password"), age.alias("age")], ok
+    columns, checks = _student_checks(value, parsed)
+    return columns, F.coalesce(reduce(Column.__and__, [ok for _, ok in checks]), F.lit(False))
 
 
 def with_parsed_student(df: DataFrame, value: str = "value", out: str = "_parsed") -> DataFrame:

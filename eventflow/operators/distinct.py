@@ -137,3 +137,18 @@ def member_reach(df: DataFrame, key: str = "ad_id", member: str = "device_id", t
              .agg(F.count(F.lit(1)).alias(out), F.sum("_n").alias("clicks"),
                   F.min("_first").alias("first_time_ms"), F.max("_last").alias("last_time_ms")))
     return reach.filter(F.col(out) >= min_keys)
+
+
+def undercounted(df: DataFrame, missed: str, keys=("ad_id",), member: str = "device_id", time: str = "time_ms",
+                 size_ms: int = HOUR_MS) -> DataFrame:
+    """Windows whose distinct count is too low without the rows that ``missed`` marks.
+
+    Output: ``window_end_ms, *keys, live_devices, devices``, the counts without and
+    with those rows.  Members are reduced to one row each before they are counted, so
+    a hot key spreads over all tasks.
+    """
+    members = (df.groupBy(window_end_ms(time, size_ms).alias("window_end_ms"), *keys, member)
+               .agg(F.min(missed).alias("_missed")))
+    counts = members.groupBy("window_end_ms", *keys).agg(
+        F.count(F.when(~F.col("_missed"), F.col(member))).alias("live_devices"), F.count(member).alias("devices"))
+    return counts.filter("live_devices < devices")

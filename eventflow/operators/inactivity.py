@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.windows import window_end_ms
+from eventflow.operators.watermark import MILLISECOND_BUCKETS, running_before
 from eventflow.schemas import HOUR_MS, INACTIVITY_TIMEOUT_MS, OFFSET, PARTITION, SHOP_PAGE
 from eventflow.session import materialize
 
@@ -172,6 +173,28 @@ def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str =
                     (~F.col("_ends_on_goal")).alias("alerted")))
 
 
+def outcomes(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str = "user_id",
+             time: str = "time_ms", page: str = "page", goal: str = SHOP_PAGE) -> DataFrame:
+    """What followed each inactivity alert: ``key, deadline_ms, return_ms, shop_ms``.
+
+    ``return_ms`` is the user's first view after the deadline, ``shop_ms`` their first
+    goal view between it and their next alert; null where there is none.
+
+    Every view belongs to the last alert before it, a running maximum of the
+    deadlines that never windows over a whole user.
+    """
+    alerts = materialize(inactivity_alerts(df, timeout_ms, key, time, page, goal))
+    instants = df.groupBy(key, time).agg(F.max(is_goal(page, goal)).alias("_goal"))
+    moments = (alerts.select(key, F.col("deadline_ms").alias(time), F.col("deadline_ms").alias("_top"))
+               .unionByName(instants.select(key, time, F.lit(None).cast("bigint").alias("_top")))
+               .groupBy(key, time).agg(F.max("_top").alias("_top")))
+    alerted = running_before(moments, time, MILLISECOND_BUCKETS, groups=(key,)).filter("_before is not null")
+    followed = (instants.join(alerted, [key, time])
+                .groupBy(key, F.col("_before").alias("deadline_ms"))
+                .agg(F.min(time).alias("return_ms"), F.min(F.when(F.col("_goal"), F.col(time))).alias("shop_ms")))
+    return alerts.join(followed, [key, "deadline_ms"], "left")
+
+
 def pending_views(df: DataFrame, key: str = "user_id", time: str = "time_ms", page: str = "page",
                   arrival: str = "arrival_ms", goal: str = SHOP_PAGE) -> DataFrame:
     """Per user, the last-arriving view if it is not the goal page.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.decode import (
     CLICK_LINE, VIEW_LINE, Field, delimited_fields, student_fields, with_parsed_student)
 from eventflow.schemas import OFFSET, PARTITION
+from eventflow.session import materialize
 
 ON_ERROR = ("fail", "drop", "keep")
 
@@ -121,6 +122,16 @@ def rejected_students(df: DataFrame, value: str = "value") -> DataFrame:
     return rejected(with_parsed_student(df, value), ok, value)
 
 
+def with_same_reason(rejects: DataFrame) -> DataFrame:
+    """Add ``same_reason``: how many of ``rejects`` share the row's source, partition
+    and ``reason``.  Counted by an aggregate and joined, so that a flood of one fault
+    never gathers in one task."""
+    rejects = materialize(rejects)
+    group = ["source", PARTITION, "reason"]
+    counts = rejects.groupBy(*group).agg(F.count(F.lit(1)).alias("same_reason"))
+    return rejects.join(counts, group).select(*rejects.columns, "same_reason")
+
+
 def decode_counts(decoded: DataFrame, source: str) -> DataFrame:
     """Per partition, how many messages decoded and how many were rejected.
 

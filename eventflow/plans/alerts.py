@@ -84,20 +84,61 @@ SELECT user_id, min(time_ms) AS session_start_ms, max(time_ms) AS session_end_ms
 FROM s GROUP BY user_id, sid
 """
 
-INACTIVITY_ALERTS_REPLAY_SQL = """
-WITH m AS (SELECT DISTINCT msg_partition, msg_offset, value FROM view_lines),
+# Distinct page-view messages, decoded.
+_DECODED_VIEWS = """
+WITH m AS (SELECT DISTINCT msg_partition, msg_offset, broker_time, value FROM view_lines),
 s AS (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM m),
-v AS (SELECT msg_partition, msg_offset, CAST(f[1] AS BIGINT) AS user_id, f[2] AS page, CAST(f[3] AS BIGINT) AS time_ms
+v AS (SELECT msg_partition, msg_offset, broker_time, CAST(f[1] AS BIGINT) AS user_id, f[2] AS page,
+             CAST(f[3] AS BIGINT) AS time_ms
       FROM s
       WHERE value IS NOT NULL AND value <> '' AND len(f) >= 3
         AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
-        AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL),
+        AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL)
+"""
+
+INACTIVITY_ALERTS_REPLAY_SQL = _DECODED_VIEWS + """,
 n AS (SELECT *, lead(time_ms) OVER (PARTITION BY user_id ORDER BY time_ms, msg_partition, msg_offset) AS next_ms
       FROM v)
 SELECT DISTINCT user_id, time_ms + 120000 AS deadline_ms
 FROM n WHERE page IS DISTINCT FROM 'shop_page' AND (next_ms IS NULL OR next_ms > time_ms + 120000)
 """
 
+OFFER_OUTCOMES_SQL = _DECODED_VIEWS + f""",
+a AS (SELECT *, lead(deadline_ms) OVER (PARTITION BY user_id ORDER BY deadline_ms) AS next_ms
+      FROM ({INACTIVITY_ALERTS_REPLAY_SQL}))
+SELECT a.user_id, deadline_ms, min(time_ms) AS return_ms,
+       min(time_ms) FILTER (WHERE page = 'shop_page' AND (next_ms IS NULL OR time_ms < next_ms)) AS shop_ms
+FROM a LEFT JOIN v ON v.user_id = a.user_id AND time_ms > deadline_ms
+GROUP BY a.user_id, deadline_ms
+"""
+
+# Alerts of a live job that ignores views more than an hour behind the latest one.
+_ON_TIME_ALERTS = """
+w AS (SELECT *, max(time_ms) OVER (ORDER BY {arrival}, msg_partition, msg_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600000 AS watermark_ms
+      FROM v),
+n AS (SELECT *, lead(time_ms) OVER (PARTITION BY user_id ORDER BY time_ms, msg_partition, msg_offset) AS next_ms
+      FROM w WHERE NOT coalesce(time_ms < watermark_ms, false))
+SELECT DISTINCT user_id, time_ms + 120000 AS deadline_ms
+FROM n WHERE page IS DISTINCT FROM 'shop_page' AND (next_ms IS NULL OR next_ms > time_ms + 120000)
+"""
+
+INACTIVITY_ALERTS_ON_TIME_SQL = ("WITH v AS (SELECT DISTINCT * FROM page_views),"
+                                 + _ON_TIME_ALERTS.format(arrival="arrival_ms"))
+
+PRINTED_ALERTS_SQL = f"""
+SELECT user_id, deadline_ms, 'pushdata(' || user_id || ',' || deadline_ms || ')' AS line
+FROM ({_DECODED_VIEWS}, {_ON_TIME_ALERTS.format(arrival="broker_time")})
+"""
+
+VIEW_LINE_ORDER_VIOLATIONS_SQL = _DECODED_VIEWS + """,
+w AS (SELECT *, max(time_ms) OVER (ORDER BY broker_time, msg_partition, msg_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ms
+      FROM v)
+SELECT msg_partition, msg_offset, user_id, time_ms, max_seen_ms, max_seen_ms - time_ms AS behind_ms
+FROM w WHERE time_ms < max_seen_ms - 1
+"""
+
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_views")
@@ -173,3 +214,10 @@ def inactivity_alerts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inactivity alerts rebuilt from the stored page-view messages in one batch."""
     return replay_alerts(read_table(spark, data_dir, "view_lines"))
 
+
+
+def offer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inactivity alert, when the user came back and when they reached the shop
+    page before their next alert, to judge the offers sent."""
+    views = messages.decode_lines(read_table(spark, data_dir, "view_lines"), VIEW_LINE, "drop")
+    return inactivity.outcomes(views)

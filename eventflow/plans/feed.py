@@ -10,8 +10,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventflow.functions.decode import CLICK_LINE, VIEW_LINE
+from eventflow.functions.decode import CLICK_LINE, VIEW_LINE, line_fault, student_fault, with_parsed_student
 from eventflow.functions.text import student_line
 from eventflow.operators import messages
 from eventflow.sources.tables import TOPIC_TABLES, read_table
@@ -72,13 +73,13 @@ f AS (SELECT *,
         CASE WHEN shaped THEN TRY_CAST(json_extract_string(value, '$.age') AS DECIMAL(38, 18)) END AS n_age
       FROM j),
 d AS (SELECT *,
-        shaped
-        AND (t_id IS NULL OR t_id = 'NULL' OR (t_id IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
-             AND n_id IS NOT NULL AND n_id = floor(n_id) AND n_id BETWEEN -2147483648 AND 2147483647))
-        AND (t_age IS NULL OR t_age = 'NULL' OR (t_age IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
-             AND n_age IS NOT NULL AND n_age = floor(n_age) AND n_age BETWEEN -2147483648 AND 2147483647))
-        AND (t_name IS NULL OR t_name IN ('NULL', 'VARCHAR'))
-        AND (t_password IS NULL OR t_password IN ('NULL', 'VARCHAR')) AS ok,
+        (t_id IS NULL OR t_id = 'NULL' OR (t_id IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+             AND n_id IS NOT NULL AND n_id = floor(n_id) AND n_id BETWEEN -2147483648 AND 2147483647)) AS ok_id,
+        (t_age IS NULL OR t_age = 'NULL' OR (t_age IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+             AND n_age IS NOT NULL AND n_age = floor(n_age) AND n_age BETWEEN -2147483648 AND 2147483647)) AS ok_age,
+        (t_name IS NULL OR t_name IN ('NULL', 'VARCHAR')) AS ok_name,
+        (t_password IS NULL OR t_password IN ('NULL', 'VARCHAR')) AS ok_password,
+        shaped AND ok_id AND ok_age AND ok_name AND ok_password AS ok,
         CAST(CASE WHEN n_id BETWEEN -2147483648 AND 2147483647 THEN n_id ELSE 0 END AS INTEGER) AS id,
         CASE WHEN t_name = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
         CASE WHEN t_password = 'VARCHAR' THEN json_extract_string(value, '$.password') END AS password,
@@ -128,6 +129,39 @@ DECODE_ERROR_SUMMARY_SQL = "\nUNION ALL\n".join(
                              + _STUDENT_FIELDS.format(rows="m") + "SELECT msg_partition, ok FROM d"),
     ])
 
+_LINE_REASON = """
+SELECT '{table}' AS source, msg_partition, msg_offset, value,
+       CASE WHEN value IS NULL THEN 'no_value' WHEN value = '' THEN 'empty' WHEN len(f) < 3 THEN 'few_fields'
+            WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS {first}) IS NULL THEN 'bad_id'
+            WHEN NOT regexp_full_match(f[3], '[+-]?[0-9]+') OR TRY_CAST(f[3] AS BIGINT) IS NULL THEN 'bad_time'
+       END AS reason
+FROM (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM ({distinct}))
+"""
+
+_STUDENT_REASON = (f"WITH m AS ({_DISTINCT_TEXT.format(table='student_messages')}),"
+                   + _STUDENT_FIELDS.format(rows="m") + """
+SELECT 'student_messages' AS source, msg_partition, msg_offset, value,
+       CASE WHEN value IS NULL THEN 'no_value' WHEN value = '' THEN 'empty' WHEN NOT shaped THEN 'not_object'
+            WHEN NOT ok_id THEN 'bad_id' WHEN NOT ok_name THEN 'bad_name'
+            WHEN NOT ok_password THEN 'bad_password' WHEN NOT ok_age THEN 'bad_age' END AS reason
+FROM d
+""")
+
+DECODE_ERROR_SAMPLES_SQL = f"""
+SELECT *, count(*) OVER (PARTITION BY source, msg_partition, reason) AS same_reason
+FROM ({_LINE_REASON.format(table="click_lines", first="INTEGER", distinct=_DISTINCT_TEXT.format(table="click_lines"))}
+      UNION ALL
+      {_LINE_REASON.format(table="view_lines", first="BIGINT", distinct=_DISTINCT_TEXT.format(table="view_lines"))}
+      UNION ALL SELECT * FROM ({_STUDENT_REASON}))
+WHERE reason IS NOT NULL
+"""
+
+# The record of each student's last decodable message.
+CURRENT_STUDENTS_SQL = ("WITH" + _STUDENT_FIELDS.format(rows="student_messages") + """
+SELECT id, name, password, age FROM d WHERE ok
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_time DESC, msg_partition DESC, msg_offset DESC) = 1
+""")
+
 REDELIVERED_MESSAGES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS source, msg_partition, msg_offset, count(*) AS copies FROM {t} "
     f"GROUP BY msg_partition, msg_offset HAVING count(*) > 1"
@@ -189,6 +223,21 @@ def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def decode_error_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected message of the raw topics with its position, raw text and
+    fault, and how often its partition shows that fault."""
+    def faulty(table: str, text: DataFrame, fault) -> DataFrame:
+        return text.select(F.lit(table).alias("source"), "msg_partition", "msg_offset", "value",
+                                fault.alias("reason")).filter("reason is not null")
+
+    value = F.col("value")
+    lines = [faulty(table, _distinct_text(spark, data_dir, table), line_fault(value, layout))
+             for table, layout in (("click_lines", CLICK_LINE), ("view_lines", VIEW_LINE))]
+    students = faulty("student_messages", with_parsed_student(_distinct_text(spark, data_dir, "student_messages")),
+                      student_fault(value, F.col("_parsed")))
+    return messages.with_same_reason(reduce(DataFrame.unionByName, [*lines, students]))
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the at-least-once feed delivered more than once, per topic."""
     return messages.redelivered_across({t: read_table(spark, data_dir, t) for t in TOPIC_TABLES})

@@ -145,6 +145,13 @@ SELECT window_end_ms, ad_id, count(DISTINCT device_id) AS devices
 FROM w WHERE NOT coalesce(window_end_ms + 1 <= watermark_ms, false) GROUP BY ALL
 """
 
+HOURLY_UNIQUES_CORRECTION_SQL = HOURLY_UNIQUES_REPLAY_SQL.split("SELECT window_end_ms")[0] + """
+SELECT window_end_ms, ad_id,
+       count(DISTINCT device_id) FILTER (WHERE NOT coalesce(window_end_ms + 1 <= watermark_ms, false)) AS live_devices,
+       count(DISTINCT device_id) AS devices
+FROM w GROUP BY ALL HAVING live_devices <> devices
+"""
+
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_clicks")
@@ -262,18 +269,29 @@ def format_uniques_text(spark: SparkSession, data_dir: str, echo: bool = True) -
     return lines
 
 
-def replay_uniques(lines: DataFrame) -> DataFrame:
-    """Hourly unique devices from raw click messages, with the live decoding and
-    late rule; arrival order is ``broker_time, msg_partition, msg_offset``."""
+def _lines_with_lateness(lines: DataFrame) -> DataFrame:
+    """Decoded click messages with the live job's ``late`` flag; arrival order is
+    ``broker_time, msg_partition, msg_offset``."""
     decoded = messages.decode_lines(lines, CLICK_LINE, "drop",
                                     keep=(PARTITION, OFFSET, "broker_time"))
     timed = decoded.withColumn("_arrival_us", F.unix_micros("broker_time"))
-    kept = (watermark.split_late(timed, arrival="_arrival_us", buckets=watermark.MICROSECOND_BUCKETS)
-            .filter(~F.col("late")))
-    return distinct.windowed_distinct(kept)
+    return watermark.split_late(timed, arrival="_arrival_us", buckets=watermark.MICROSECOND_BUCKETS)
+
+
+def replay_uniques(lines: DataFrame) -> DataFrame:
+    """Hourly unique devices from raw click messages, with the live decoding and
+    late rule."""
+    return distinct.windowed_distinct(_lines_with_lateness(lines).filter(~F.col("late")))
 
 
 def hourly_uniques_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly unique devices per ad rebuilt from the stored click messages in
     one batch, with the live job's decoding and late-data rule."""
     return replay_uniques(read_table(spark, data_dir, "click_lines"))
+
+
+def hourly_uniques_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts that the live job published too low because clicks came late,
+    each with the published and the full number of devices."""
+    clicks = _lines_with_lateness(read_table(spark, data_dir, "click_lines"))
+    return distinct.undercounted(clicks, missed="late")
