@@ -126,9 +126,11 @@ FROM n WHERE page IS DISTINCT FROM 'shop_page' AND (next_ms IS NULL OR next_ms >
 INACTIVITY_ALERTS_ON_TIME_SQL = ("WITH v AS (SELECT DISTINCT * FROM page_views),"
                                  + _ON_TIME_ALERTS.format(arrival="arrival_ms"))
 
+VIEW_LINE_ALERTS_ON_TIME_SQL = _DECODED_VIEWS + "," + _ON_TIME_ALERTS.format(arrival="broker_time")
+
 PRINTED_ALERTS_SQL = f"""
 SELECT user_id, deadline_ms, 'pushdata(' || user_id || ',' || deadline_ms || ')' AS line
-FROM ({_DECODED_VIEWS}, {_ON_TIME_ALERTS.format(arrival="broker_time")})
+FROM ({VIEW_LINE_ALERTS_ON_TIME_SQL})
 """
 
 VIEW_LINE_ORDER_VIOLATIONS_SQL = _DECODED_VIEWS + """,

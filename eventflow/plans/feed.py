@@ -162,6 +162,13 @@ SELECT id, name, password, age FROM d WHERE ok
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_time DESC, msg_partition DESC, msg_offset DESC) = 1
 """)
 
+# Every decodable row, and whether its 10 seconds of arrival end before those of the first malformed message.
+STUDENT_ROWS_BEFORE_FAILURE_SQL = ("WITH" + _STUDENT_FIELDS.format(rows="student_messages") + """,
+t AS (SELECT *, epoch_ms(broker_time) // 10000 AS slot FROM d)
+SELECT id, name, password, age,
+       coalesce(slot < (SELECT min(slot) FROM t WHERE NOT ok), true) AS before_failure FROM t WHERE ok
+""")
+
 REDELIVERED_MESSAGES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS source, msg_partition, msg_offset, count(*) AS copies FROM {t} "
     f"GROUP BY msg_partition, msg_offset HAVING count(*) > 1"

@@ -22,32 +22,42 @@ from eventflow.sources.tables import read_table, read_table_stream
 from eventflow.streaming import clicks, views
 from eventflow.streaming.lateness import late_rows
 from eventflow.streaming.runner import finish, run_until, start
-from eventflow.streaming.students import StudentIngest, start_student_ingest
+from eventflow.streaming.students import StudentIngest, StudentUpsert, current_students, start_student_ingest
 
 
-def late_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume clicks as a stream and report each late click to a side output."""
+#: Files that one micro-batch takes of a stored table whose order does not matter.
+FILES_PER_BATCH = 64
+
+
+def late_clicks_stream(spark: SparkSession, data_dir: str, stream: DataFrame | None = None) -> DataFrame:
+    """Consume clicks as a stream and report each late click to a side output.
+
+    ``stream`` delivers clicks in arrival order; without it, the stored table is read
+    as one batch."""
     splitter = clicks.typed_splitter(fresh_folder(spark, "late_clicks_stream"))
-    stream = read_table_stream(spark, data_dir, "ad_clicks")
+    if stream is None:
+        stream = read_table_stream(spark, data_dir, "ad_clicks")
     finish(clicks.start_split(stream, splitter, {"availableNow": True}))
     return late_rows(spark, splitter)
 
 
-def running_unique_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_unique_devices_stream(spark: SparkSession, data_dir: str, stream: DataFrame | None = None) -> DataFrame:
     """Publish growing distinct-device counts per ad and hour; returns the
-    latest published count of every window."""
+    latest published count of every window.  ``stream`` as in :func:`late_clicks_stream`."""
     splitter = clicks.chain(clicks.typed_splitter(fresh_folder(spark, "running_unique_devices_stream")),
                             clicks.start_running_uniques)
-    stream = read_table_stream(spark, data_dir, "ad_clicks")
+    if stream is None:
+        stream = read_table_stream(spark, data_dir, "ad_clicks")
     finish(clicks.start_split(stream, splitter, {"availableNow": True}))
-    return clicks.latest_published(spark, splitter)
+    return clicks.running_counts(splitter).read(spark)
 
 
 def pending_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each user's pending view while consuming page views; returns
     the final pending views (users whose last view was the goal are absent)."""
     folder = fresh_folder(spark, "pending_users_stream")
-    finish(views.start_pending(read_table_stream(spark, data_dir, "page_views"), folder, {"availableNow": True}))
+    stream = read_table_stream(spark, data_dir, "page_views", FILES_PER_BATCH)
+    finish(views.start_pending(stream, folder, {"availableNow": True}))
     return views.latest_pending(spark, folder)
 
 
@@ -55,7 +65,7 @@ def _ingest(spark: SparkSession, data_dir: str, name: str):
     folder = fresh_folder(spark, name)
     target = ParquetTable(f"{folder}/students")
     quarantine = ParquetTable(f"{folder}/quarantine")
-    messages_stream = read_table_stream(spark, data_dir, "student_messages")
+    messages_stream = read_table_stream(spark, data_dir, "student_messages", FILES_PER_BATCH)
     finish(start_student_ingest(messages_stream, StudentIngest(target, quarantine, "drop"),
                                 f"{folder}/checkpoint", {"availableNow": True}))
     return target, quarantine
@@ -74,6 +84,17 @@ def student_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read(spark)
 
 
+def student_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream student messages into a table with one current record per student;
+    returns the table."""
+    folder = fresh_folder(spark, "student_upsert_stream")
+    students = current_students(f"{folder}/students")
+    finish(start_student_ingest(read_table_stream(spark, data_dir, "student_messages", FILES_PER_BATCH),
+                                StudentUpsert(students, ParquetTable(f"{folder}/quarantine")),
+                                f"{folder}/checkpoint", {"availableNow": True}))
+    return students.read(spark).select("id", "name", "password", "age")
+
+
 def _wallclock(spark: SparkSession, stored: DataFrame, view_stream: DataFrame, name: str) -> DataFrame:
     """Run the processing-time job until every alert of the ``stored`` views is out.
 

@@ -145,6 +145,11 @@ SELECT window_end_ms, ad_id, count(DISTINCT device_id) AS devices
 FROM w WHERE NOT coalesce(window_end_ms + 1 <= watermark_ms, false) GROUP BY ALL
 """
 
+PRINTED_UNIQUES_SQL = f"""
+SELECT window_end_ms, ad_id, 'AdCount(' || window_end_ms || ',' || ad_id || ',' || devices || ')' AS line
+FROM ({HOURLY_UNIQUES_REPLAY_SQL})
+"""
+
 HOURLY_UNIQUES_CORRECTION_SQL = HOURLY_UNIQUES_REPLAY_SQL.split("SELECT window_end_ms")[0] + """
 SELECT window_end_ms, ad_id,
        count(DISTINCT device_id) FILTER (WHERE NOT coalesce(window_end_ms + 1 <= watermark_ms, false)) AS live_devices,

@@ -94,13 +94,27 @@ def print_lines(df: DataFrame, column: str = "line", write: Callable[[str], obje
 
 @dataclass
 class PrintedLines(TableTarget):
-    """Prints each appended row as ``line``, for live jobs that report to a console or log."""
+    """Prints each appended row as ``line``, for live jobs that report to a console or log.
+    ``copy``, if given, takes the rows with their lines as well."""
 
     line: Column
     write: Callable[[str], object] = print
+    copy: TableTarget | None = None
 
     def append(self, df: DataFrame) -> None:
-        print_lines(df.select(self.line.alias("line")), write=self.write)
+        lines = df.withColumn("line", self.line)
+        if self.copy is None:
+            print_lines(lines, write=self.write)
+            return
+        lines = lines.persist()
+        try:
+            print_lines(lines, write=self.write)
+            self.copy.append(lines)
+        finally:
+            lines.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.copy.read(spark)
 
 
 def console_lines(df: DataFrame, column: str = "line", write: Callable[[str], object] = print):

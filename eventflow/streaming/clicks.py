@@ -20,15 +20,15 @@ A restart of the splitting query restarts the chain from both checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.functions.decode import CLICK_LINE, delimited_fields
+from eventflow.functions.decode import CLICK_LINE
 from eventflow.operators.watermark import MICROSECOND_BUCKETS
 from eventflow.schemas import AD_CLICK, HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 from eventflow.sources.sinks import TableTarget
 from eventflow.streaming import uniques
-from eventflow.streaming.lateness import LateSplit, on_time_stream, start_late_split
+from eventflow.streaming.current import CurrentRows
+from eventflow.streaming.lateness import LateSplit, on_time_stream, raw_decoder, start_late_split
 from eventflow.streaming.runner import append_each_batch, finish, start
 
 # Typed clicks decoded from raw messages, with the arrival instant in
@@ -44,18 +44,6 @@ RAW_CLICK = T.StructType([
 ])
 
 
-def decode_raw_clicks(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a batch of raw click messages into typed clicks and rejected
-    messages (``msg_partition, msg_offset, value``)."""
-    fields, ok = delimited_fields(F.col("value"), CLICK_LINE)
-    marked = batch.select(PARTITION, OFFSET, "broker_time", "value", *fields, ok.alias("_ok"))
-    good = (marked.filter("_ok")
-            .select(PARTITION, OFFSET, "broker_time", F.unix_micros("broker_time").alias("arrival_us"),
-                    "ad_id", "device_id", "time_ms"))
-    bad = marked.filter(~F.col("_ok")).select(PARTITION, OFFSET, "value")
-    return good, bad
-
-
 def typed_splitter(folder: str, delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = HOUR_MS) -> LateSplit:
     """Splitter for typed clicks ordered by ``arrival_ms``."""
     return LateSplit(folder, delay_ms=delay_ms, size_ms=size_ms)
@@ -65,7 +53,7 @@ def raw_splitter(folder: str, delay_ms: int = WATERMARK_DELAY_MS, size_ms: int =
     """Splitter for raw click messages ordered by ``broker_time``; malformed
     messages are quarantined."""
     return LateSplit(folder, arrival="arrival_us", buckets=MICROSECOND_BUCKETS, delay_ms=delay_ms,
-                     size_ms=size_ms, decode=decode_raw_clicks)
+                     size_ms=size_ms, decode=raw_decoder(CLICK_LINE))
 
 
 def start_split(stream: DataFrame, splitter: LateSplit, trigger: dict | None = None):
@@ -110,17 +98,11 @@ def start_first_clicks(spark: SparkSession, splitter: LateSplit, trigger: dict |
 
 
 def start_running_uniques(spark: SparkSession, splitter: LateSplit, trigger: dict | None = None):
-    """Publish each window's growing device count (update mode) to
-    ``<folder>/running``, one row per window and micro-batch that changed it."""
+    """Publish each window's growing device count (update mode) to the table
+    :func:`running_counts`."""
     counts = uniques.windowed_distinct_stream(on_time_stream(spark, splitter, _schema(splitter)),
                                               delay_ms=splitter.delay_ms, size_ms=splitter.size_ms)
-    path = f"{splitter.folder}/running"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{path}/batch_id={batch_id}")
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(running_counts(splitter).put)
               .option("checkpointLocation", f"{splitter.folder}/checkpoints/running"))
     return start(spark, writer, trigger)
 
@@ -131,10 +113,9 @@ def chain(splitter: LateSplit, start) -> LateSplit:
     return splitter.then(lambda spark: finish(start(spark, splitter, {"availableNow": True})))
 
 
-def latest_published(spark: SparkSession, splitter: LateSplit) -> DataFrame:
-    """The latest published count of every window (counts never decrease)."""
-    published = spark.read.parquet(f"{splitter.folder}/running")
-    return published.groupBy("window_end_ms", "ad_id").agg(F.max("devices").alias("devices"))
+def running_counts(splitter: LateSplit) -> CurrentRows:
+    """The table of each window's latest published count (counts never decrease)."""
+    return CurrentRows(f"{splitter.folder}/running", key=("window_end_ms", "ad_id"), order=("devices",))
 
 
 def hourly_uniques_job(splitter: LateSplit, target: TableTarget | None = None) -> LateSplit:

@@ -33,17 +33,36 @@ has been written and before it commits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventflow.functions.decode import Field, delimited_fields
 from eventflow.functions.text import late_click_message
 from eventflow.functions.windows import has_window
 from eventflow.operators.watermark import MILLISECOND_BUCKETS, is_late, max_before, without_window
 from eventflow.streaming.runner import start
 from eventflow.schemas import HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 
-LATE_COLUMNS = (PARTITION, OFFSET, "ad_id", "device_id", "time_ms", "watermark_ms", "message")
+
+def late_click_report(late: DataFrame) -> DataFrame:
+    """Late clicks as they are reported, with their printed message."""
+    return late.select(PARTITION, OFFSET, "ad_id", "device_id", "time_ms", "watermark_ms",
+                       late_click_message().alias("message"))
+
+
+def raw_decoder(layout: tuple[Field, ...]):
+    """A splitter's ``decode`` step for a raw topic of delimited messages: typed rows with
+    their arrival in microseconds, and rejected messages (``msg_partition, msg_offset, value``)."""
+    def decode(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        fields, ok = delimited_fields(F.col("value"), layout)
+        marked = batch.select(PARTITION, OFFSET, "broker_time", "value", *fields, ok.alias("_ok"))
+        good = marked.filter("_ok").select(PARTITION, OFFSET, "broker_time", F.unix_micros("broker_time").alias("arrival_us"),
+                                           *[field.name for field in layout])
+        return good, marked.filter(~F.col("_ok")).select(PARTITION, OFFSET, "value")
+    return decode
 
 
 class LateSplit:
@@ -52,17 +71,21 @@ class LateSplit:
 
     ``folder`` is owned by this job; ``arrival`` must be integral (use
     microseconds of ``broker_time`` for raw topics, with ``buckets`` in the
-    same unit).
+    same unit).  A row is late when the watermark has closed the window of
+    ``size_ms`` that holds it or, with ``size_ms`` None, when its own time is below
+    the watermark.  ``report`` makes the side output of the late rows; with
+    ``pass_late`` they are reported and go on with the others.
     """
 
     def __init__(self, folder: str, time: str = "time_ms", arrival: str = "arrival_ms",
-                 delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = HOUR_MS,
+                 delay_ms: int = WATERMARK_DELAY_MS, size_ms: int | None = HOUR_MS,
                  buckets: tuple[int, ...] = MILLISECOND_BUCKETS,
-                 late_columns: tuple[str, ...] = LATE_COLUMNS, decode=None):
+                 report: Callable[[DataFrame], DataFrame] = late_click_report, pass_late: bool = False,
+                 decode=None):
         self.folder = folder.rstrip("/")
         self.time, self.arrival, self.buckets = time, arrival, buckets
         self.delay_ms, self.size_ms = delay_ms, size_ms
-        self.late_columns = late_columns
+        self.report, self.pass_late = report, pass_late
         # Optional ``batch -> (typed rows, rejected raw rows)`` step for raw
         # topics; rejected rows go to the quarantine folder.
         self.decode = decode
@@ -113,9 +136,10 @@ class LateSplit:
         """Every row of ``batch`` with ``watermark_ms`` and ``late``."""
         marked = max_before(batch, self.time, arrival=self.arrival, buckets=self.buckets, out="_before")
         highest = F.greatest(F.col("_before"), F.lit(previous_high).cast("bigint"))
+        late = (F.coalesce(F.col(self.time) < F.col("watermark_ms"), F.lit(False)) if self.size_ms is None
+                else is_late(self.time, "watermark_ms", self.size_ms))
         return (marked.withColumn("watermark_ms", F.try_subtract(highest, F.lit(self.delay_ms)))
-                .withColumn("late", is_late(self.time, "watermark_ms", self.size_ms))
-                .drop("_before"))
+                .withColumn("late", late).drop("_before"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -131,15 +155,16 @@ class LateSplit:
             if self.decode is not None:
                 rows, rejects = self.decode(raw)
                 rejects.write.mode("append").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-            without_window(rows, self.time, self.size_ms).write.mode("append").parquet(
-                f"{self.no_window_path}/batch_id={batch_id}")
-            split = self.split(rows.filter(has_window(self.time, self.size_ms)), previous).persist()
+            if self.size_ms is not None:
+                without_window(rows, self.time, self.size_ms).write.mode("append").parquet(
+                    f"{self.no_window_path}/batch_id={batch_id}")
+                rows = rows.filter(has_window(self.time, self.size_ms))
+            split = self.split(rows, previous).persist()
             try:
-                if self.downstream:
-                    (split.filter(~F.col("late")).drop("late", "watermark_ms")
+                if self.downstream or self.pass_late:
+                    (split.filter(~F.col("late") | F.lit(self.pass_late)).drop("late", "watermark_ms")
                      .write.mode("append").parquet(f"{self.on_time_path}/batch_id={batch_id}"))
-                late = split.filter("late").withColumn("message", late_click_message())
-                (late.select(*self.late_columns)
+                (self.report(split.filter("late"))
                  .write.mode("append").parquet(f"{self.late_path}/batch_id={batch_id}"))
                 highest = split.agg(F.max(self.time).alias("m")).first()["m"]
             finally:

@@ -10,6 +10,9 @@
 * :class:`WallclockInactivity` is the processing-time variant: one saved view
   time and one timer per user; a timer alerts only if it still belongs to the
   saved view, and it fires on the wall clock even when no more data arrives.
+* :func:`then_alert` runs the event-time rule behind a splitter that judges every
+  view against the watermark at its own arrival, so that alerts do not depend on how
+  the stream is cut into batches.
 """
 
 from __future__ import annotations
@@ -21,15 +24,19 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues)
 
 from eventflow.functions.decode import VIEW_LINE
 from eventflow.operators.inactivity import is_goal
 from eventflow.operators.messages import decode_lines
-from eventflow.schemas import INACTIVITY_TIMEOUT_MS, OFFSET, PARTITION, SHOP_PAGE
+from eventflow.operators.watermark import MICROSECOND_BUCKETS
+from eventflow.schemas import HOUR_MS, INACTIVITY_TIMEOUT_MS, OFFSET, PAGE_VIEW, PARTITION, SHOP_PAGE
 from eventflow.sources.sinks import TableTarget
-from eventflow.streaming.runner import append_each_batch, start
+from eventflow.streaming.current import CurrentRows
+from eventflow.streaming.lateness import LateSplit, on_time_stream, raw_decoder
+from eventflow.streaming.runner import append_each_batch, finish, start
 
 
 def decode_view_stream(lines: DataFrame) -> DataFrame:
@@ -49,14 +56,17 @@ def pending_view_stream(views: DataFrame, key: str = "user_id", time: str = "tim
     return views.groupBy(key).agg(last.alias("_last")).select(key, "_last.last_view_ms", "_last.page")
 
 
+def _published(folder: str) -> CurrentRows:
+    return CurrentRows(f"{folder}/published", key=("user_id",), order=("published",))
+
+
 def start_pending(views: DataFrame, folder: str, trigger: dict | None = None):
     """Start keeping each user's pending view; every micro-batch publishes the
-    users it changed to ``<folder>/published`` (read with :func:`latest_pending`)."""
+    users it changed (read with :func:`latest_pending`)."""
     state = pending_view_stream(views)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{folder}/published/batch_id={batch_id}")
+        _published(folder).put(batch.withColumn("published", F.lit(batch_id)), batch_id)
 
     writer = (state.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", f"{folder}/checkpoint"))
@@ -66,10 +76,7 @@ def start_pending(views: DataFrame, folder: str, trigger: dict | None = None):
 def latest_pending(spark, folder: str, goal: str = SHOP_PAGE) -> DataFrame:
     """The pending views published so far: each user's latest state, without
     users whose last view was the goal page."""
-    published = spark.read.parquet(f"{folder}/published")
-    latest = (published.groupBy("user_id")
-              .agg(F.max_by(F.struct("last_view_ms", "page"), "batch_id").alias("_v"))
-              .select("user_id", "_v.last_view_ms", "_v.page"))
+    latest = _published(folder).read(spark).drop("published")
     return latest.filter(F.coalesce(F.col("page") != F.lit(goal), F.lit(True)))
 
 
@@ -173,3 +180,52 @@ def start_alerts(views: DataFrame, folder: str, target: TableTarget | None = Non
     else:
         writer = writer.foreachBatch(append_each_batch(target))
     return start(views.sparkSession, writer, trigger)
+
+
+# Views decoded from raw messages, with their arrival in microseconds of broker time.
+RAW_VIEW = T.StructType([
+    T.StructField(PARTITION, T.IntegerType()), T.StructField(OFFSET, T.LongType()),
+    T.StructField("broker_time", T.TimestampType()), T.StructField("arrival_us", T.LongType()),
+    T.StructField("user_id", T.LongType()), T.StructField("page", T.StringType()),
+    T.StructField("time_ms", T.LongType())])
+
+
+def _late_view_report(late: DataFrame) -> DataFrame:
+    return late.select(PARTITION, OFFSET, "user_id", "page", "time_ms", "watermark_ms")
+
+
+def _backward_view_report(late: DataFrame) -> DataFrame:
+    seen = F.col("watermark_ms") + 1
+    return late.select(PARTITION, OFFSET, "user_id", "time_ms", seen.alias("max_seen_ms"),
+                       (seen - F.col("time_ms")).alias("behind_ms"))
+
+
+def view_splitter(folder: str, raw: bool, delay_ms: int = HOUR_MS, **kwargs) -> LateSplit:
+    """Splitter that sets aside views more than ``delay_ms`` behind the latest earlier
+    one; ``raw`` for a stream of ``user,page,millis`` messages."""
+    options = {"delay_ms": delay_ms, "size_ms": None, "report": _late_view_report} | kwargs
+    if raw:
+        options |= {"arrival": "arrival_us", "buckets": MICROSECOND_BUCKETS, "decode": raw_decoder(VIEW_LINE)}
+    return LateSplit(folder, **options)
+
+
+def order_splitter(folder: str, raw: bool) -> LateSplit:
+    """Splitter that reports every view that steps back in event time by more than a
+    millisecond, and passes it on with the others."""
+    return view_splitter(folder, raw, delay_ms=1, report=_backward_view_report, pass_late=True)
+
+
+def then_alert(splitter: LateSplit, target: TableTarget | None = None,
+               timeout_ms: int = INACTIVITY_TIMEOUT_MS) -> LateSplit:
+    """Chain inactivity alerts to ``splitter``: each goes out once, when the watermark
+    has passed its deadline, to ``<folder>/alerting/alerts`` or to ``target``.
+
+    Spark's watermark stays a millisecond behind the splitter's, so Spark drops no
+    view that the splitter let through and closes no session that one could extend.
+    """
+    schema = RAW_VIEW if splitter.decode is not None else PAGE_VIEW
+
+    def alert(spark) -> None:
+        finish(start_alerts(on_time_stream(spark, splitter, schema), f"{splitter.folder}/alerting", target,
+                            {"availableNow": True}, timeout_ms, f"{splitter.delay_ms + 1} milliseconds"))
+    return splitter.then(alert)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.text import uniques_line
 from eventflow.operators import inactivity, messages, watermark
 from eventflow.plans import alerts, feed, loads, streams, uniques
+from eventflow.schemas import PAGE_VIEW
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable, PrintedLines
 from eventflow.sources.tables import read_table, read_table_stream
@@ -224,6 +225,38 @@ def test_session_alerts_match_table_alerts(spark, odd_dir):
     assert _rows(got) == _rows(alerts.inactivity_alerts(spark, odd_dir), got.columns)
 
 
+def _in_batches(spark, batches, schema, folder):
+    """A stream with one micro-batch for each list of rows."""
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/input/part_{i}")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/input/part_*/*.parquet")
+
+
+# Made-up views of two users, in arrival order: offset, arrival, user, page, time.  The fourth is more than
+# a second behind the third, the fifth a copy of the first.
+VIEWS = [(1, 10, 1, "a", 0), (2, 20, 2, "b", 100), (3, 30, 1, "c", 5_000), (4, 40, 2, "late", 3_000),
+         (1, 10, 1, "a", 0), (5, 50, 2, "shop_page", 5_050), (6, 60, 1, "d", 4_900), (7, 70, 9, "end", 10_000_000)]
+
+
+@pytest.mark.parametrize("cut", [1, 3, 8])
+def test_alerts_and_order_reports_do_not_depend_on_batches(spark, cut):
+    rows = [(offset, 0, arrival, user, page, time) for offset, arrival, user, page, time in VIEWS]
+    batches = [rows[i:i + -(-8 // cut)] for i in range(0, 8, -(-8 // cut))]
+    folder = fresh_folder(spark, "test_view_batches")
+    stream = _in_batches(spark, batches, PAGE_VIEW, folder)
+
+    splitter = views.then_alert(views.view_splitter(f"{folder}/alerts", raw=False, delay_ms=1_000), timeout_ms=1_000)
+    finish(clicks.start_split(stream, splitter, {"availableNow": True}))
+    got = spark.read.parquet(f"{splitter.folder}/alerting/alerts")
+    assert _rows(got, ["user_id", "deadline_ms"]) == [(1, 1_000), (1, 6_000), (2, 1_100)]
+
+    order = views.order_splitter(f"{folder}/order", raw=False)
+    finish(clicks.start_split(stream, order, {"availableNow": True}))
+    assert _rows(late_rows(spark, order), ["msg_offset", "max_seen_ms", "behind_ms"]) == [(4, 5_000, 2_000), (6, 5_050, 150)]
+    passed = spark.read.parquet(order.on_time_path)
+    assert sorted(r[0] for r in passed.select("msg_offset").distinct().collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_wallclock_alerts_from_raw_lines(spark, odd_dir):
     got = streams.inactivity_alerts_wallclock_stream(spark, odd_dir)
     lines = read_table(spark, odd_dir, "view_lines")
