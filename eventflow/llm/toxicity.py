@@ -14,6 +14,7 @@ model has seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.text import id_and_text, utf8
-from eventflow.llm.words import hash_words, mix, split_words
+from eventflow.llm.words import hash_words, split_words
 
 #: Words are counted in 2**SLOT_BITS places, so a model's size never grows.
 SLOT_BITS = 20
@@ -48,18 +49,17 @@ def slots_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def _text_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, sketch, slots): the text's slots once each, and its smallest hash of three words in a row."""
+    """(doc_id, digest, slots): the text's slots once each, and a digest of all its words in order."""
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.slice(at, 1000)
             hashes, first = word_hashes(list(utf8(part)))
-            runs = mix(hashes + np.roll(hashes, -1) * np.uint64(3) + np.roll(hashes, -2) * np.uint64(5)).view(np.int64)
             ends = [*zip(first[:-1], first[1:])]
-            sketch = [int(runs[a:max(a + 1, b - 2)].min()) if b > a else 0 for a, b in ends]
+            digest = [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in ends]
             each = [np.unique(slots_of(hashes[a:b])) for a, b in ends]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in each])]).astype(np.int32)
-            yield pa.record_batch([part.column(0), pa.array(sketch, pa.int64()),
-                                   pa.ListArray.from_arrays(offsets, np.concatenate(each))], ["doc_id", "sketch", "slots"])
+            yield pa.record_batch([part.column(0), pa.array(digest, pa.binary()),
+                                   pa.ListArray.from_arrays(offsets, np.concatenate(each))], ["doc_id", "digest", "slots"])
 
 
 def _labelled(labels: DataFrame) -> DataFrame:
@@ -70,12 +70,12 @@ def word_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """For each slot, the log of its probability in toxic over that in ordinary documents.
 
     ``labels`` has doc_id and toxic (1 or 0; others are left out).  Copies of a text are
-    one place, not many: of documents with the same sketch one counts.  Only slot
-    counts, at most 2**SLOT_BITS, reach the driver.
+    one place, not many: of documents with the same words in the same order one counts
+    for each label they have.  Only slot counts, at most 2**SLOT_BITS, reach the driver.
     """
-    seen = id_and_text(docs).mapInArrow(_text_slots, "doc_id long, sketch long, slots array<int>").join(_labelled(labels), "doc_id")
-    single = seen.groupBy("sketch").agg(F.min_by(F.struct("toxic", "slots"), "doc_id").alias("one"))
-    counted = single.select("one.toxic", F.explode("one.slots").alias("slot")).groupBy("slot").agg(
+    seen = id_and_text(docs).mapInArrow(_text_slots, "doc_id long, digest binary, slots array<int>").join(_labelled(labels), "doc_id")
+    single = seen.groupBy("digest", "toxic").agg(F.first("slots").alias("slots"))
+    counted = single.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(
         F.sum("toxic").cast("double").alias("toxic"), F.count("*").cast("double").alias("all")).toArrow()
     toxic, both = np.zeros((2, 1 << SLOT_BITS))
     slot = counted["slot"].to_numpy()

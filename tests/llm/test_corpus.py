@@ -222,6 +222,14 @@ def test_toxicity_on_unseen_documents(spark):
     assert {r["doc_id"] for r in left.collect()} == {i for i, s in scores.items() if s < 0.7}
 
 
+def test_toxicity_counts_documents_that_share_a_passage(spark):
+    """All texts begin alike; invented insults stand for toxic language."""
+    rows = [(i, f"{BASE} {prose(3000 + i, 5)}" + (" grumpf snarl" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.toxicity_scores(table, table, table.where("doc_id % 3 = 0"), table.where("doc_id % 3 = 1")).collect()
+    assert all((r["score"] >= 0.7) == (r["doc_id"] % 5 == 0) for r in scores if r["doc_id"] % 3 == 2)
+
+
 def test_languages_of_unseen_documents(spark):
     """Two invented languages with different letters."""
     rows = [(i, " ".join(random.Random(i).choices(["tha", "whe", "ing", "ould"] if i % 2 else ["zje", "krz", "öwn", "sży"], k=30)),
