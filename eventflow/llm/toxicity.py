@@ -5,6 +5,8 @@ the different places it turns up in, here documents, not by how often.  Both
 models back off to the same counts, those of the two classes together: a class's
 own count stands only where chance does not explain how it differs from what the
 shared counts lead one to expect.  Rare expressions thus weigh the same in both.
+The model is a table of the other words, which grows with the corpus and never
+has to fit in one place.
 
 A text's score compares its mean log-likelihood per word under both models.  The
 comparison is turned into a probability with labelled documents that neither
@@ -18,19 +20,20 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.text import id_and_text, utf8
 from eventflow.llm.words import hash_words, split_words
+from eventflow.session import fresh_folder
 
-#: Words are counted in 2**SLOT_BITS places, so a model's size never grows.
-SLOT_BITS = 20
 #: A class's count stands only where it is this many standard deviations from what the shared counts expect.
 DISCOUNT = 3.5
 #: The comparison is calibrated on counts in so many classes of equal width.
 BINS = 2000
 BIN_WIDTH = 0.0005
+#: Weights are whole multiples of this, so a text's sum is the same in any order.
+UNIT = 2.0**-24
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Letters a-z, the apostrophe and every byte of other letters form words.
@@ -43,71 +46,73 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(data, starts, ends), first
 
 
-def slots_of(hashes: np.ndarray) -> np.ndarray:
-    """The slot that counts each word."""
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-
-
-def _text_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, digest, slots): the text's slots once each, and a digest of all its words in order."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.slice(at, 1000)
             hashes, first = word_hashes(list(utf8(part)))
             ends = [*zip(first[:-1], first[1:])]
             digest = [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in ends]
-            each = [np.unique(slots_of(hashes[a:b])) for a, b in ends]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in each])]).astype(np.int32)
-            yield pa.record_batch([part.column(0), pa.array(digest, pa.binary()),
-                                   pa.ListArray.from_arrays(offsets, np.concatenate(each))], ["doc_id", "digest", "slots"])
+            words, times = zip(*[np.unique(hashes[a:b].view(np.int64), return_counts=True) for a, b in ends])
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in words])]).astype(np.int32)
+            each = pa.StructArray.from_arrays([pa.array(np.concatenate(words)), pa.array(np.concatenate(times), pa.int64())], ["word", "times"])
+            yield pa.record_batch([*(part.column(c) for c in ("row", "doc_id", "text_hash")), pa.array(digest, pa.binary()),
+                                   pa.array(np.diff(first), pa.int64()), pa.ListArray.from_arrays(offsets, each)],
+                                  ["row", "doc_id", "text_hash", "digest", "n_words", "words"])
 
 
-def _labelled(labels: DataFrame) -> DataFrame:
-    return labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+def text_words(docs: DataFrame) -> DataFrame:
+    """Each row's words: row (a number), doc_id, text_hash, digest, n_words and words.
 
+    ``digest`` is one of all words in order, and ``words`` has the hash of each
+    different word and how many times it occurs.
+    """
+    return id_and_text(docs).select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash")).mapInArrow(
+        _count_words, "row long, doc_id long, text_hash long, digest binary, n_words long, words array<struct<word: long, times: long>>")
 
-def word_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """For each slot, the log of its probability in toxic over that in ordinary documents.
 
-    ``labels`` has doc_id and toxic (1 or 0; others are left out).  Copies of a text are
-    one place, not many: of documents with the same words in the same order one counts
-    for each label they have.  Only slot counts, at most 2**SLOT_BITS, reach the driver.
-    """
-    seen = id_and_text(docs).mapInArrow(_text_slots, "doc_id long, digest binary, slots array<int>").join(_labelled(labels), "doc_id")
-    single = seen.groupBy("digest", "toxic").agg(F.first("slots").alias("slots"))
-    counted = single.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(
-        F.sum("toxic").cast("double").alias("toxic"), F.count("*").cast("double").alias("all")).toArrow()
-    toxic, both = np.zeros((2, 1 << SLOT_BITS))
-    slot = counted["slot"].to_numpy()
-    toxic[slot], both[slot] = counted["toxic"].to_numpy(), counted["all"].to_numpy()
-    shared = (both + 1e-3) / max(both.sum(), 1)
-
-    def probability(count: np.ndarray) -> np.ndarray:
-        total = max(count.sum(), 1)
-        expected = total * shared
-        with np.errstate(divide="ignore", invalid="ignore"):
-            chance = 2 * (np.where(count > 0, count * np.log(count / expected), 0) - (count - expected))
-        return np.maximum(np.where(chance > DISCOUNT**2, count, expected) / total, shared * 0.02)
-    return np.log(probability(toxic) / probability(both - toxic)).astype(np.float32)
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once and read from there, so that joins are planned by its true size."""
+    path = fresh_folder(df.sparkSession, "toxicity")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def margins(texts: list[bytes], model: np.ndarray) -> np.ndarray:
-    """Toxic minus ordinary log-likelihood of each text, per word; 0 without words."""
-    hashes, first = word_hashes(texts)
-    total = np.concatenate([[0.0], np.cumsum(model[slots_of(hashes)], dtype=np.float64)])[first]
-    return np.diff(total) / np.maximum(np.diff(first), 1)
+def _labelled(labels: DataFrame) -> DataFrame:
+    """One row for each labelled document."""
+    return _stored(labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+
+
+def word_model(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(word, weight): the log of the word's probability in toxic over that in ordinary documents, in ``UNIT``.
 
+    ``labels`` has one row a document, doc_id and toxic (1 or 0).  Copies of a text are one place, not many: of documents with the same words in the same order one counts
+    for each label they have.  Words that are as likely in both classes weigh 0 and have no row.
+    """
+    texts = text_words(docs)
+    # Labels reach the texts by digest, so that the words are shuffled once, not for each of join and grouping.
+    known = texts.select("doc_id", "digest").join(labels, "doc_id").select("digest", "toxic").distinct()
+    single = texts.groupBy("digest").agg(F.first("words.word").alias("words")).join(known, "digest")
+    counted = _stored(single.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
+    totals = counted.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).first()
+    shared = (F.col("toxic") + F.col("ordinary")) / float(max((totals["toxic"] or 0) + (totals["ordinary"] or 0), 1))
+
+    def probability(name: str) -> Column:
+        count, total = F.col(name), float(max(totals[name] or 0, 1))
+        expected = total * shared
+        chance = 2 * (F.when(count > 0, count * F.log(count / expected)).otherwise(0.0) - (count - expected))
+        return F.greatest(F.when(chance > DISCOUNT**2, count).otherwise(expected) / total, shared * 0.02)
+    weight = F.round(F.log(probability("toxic") / probability("ordinary")) / UNIT).cast("long")
+    return _stored(counted.select("word", weight.alias("weight")).where("weight != 0"))
 
-def compare(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """(doc_id, margin) of each row; see :func:`margins`."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 bytes a slot, whatever the corpus
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                yield pa.record_batch([part.column(0), pa.array(margins(list(utf8(part)), shared.value))], ["doc_id", "margin"])
-    return id_and_text(docs).mapInArrow(run, "doc_id long, margin double")
+def compare(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, margin) of each row: toxic minus ordinary log-likelihood per word; 0 without words."""
+    row = ["row", "doc_id", "text_hash", "n_words"]
+    words = text_words(docs).select(*row, F.inline_outer("words"))
+    return words.join(model, "word", "left").groupBy(*row).agg(F.sum(F.col("times") * F.col("weight")).alias("total")).select(
+        "doc_id", "text_hash", (F.coalesce("total", F.lit(0)) * UNIT / F.greatest("n_words", F.lit(1))).alias("margin"))
 
 
 def calibration(margins: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +122,7 @@ def calibration(margins: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.n
     pooled until the share of toxic documents rises with the margin.
     """
     place = F.greatest(F.lit(-BINS // 2), F.least(F.lit(BINS // 2), F.ceil(F.col("margin") / BIN_WIDTH)))
-    rows = margins.join(_labelled(labels), "doc_id").groupBy(place.alias("bin")).agg(
+    rows = margins.join(labels, "doc_id").groupBy(place.alias("bin")).agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic")).orderBy("bin").collect()
     blocks: list[list[float]] = []  # rows, toxic rows, sum of bins
     for r in rows:
@@ -138,8 +143,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: DataFrame, calibr
     two separate sets of documents, as far as ``labels`` has them.  Null and empty
     texts have a margin of 0 and its score.  Without labels all scores are 0.5.
     """
-    model = word_model(learn, labels)
-    at, probability = calibration(compare(calibrate, model), labels)
+    known = _labelled(labels)  # toxic is 1 or 0; other labels are left out
+    model = word_model(learn, known)
+    at, probability = calibration(compare(calibrate, model), known)
     margin, curve = F.col("margin"), F.lit(float(probability[0]))
     for i in range(1, len(at)):
         part = (margin - float(at[i - 1])) / float(at[i] - at[i - 1])
@@ -150,17 +156,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: DataFrame, calibr
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, learn: DataFrame, calibrate: DataFrame, score: float) -> DataFrame:
     """Rows of ``docs`` whose toxicity is below ``score``, all columns kept; see :func:`toxicity_scores`."""
-    model = word_model(learn, labels)
-    at, probability = calibration(compare(calibrate, model), labels)
+    known = _labelled(labels)  # toxic is 1 or 0; other labels are left out
+    model = word_model(learn, known)
+    at, probability = calibration(compare(calibrate, model), known)
     if probability[-1] < score:
         return docs
     i = int(np.argmax(probability >= score))
     limit = at[0] - np.inf if i == 0 else np.interp(score, probability[i - 1:i + 1], at[i - 1:i + 1])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                yield part.filter(pa.array(margins(list(utf8(part)), shared.value) < limit))
-    return docs.mapInArrow(run, docs.schema)
+    toxic = _stored(compare(docs, model).where(F.col("margin") >= float(limit)).select("doc_id", "text_hash").distinct())
+    return docs.join(toxic, docs["doc_id"].cast("long").eqNullSafe(toxic["doc_id"])
+                     & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == toxic["text_hash"]), "left_anti")

@@ -230,6 +230,18 @@ def test_toxicity_counts_documents_that_share_a_passage(spark):
     assert all((r["score"] >= 0.7) == (r["doc_id"] % 5 == 0) for r in scores if r["doc_id"] % 3 == 2)
 
 
+def test_toxicity_tells_words_with_similar_hashes_apart(spark):
+    """Of two invented words whose hashes begin with the same 20 bits, one stands for toxic language."""
+    words = [f"word{chr(97 + i // 676 % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}" for i in range(17576)]
+    begin = (toxicity.word_hashes([w.encode() for w in words])[0] >> np.uint64(44)).tolist()
+    last = {b: w for b, w in zip(begin, words)}
+    ordinary, insult = next((w, last[b]) for b, w in zip(begin, words) if last[b] != w)
+    rows = [(i, f"{prose(4000 + i, 30)} {ordinary if i % 5 else insult}", int(i % 5 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.toxicity_scores(table, table, table.where("doc_id % 3 = 0"), table.where("doc_id % 3 = 1")).collect()
+    assert all((r["score"] >= 0.7) == (r["doc_id"] % 5 == 0) for r in scores if r["doc_id"] % 3 == 2)
+
+
 def test_languages_of_unseen_documents(spark):
     """Two invented languages with different letters."""
     rows = [(i, " ".join(random.Random(i).choices(["tha", "whe", "ing", "ould"] if i % 2 else ["zje", "krz", "öwn", "sży"], k=30)),
