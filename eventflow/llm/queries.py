@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import byte_bpe, exact_dedup, language, line_dedup, packing, repeats, simhash, toxicity, winnowing
+from eventflow.llm import (byte_bpe, exact_dedup, language, line_dedup, minhash, packing, repeats, simhash, toxicity,
+                           winnowing)
 from eventflow.sources.tables import read_table
 
 #: Score from which a document counts as toxic.
@@ -23,6 +24,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that each one shares most of its word pairs with, and whether it is the one to keep."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), width=2)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of what they decode to."""
     coded = byte_bpe.encode(read_table(spark, data_dir, "documents"), decoded=True)
