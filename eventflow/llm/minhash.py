@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import components
-from eventflow.llm.text import id_and_text, utf8
+from eventflow.llm.text import id_and_text, portions, utf8
 from eventflow.llm.words import hash_words, mix, split_words
 from eventflow.session import materialize
 
@@ -64,7 +64,7 @@ def _digest(shingles: np.ndarray) -> bytes:
 
 def _sketches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = shingle_sets(list(utf8(batch)), width)
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
@@ -212,7 +212,7 @@ def _links(cells: DataFrame, percent: int) -> DataFrame:
 def _full_sets(docs: DataFrame, grouped: DataFrame, width: int) -> DataFrame:
     """``grouped`` (node, first_id, digest, root, parts) with the full ``shingles`` of each node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = shingle_sets(list(utf8(batch)), width)
             # Rows that share an id with the wanted document can have another text.
             same = pa.array([_digest(s) == d.as_py() for s, d in zip(sets, batch.column("digest"))], pa.bool_())

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.text import id_and_text, utf8
+from eventflow.llm.text import id_and_text, portions, utf8
 from eventflow.llm.words import hash_words, mix, split_words
 
 PERIODS, LEAST_WORDS = 4, 6
@@ -180,7 +180,7 @@ def periodic_runs(docs: DataFrame, periods: int = PERIODS, least: int = LEAST_WO
     kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             texts = list(utf8(batch))
             found = runs_of_texts(texts, periods, least)
             listed = [[{"start": s, "length": n, "period": p} for s, n, p in sorted(runs, key=lambda r: (r[0], r[2]))] for runs in found]

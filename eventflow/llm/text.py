@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,19 @@ def utf8(batch: pa.RecordBatch, name: str = "text") -> Iterator[bytes]:
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
     for value in column.cast(kind):
         yield value.as_py() or b""
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int = 1 << 22, name: str = "text") -> Iterator[pa.RecordBatch]:
+    """``batches`` cut so that each holds about ``size`` bytes of text, or one row.
+
+    For steps whose working memory is many times the text they take at once.
+    """
+    for batch in batches:
+        column = batch.column(batch.schema.get_field_index(name))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            base = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, base + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
