@@ -34,6 +34,22 @@ def is_goal(page: str = "page", goal: str = SHOP_PAGE) -> Column:
     return F.coalesce(F.col(page) == F.lit(goal), F.lit(False))
 
 
+def deadline_ms(time: str, timeout_ms: int) -> Column:
+    """When a view at ``time`` times out; null if that does not fit 64 bits."""
+    return F.try_add(F.col(time), F.lit(timeout_ms))
+
+
+def without_deadline(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, time: str = "time_ms") -> DataFrame:
+    """``msg_partition, msg_offset`` and the time of views too close to the end of 64-bit time to time out."""
+    return df.filter(deadline_ms(time, timeout_ms).isNull()).select(PARTITION, OFFSET, time).distinct()
+
+
+def _bucket(time: str, width_ms: int) -> Column:
+    """The number of the bucket of ``width_ms`` that holds ``time``, in whole numbers throughout."""
+    t, width = F.col(time), F.lit(width_ms)
+    return F.call_function("div", t, width) - F.when(F.pmod(t, width) != t % width, 1).otherwise(0)
+
+
 # Largest number of instants one window may hold.  A (user, timeout bucket)
 # with more rows than this is cut into sub-buckets (see inactivity_alerts).
 INSTANT_LIMIT = 100_000
@@ -43,7 +59,8 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
                       time: str = "time_ms", page: str = "page", goal: str = SHOP_PAGE,
                       keep_page: bool = False, instant_limit: int = INSTANT_LIMIT) -> DataFrame:
     """Event-time inactivity alerts: one row per distinct ``(key, deadline_ms)``,
-    with the ``page`` of the view that alerted when ``keep_page``.
+    with the ``page`` of the view that alerted when ``keep_page``.  A view whose deadline
+    does not fit 64 bits cannot alert (:func:`without_deadline` lists them).
 
     Redelivered copies need no special handling: they fall into the same
     ``(user, instant)`` group with the same values.  The row count of every
@@ -54,7 +71,7 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
     sub-bucket of the same bucket, then in the next bucket.
     """
     order = F.struct(F.col(PARTITION), F.col(OFFSET))
-    bucket = F.floor(F.col(time) / F.lit(timeout_ms))
+    bucket = _bucket(time, timeout_ms)
     last = F.max_by(F.struct(is_goal(page, goal).alias("goal"), F.col(page).alias("page")), order)
     instants = (df.groupBy(key, time)
                 .agg(last.alias("_last"))
@@ -73,7 +90,7 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
             Window.partitionBy(key, "_bucket").orderBy(time))))
     else:
         width = -(-timeout_ms // -(-timeout_ms // instant_limit))
-        sub = F.floor((F.col(time) - F.col("_bucket") * F.lit(timeout_ms)) / F.lit(width))
+        sub = F.floor(F.pmod(F.col(time), F.lit(timeout_ms)) / F.lit(width))
         instants = instants.withColumn("_sub", sub)
         next_sub = (instants.groupBy(key, "_bucket", "_sub").agg(F.min(time).alias("_sub_first"))
                     .withColumn("_next_sub_first", F.lead("_sub_first").over(
@@ -84,9 +101,9 @@ def inactivity_alerts(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, ke
             .join(next_sub, [key, "_bucket", "_sub"])
             .withColumn("_next", F.coalesce("_in_sub", "_next_sub_first")))
     nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_first"))
-    deadline = F.col(time) + F.lit(timeout_ms)
+    deadline = deadline_ms(time, timeout_ms)
     return (located.join(following_bucket, [key, "_bucket"], "left")
-            .filter(~F.col("_goal") & (nxt.isNull() | (nxt > deadline)))
+            .filter(~F.col("_goal") & deadline.isNotNull() & (nxt.isNull() | (nxt > deadline)))
             .select(F.col(key), deadline.alias("deadline_ms"), *([F.col("_page").alias("page")] if keep_page else [])))
 
 
@@ -111,7 +128,7 @@ def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str =
     per active bucket).
     """
     order = F.struct(F.col(PARTITION), F.col(OFFSET))
-    bucket = F.floor(F.col(time) / F.lit(timeout_ms))
+    bucket = _bucket(time, timeout_ms)
     messages = df.groupBy(key, time, PARTITION, OFFSET).agg(F.max(is_goal(page, goal)).alias("_goal_view"))
     instants = (messages.groupBy(key, time)
                 .agg(F.count(F.lit(1)).alias("_views"), F.max("_goal_view").alias("_any_goal"),
@@ -128,7 +145,7 @@ def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str =
     if busy:
         width = -(-timeout_ms // -(-timeout_ms // instant_limit))
         instants = instants.withColumn(
-            "_sub", F.floor((F.col(time) - F.col("_bucket") * F.lit(timeout_ms)) / F.lit(width)))
+            "_sub", F.floor(F.pmod(F.col(time), F.lit(timeout_ms)) / F.lit(width)))
     else:
         instants = instants.withColumn("_sub", F.lit(0).cast("bigint"))
     grain = [key, "_bucket", "_sub"]
@@ -143,7 +160,7 @@ def sessions(df: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, key: str =
                    .withColumn("_prev", F.coalesce("_prev", "_prev_sub_last")).drop("_prev_sub_last"))
     previous = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     starts = (located.join(previous_bucket_last, [key, "_bucket"], "left")
-              .withColumn("_start", F.when(previous.isNull() | (F.col(time) > previous + F.lit(timeout_ms)),
+              .withColumn("_start", F.when(previous.isNull() | (F.col(time) > F.try_add(previous, F.lit(timeout_ms))),
                                            F.col(time)))
               .drop("_prev", "_prev_bucket_last"))
     upto = in_sub.rowsBetween(Window.unboundedPreceding, Window.currentRow)

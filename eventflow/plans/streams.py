@@ -19,9 +19,9 @@ from eventflow.schemas import INACTIVITY_TIMEOUT_MS
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import ParquetTable
 from eventflow.sources.tables import read_table, read_table_stream
-from eventflow.streaming import clicks, views
+from eventflow.streaming import clicks, uniques, views
 from eventflow.streaming.lateness import late_rows
-from eventflow.streaming.runner import finish, run_until, start
+from eventflow.streaming.runner import finish, run_until
 from eventflow.streaming.students import StudentIngest, StudentUpsert, current_students, start_student_ingest
 
 
@@ -44,12 +44,11 @@ def late_clicks_stream(spark: SparkSession, data_dir: str, stream: DataFrame | N
 def running_unique_devices_stream(spark: SparkSession, data_dir: str, stream: DataFrame | None = None) -> DataFrame:
     """Publish growing distinct-device counts per ad and hour; returns the
     latest published count of every window.  ``stream`` as in :func:`late_clicks_stream`."""
-    splitter = clicks.chain(clicks.typed_splitter(fresh_folder(spark, "running_unique_devices_stream")),
-                            clicks.start_running_uniques)
+    splitter = uniques.publish_running_counts(clicks.typed_splitter(fresh_folder(spark, "running_unique_devices_stream")))
     if stream is None:
         stream = read_table_stream(spark, data_dir, "ad_clicks")
     finish(clicks.start_split(stream, splitter, {"availableNow": True}))
-    return clicks.running_counts(splitter).read(spark)
+    return uniques.running_counts(splitter).read(spark)
 
 
 def pending_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,18 +106,17 @@ def _wallclock(spark: SparkSession, stored: DataFrame, view_stream: DataFrame, n
     if stored.isEmpty():
         return spark.createDataFrame([], "user_id long, deadline_ms long")
     due = dt.datetime.fromtimestamp((latest or 0) / 1000 + INACTIVITY_TIMEOUT_MS / 1000, dt.timezone.utc)
-    writer = (views.wallclock_alerts(view_stream).writeStream.outputMode("append").format("parquet")
-              .option("path", f"{folder}/alerts").option("checkpointLocation", f"{folder}/checkpoint"))
-    query = start(spark, writer, {"processingTime": "1 second"})
+    query = views.start_wallclock_alerts(view_stream, folder, {"processingTime": "1 second"})
 
-    def all_timers_fired() -> bool:
-        # A batch without input, begun once the last deadline was over, has fired every timer.
+    def all_alerts_sent() -> bool:
+        # A batch without views, begun once the last deadline was over, has sent every alert.
         progress = query.lastProgress
-        return (progress is not None and progress["numInputRows"] == 0 and "addBatch" in progress["durationMs"]
+        return (progress is not None and "addBatch" in progress["durationMs"]
+                and not any(s["numInputRows"] for s in progress["sources"] if not s["description"].startswith("Rate"))
                 and dt.datetime.fromisoformat(progress["timestamp"]) > due)
 
-    run_until(query, all_timers_fired)
-    return spark.read.parquet(f"{folder}/alerts")
+    run_until(query, all_alerts_sent)
+    return views.wallclock_files(folder).read(spark)
 
 
 def inactivity_alerts_wallclock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +124,12 @@ def inactivity_alerts_wallclock(spark: SparkSession, data_dir: str) -> DataFrame
     alerted once the wall clock passes their last non-goal view plus two
     minutes, even if no more data arrives."""
     return _wallclock(spark, read_table(spark, data_dir, "page_views"),
-                      read_table_stream(spark, data_dir, "page_views"), "inactivity_alerts_wallclock")
+                      read_table_stream(spark, data_dir, "page_views", FILES_PER_BATCH), "inactivity_alerts_wallclock")
 
 
 def inactivity_alerts_wallclock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same from raw ``user,page,millis`` messages, decoded in the stream;
     the message's broker time is its arrival."""
     return _wallclock(spark, views.decode_view_stream(read_table(spark, data_dir, "view_lines")),
-                      views.decode_view_stream(read_table_stream(spark, data_dir, "view_lines")),
+                      views.decode_view_stream(read_table_stream(spark, data_dir, "view_lines", FILES_PER_BATCH)),
                       "inactivity_alerts_wallclock_stream")

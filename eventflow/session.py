@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC so epoch milliseconds and timestamps agree,
@@ -82,3 +83,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+class MadeFolders:
+    """Numbered folders that this process wrote, so that it can remove them when they have served."""
+
+    def __init__(self) -> None:
+        self._paths: dict[int, str] = {}
+
+    def add(self, number: int, path: str) -> None:
+        self._paths[number] = path
+
+    def remove_before(self, number: int, spark: SparkSession) -> None:
+        """Remove the folders with a smaller number, on whatever file system they are."""
+        for old in [n for n in self._paths if n < number]:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(old))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

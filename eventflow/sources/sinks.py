@@ -1,6 +1,6 @@
 """Relational table targets and text sinks.
 
-A job appends its rows to a :class:`TableTarget`.  Two kinds exist:
+A job appends its rows to a :class:`TableTarget`:
 
 * :class:`JdbcTable` -- a table in an external database reached through
   Spark's JDBC writer.  Rows are spread over ``writers`` partitions, so that
@@ -10,6 +10,7 @@ A job appends its rows to a :class:`TableTarget`.  Two kinds exist:
   retries it fails the job, and a failed task's uncommitted rows roll back.
 * :class:`ParquetTable` -- a folder-backed table in the shared file system,
   for reporting copies and for running the jobs without a database.
+* :class:`BatchFiles` -- the results of a stream by micro-batch, each row once.
 
 Writes are appends: an existing table is never replaced.
 """
@@ -21,6 +22,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from eventflow.session import stored
+
 
 class TableTarget:
     """Something rows can be appended to and read back from."""
@@ -30,6 +33,10 @@ class TableTarget:
     def append(self, df: DataFrame) -> None:
         raise NotImplementedError
 
+    def append_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Append a stream's micro-batch, which can come again after a failure."""
+        self.append(df)
+
     def read(self, spark: SparkSession) -> DataFrame:
         raise NotImplementedError
 
@@ -80,6 +87,22 @@ class ParquetTable(TableTarget):
         return spark.read.parquet(self.path)
 
 
+@dataclass
+class BatchFiles(TableTarget):
+    """The results of a stream, one folder for each micro-batch, whose rows are all different.
+
+    A batch that comes again writes the same rows again; readers see them once.
+    """
+
+    path: str
+
+    def append_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("append").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).drop("batch_id").distinct()
+
+
 def print_lines(df: DataFrame, column: str = "line", write: Callable[[str], object] = print) -> None:
     """Print every value of a text column to the standard output of the
     executors holding it, partition by partition; nothing is gathered on the
@@ -95,26 +118,40 @@ def print_lines(df: DataFrame, column: str = "line", write: Callable[[str], obje
 @dataclass
 class PrintedLines(TableTarget):
     """Prints each appended row as ``line``, for live jobs that report to a console or log.
-    ``copy``, if given, takes the rows with their lines as well."""
+
+    With ``record``, a folder of the job, rows and their lines are saved there by the tasks
+    that print them.  A micro-batch that comes again prints only what its record lacks.  Lines
+    of a batch that failed while it was printing can come twice.
+    """
 
     line: Column
     write: Callable[[str], object] = print
-    copy: TableTarget | None = None
+    record: str | None = None
 
     def append(self, df: DataFrame) -> None:
-        lines = df.withColumn("line", self.line)
-        if self.copy is None:
-            print_lines(lines, write=self.write)
+        print_lines(df.withColumn("line", self.line), write=self.write)
+
+    def append_batch(self, df: DataFrame, batch_id: int) -> None:
+        if self.record is None:
+            self.append(df)
             return
-        lines = lines.persist()
-        try:
-            print_lines(lines, write=self.write)
-            self.copy.append(lines)
-        finally:
-            lines.unpersist()
+        path = f"{self.record}/batch_id={batch_id}"
+        lines = df.withColumn("line", self.line)
+        printed = stored(df.sparkSession, path)
+        if printed is not None:
+            lines = lines.join(printed.select("line"), "line", "left_anti").select(*lines.columns)
+        write = self.write
+
+        def print_batches(batches):
+            for batch in batches:
+                for line in batch.column(batch.schema.get_field_index("line")).to_pylist():
+                    write(line)
+                yield batch
+
+        lines.mapInArrow(print_batches, lines.schema).write.mode("append").parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.copy.read(spark)
+        return spark.read.parquet(self.record).drop("batch_id")
 
 
 def console_lines(df: DataFrame, column: str = "line", write: Callable[[str], object] = print):

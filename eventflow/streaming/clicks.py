@@ -1,47 +1,23 @@
-"""The live click jobs: late-data splitting, then windowed device counts.
-
-A job runs as two streaming queries sharing one job folder:
-
-1. :func:`start_split` reads the click stream (typed clicks, or raw
-   ``ad,device,millis`` messages that it decodes and quarantines) and splits
-   each micro-batch into on-time and late rows under the exact watermark
-   (:class:`eventflow.streaming.lateness.LateSplit`);
-2. :func:`start_hourly_uniques`, :func:`start_first_clicks` or
-   :func:`start_running_uniques` read the on-time rows as a stream and keep
-   per-window device state in Spark's state store.
-
-Both queries checkpoint under the job folder.  The counting query must read
-whole batches of the splitting query, in order, so it is chained to it:
-after each splitting batch has written its rows, the counting query runs to
-completion over them (``availableNow``), before the splitting batch commits.
-A restart of the splitting query restarts the chain from both checkpoints.
+"""The live click jobs: late-data splitting and windowed device counts in one query.
+
+:func:`start_split` reads the click stream (typed clicks, or raw ``ad,device,millis``
+messages that it decodes and quarantines) and splits each micro-batch into on-time and
+late rows under the exact watermark (:class:`eventflow.streaming.lateness.LateSplit`).
+The counts of :mod:`eventflow.streaming.uniques` are chained to the splitter and run on
+the same batch, before it commits.  A restart continues from the job's folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from eventflow.functions.decode import CLICK_LINE
 from eventflow.operators.watermark import MICROSECOND_BUCKETS
-from eventflow.schemas import AD_CLICK, HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
-from eventflow.sources.sinks import TableTarget
+from eventflow.schemas import HOUR_MS, WATERMARK_DELAY_MS
+from eventflow.sources.sinks import BatchFiles, TableTarget
 from eventflow.streaming import uniques
-from eventflow.streaming.current import CurrentRows
-from eventflow.streaming.lateness import LateSplit, on_time_stream, raw_decoder, start_late_split
-from eventflow.streaming.runner import append_each_batch, finish, start
-
-# Typed clicks decoded from raw messages, with the arrival instant in
-# microseconds of broker time (the order key of a raw topic).
-RAW_CLICK = T.StructType([
-    T.StructField(PARTITION, T.IntegerType(), False),
-    T.StructField(OFFSET, T.LongType(), False),
-    T.StructField("broker_time", T.TimestampType(), True),
-    T.StructField("arrival_us", T.LongType(), True),
-    T.StructField("ad_id", T.IntegerType(), True),
-    T.StructField("device_id", T.StringType(), True),
-    T.StructField("time_ms", T.LongType(), True),
-])
+from eventflow.streaming.lateness import LateSplit, raw_decoder, start_late_split
+from eventflow.streaming.runner import finish
 
 
 def typed_splitter(folder: str, delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = HOUR_MS) -> LateSplit:
@@ -62,65 +38,26 @@ def start_split(stream: DataFrame, splitter: LateSplit, trigger: dict | None = N
                             trigger or {"processingTime": "10 seconds"})
 
 
-def _schema(splitter: LateSplit) -> T.StructType:
-    return RAW_CLICK if splitter.decode is not None else AD_CLICK
-
-
-def start_hourly_uniques(spark: SparkSession, splitter: LateSplit, target: TableTarget | None = None,
-                         trigger: dict | None = None):
-    """Count exact distinct devices per ad and hour from the on-time rows,
-    emitting each window once when it closes.
-
-    Without ``target`` the rows go to the exactly-once file sink at
-    ``<folder>/uniques``; with one they are appended to it per micro-batch,
-    at least once.
-    """
-    counts = uniques.windowed_distinct_stream(on_time_stream(spark, splitter, _schema(splitter)),
-                                              delay_ms=splitter.delay_ms, size_ms=splitter.size_ms)
-    writer = counts.writeStream.outputMode("append").option(
-        "checkpointLocation", f"{splitter.folder}/checkpoints/uniques")
-    if target is None:
-        writer = writer.format("parquet").option("path", f"{splitter.folder}/uniques")
-    else:
-        writer = writer.foreachBatch(append_each_batch(target))
-    return start(spark, writer, trigger)
-
-
-def start_first_clicks(spark: SparkSession, splitter: LateSplit, trigger: dict | None = None):
-    """Pass each device once per ad and hour, with its first on-time arrival,
-    to the file sink at ``<folder>/first_clicks``."""
-    firsts = uniques.first_members(on_time_stream(spark, splitter, _schema(splitter)),
-                                   delay_ms=splitter.delay_ms, size_ms=splitter.size_ms)
-    writer = (firsts.writeStream.outputMode("append").format("parquet")
-              .option("path", f"{splitter.folder}/first_clicks")
-              .option("checkpointLocation", f"{splitter.folder}/checkpoints/first_clicks"))
-    return start(spark, writer, trigger)
+def _uniques_files(splitter: LateSplit) -> BatchFiles:
+    return BatchFiles(f"{splitter.folder}/uniques")
 
 
-def start_running_uniques(spark: SparkSession, splitter: LateSplit, trigger: dict | None = None):
-    """Publish each window's growing device count (update mode) to the table
-    :func:`running_counts`."""
-    counts = uniques.windowed_distinct_stream(on_time_stream(spark, splitter, _schema(splitter)),
-                                              delay_ms=splitter.delay_ms, size_ms=splitter.size_ms)
-    writer = (counts.writeStream.outputMode("update").foreachBatch(running_counts(splitter).put)
-              .option("checkpointLocation", f"{splitter.folder}/checkpoints/running"))
-    return start(spark, writer, trigger)
+def _first_click_files(splitter: LateSplit) -> BatchFiles:
+    return BatchFiles(f"{splitter.folder}/first_clicks")
 
 
-def chain(splitter: LateSplit, start) -> LateSplit:
-    """Run the counting query ``start(spark, splitter, trigger)`` to completion
-    after every batch of ``splitter``."""
-    return splitter.then(lambda spark: finish(start(spark, splitter, {"availableNow": True})))
-
+def hourly_uniques_job(splitter: LateSplit, target: TableTarget | None = None) -> LateSplit:
+    """Chain the hourly unique-device count to ``splitter``.
 
-def running_counts(splitter: LateSplit) -> CurrentRows:
-    """The table of each window's latest published count (counts never decrease)."""
-    return CurrentRows(f"{splitter.folder}/running", key=("window_end_ms", "ad_id"), order=("devices",))
+    Without ``target`` the rows go to the splitter's folder (:func:`emitted_uniques`);
+    with one they are appended to it per micro-batch, at least once.
+    """
+    return uniques.count_closed_windows(splitter, target or _uniques_files(splitter))
 
 
-def hourly_uniques_job(splitter: LateSplit, target: TableTarget | None = None) -> LateSplit:
-    """Chain the hourly unique-device count to ``splitter``."""
-    return chain(splitter, lambda spark, s, trigger: start_hourly_uniques(spark, s, target, trigger))
+def first_clicks_job(splitter: LateSplit) -> LateSplit:
+    """Chain to ``splitter`` the job that passes each device once per ad and hour (:func:`passed_first_clicks`)."""
+    return uniques.pass_first_clicks(splitter, _first_click_files(splitter))
 
 
 def run_hourly_uniques(spark: SparkSession, stream: DataFrame, splitter: LateSplit,
@@ -131,5 +68,10 @@ def run_hourly_uniques(spark: SparkSession, stream: DataFrame, splitter: LateSpl
 
 
 def emitted_uniques(spark: SparkSession, splitter: LateSplit) -> DataFrame:
-    """Rows the counting query has emitted to its file sink."""
-    return spark.read.parquet(f"{splitter.folder}/uniques")
+    """The counts of all windows closed so far."""
+    return _uniques_files(splitter).read(spark)
+
+
+def passed_first_clicks(spark: SparkSession, splitter: LateSplit) -> DataFrame:
+    """The first clicks passed on so far."""
+    return _first_click_files(splitter).read(spark)

@@ -16,19 +16,12 @@ including earlier clicks of the same micro-batch.  The :class:`LateSplit`
   ``no_window/batch_id=N`` with their positions;
 * within the batch, the running maximum in arrival order comes from the
   distributed prefix scan of :mod:`eventflow.operators.watermark`;
-* on-time rows go to ``on_time/batch_id=N``, if windowed stream jobs are
-  chained that read them, and late rows, with the watermark they failed against, to the
-  ``late/batch_id=N`` side output.  Writes only append; a retried batch
-  appends the same rows again, and every reader ignores such copies (the
-  side output is read distinct, the windowed jobs de-duplicate devices), so
-  a retry neither loses nor repeats a reported row.
-
-Downstream jobs read ``on_time`` as a stream with a Spark watermark delay of
-``delay + 1 ms``: that watermark never passes a window the exact rule keeps
-open, so Spark drops nothing more, and it closes each window exactly when the
-live rule does.  That holds when they read whole batches in order, so they
-are chained: :meth:`LateSplit.then` runs them to completion after each batch
-has been written and before it commits.
+* late rows, with the watermark they failed against, go to the ``late/batch_id=N``
+  side output.  Writes only append; a retried batch appends the same rows again, and
+  readers ignore such copies, so a retry neither loses nor repeats a reported row;
+* on-time rows are handed to the jobs chained with :meth:`LateSplit.then`, together with
+  the watermark before and after the batch.  These jobs keep what they need of them
+  until the watermark has passed it, so the feed itself is not stored.
 """
 
 from __future__ import annotations
@@ -37,14 +30,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventflow.functions.decode import Field, delimited_fields
 from eventflow.functions.text import late_click_message
 from eventflow.functions.windows import has_window
 from eventflow.operators.watermark import MILLISECOND_BUCKETS, is_late, max_before, without_window
-from eventflow.streaming.runner import start
 from eventflow.schemas import HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
+from eventflow.session import MadeFolders
+from eventflow.streaming.runner import start
+
+LEAST_MS = -2**63
 
 
 def late_click_report(late: DataFrame) -> DataFrame:
@@ -74,7 +69,8 @@ class LateSplit:
     same unit).  A row is late when the watermark has closed the window of
     ``size_ms`` that holds it or, with ``size_ms`` None, when its own time is below
     the watermark.  ``report`` makes the side output of the late rows; with
-    ``pass_late`` they are reported and go on with the others.
+    ``pass_late`` they are reported and stay in the feed, which is then written to
+    ``on_time/batch_id=N``.
     """
 
     def __init__(self, folder: str, time: str = "time_ms", arrival: str = "arrival_ms",
@@ -89,16 +85,20 @@ class LateSplit:
         # Optional ``batch -> (typed rows, rejected raw rows)`` step for raw
         # topics; rejected rows go to the quarantine folder.
         self.decode = decode
-        # Jobs run after each batch's rows are written (see ``then``).
         self.downstream = []
+        self.made = MadeFolders()
 
     def then(self, job) -> "LateSplit":
-        """Run ``job(spark)`` after every batch, once its on-time rows are
-        written and before the batch commits.  A downstream streaming query
-        run this way reads whole batches, in order."""
+        """Run ``job(rows, batch_id, since, until)`` on every batch's on-time rows before the
+        batch commits.  The watermark rose from ``since`` to ``until`` (None: not set yet): no
+        row that comes later belongs to a window that ends, or has a time, below ``until``.
+        A batch can be retried.  Jobs are chained before the stream first starts."""
         self.downstream.append(job)
         return self
 
+    def _watermark(self, high_water: int | None) -> int | None:
+        return None if high_water is None else max(high_water - self.delay_ms, LEAST_MS)
+
     @property
     def on_time_path(self) -> str:
         return f"{self.folder}/on_time"
@@ -161,26 +161,28 @@ class LateSplit:
                 rows = rows.filter(has_window(self.time, self.size_ms))
             split = self.split(rows, previous).persist()
             try:
-                if self.downstream or self.pass_late:
-                    (split.filter(~F.col("late") | F.lit(self.pass_late)).drop("late", "watermark_ms")
-                     .write.mode("append").parquet(f"{self.on_time_path}/batch_id={batch_id}"))
+                passed = split.filter(~F.col("late") | F.lit(self.pass_late)).drop("late", "watermark_ms")
+                if self.pass_late:
+                    passed.write.mode("append").parquet(f"{self.on_time_path}/batch_id={batch_id}")
                 (self.report(split.filter("late"))
                  .write.mode("append").parquet(f"{self.late_path}/batch_id={batch_id}"))
                 highest = split.agg(F.max(self.time).alias("m")).first()["m"]
+                if previous is not None and (highest is None or highest < previous):
+                    highest = previous
+                for job in self.downstream:
+                    job(passed, batch_id, self._watermark(previous), self._watermark(highest))
             finally:
                 split.unpersist()
-            if previous is not None and (highest is None or highest < previous):
-                highest = previous
             offsets = raw.groupBy(PARTITION).agg(F.max(OFFSET).alias("last_offset"))
             if reached is not None:
                 offsets = (offsets.unionByName(reached.select(PARTITION, "last_offset"))
                            .groupBy(PARTITION).agg(F.max("last_offset").alias("last_offset")))
             (offsets.withColumn("high_water_ms", F.lit(highest).cast("bigint")).coalesce(1)
              .write.mode("append").parquet(f"{self.high_water_path}/batch_id={batch_id}"))
+            self.made.add(batch_id, f"{self.high_water_path}/batch_id={batch_id}")
+            self.made.remove_before(batch_id - 1, spark)
         finally:
             raw.unpersist()
-        for job in self.downstream:
-            job(spark)
 
 
 def start_late_split(stream: DataFrame, splitter: LateSplit, checkpoint: str, trigger: dict | None = None):
@@ -190,12 +192,6 @@ def start_late_split(stream: DataFrame, splitter: LateSplit, checkpoint: str, tr
     return start(stream.sparkSession, writer, trigger)
 
 
-def on_time_stream(spark: SparkSession, splitter: LateSplit, schema: T.StructType) -> DataFrame:
-    """The on-time rows written by ``splitter`` as a stream (with ``batch_id``)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-    return spark.readStream.schema(full).parquet(splitter.on_time_path)
-
-
 def late_rows(spark: SparkSession, splitter: LateSplit) -> DataFrame:
     """Every late row reported so far, once (a retried batch may have written
     its rows twice)."""

@@ -90,5 +90,5 @@ def append_each_batch(target: TableTarget):
     again, as exact copies.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        target.append(batch)
+        target.append_batch(batch, batch_id)
     return write

@@ -10,12 +10,12 @@ that was in flight.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.decode import student_fields, with_parsed_student
 from eventflow.schemas import OFFSET, PARTITION
+from eventflow.session import stored
 from eventflow.sources.sinks import TableTarget
 from eventflow.streaming.current import CurrentRows
 from eventflow.streaming.runner import start
@@ -53,12 +53,8 @@ class StudentIngest:
 
     def _written_until(self, spark, batch_id: int) -> int | None:
         """The broker time up to which an earlier, failed try wrote this batch."""
-        try:
-            return spark.read.parquet(f"{self.progress}/batch_id={batch_id}").agg(F.max("until_ms")).first()[0]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        written = stored(spark, f"{self.progress}/batch_id={batch_id}")
+        return None if written is None else written.agg(F.max("until_ms")).first()[0]
 
     def _write(self, rows: DataFrame) -> None:
         self.target.append(rows.filter("_ok").select("id", "name", "password", "age"))

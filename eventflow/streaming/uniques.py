@@ -1,19 +1,11 @@
-"""Windowed distinct-device streams over on-time clicks.
-
-The input is the on-time stream of :class:`eventflow.streaming.lateness.LateSplit`.
-The plans are Spark's own stateful operators, so no row enters Python:
-
-* the event time becomes a ``TIMESTAMP`` (windows are still named by the time
-  itself, which may lie beyond what a ``TIMESTAMP`` holds) with a watermark delay of
-  ``delay + 1 ms`` (see the lateness module for why that is exact);
-* ``dropDuplicates`` on ``(window, keys, member)`` lets each member through
-  once per key and window -- its state is hashed on the member too, so a hot
-  ad spreads over all tasks, and it is evicted once the window closes;
-* a streaming ``count`` per ``(window, keys)`` then emits, in append mode,
-  each window once when the watermark passes its end, and frees its state.
-
-State lives in the RocksDB state store under the query's checkpoint, so a
-restarted query continues with the same device sets and watermark.
+"""Distinct devices per ad and hour, counted inside the batches of a late-data splitter.
+
+Each job is a step for :meth:`eventflow.streaming.lateness.LateSplit.then`.  What it has
+to remember are the devices already seen in each window that is still open
+(:class:`eventflow.streaming.open_rows.OpenRows`).  A window is named by its end in 64-bit
+milliseconds and is complete once the splitter's watermark has passed that end, so counts
+do not depend on how the stream is cut into batches, and times beyond what a ``TIMESTAMP``
+holds are treated like any other.
 """
 
 from __future__ import annotations
@@ -21,48 +13,81 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.windows import millis_to_timestamp, window_end_ms
-from eventflow.schemas import HOUR_MS, WATERMARK_DELAY_MS
+from eventflow.functions.windows import window_end_ms
+from eventflow.sources.sinks import TableTarget
+from eventflow.streaming.current import CurrentRows
+from eventflow.streaming.lateness import LateSplit
+from eventflow.streaming.open_rows import OpenRows, passed
+
+WINDOW = ["window_end_ms", "ad_id"]
+MEMBER = [*WINDOW, "device_id"]
+
+
+def _members(splitter: LateSplit, rows: DataFrame) -> DataFrame:
+    """The devices of each window in ``rows``; a null stands for clicks without a device."""
+    return rows.select(window_end_ms(splitter.time, splitter.size_ms).alias("window_end_ms"), "ad_id", "device_id").distinct()
 
 
-def _windowed(on_time: DataFrame, time: str, delay_ms: int, size_ms: int) -> DataFrame:
-    return (on_time.withColumn("_event_ts", millis_to_timestamp(time))
-            .withColumn("window_end_ms", window_end_ms(time, size_ms))
-            .withWatermark("_event_ts", f"{delay_ms + 1} milliseconds")
-            .withColumn("window", F.window("_event_ts", f"{size_ms} milliseconds")))
+def _still_open(members: DataFrame, until: int | None) -> DataFrame:
+    return (members if until is None else members.filter(F.col("window_end_ms") >= until)).distinct()
 
 
-def first_members(on_time: DataFrame, keys=("ad_id",), member: str = "device_id", time: str = "time_ms",
-                  delay_ms: int = WATERMARK_DELAY_MS, size_ms: int = HOUR_MS,
-                  order=("arrival_ms", "msg_partition", "msg_offset")) -> DataFrame:
-    """Each member once per key and window with its earliest arrival.
+def count_closed_windows(splitter: LateSplit, target: TableTarget) -> LateSplit:
+    """Append ``window_end_ms, ad_id, devices`` to ``target`` once for each window, as it closes.
 
-    A streaming aggregate keeps, per ``(window, keys, member)``, the smallest
-    ``order`` seen; the row is emitted once, when the window closes.  Null
-    members are left out after the aggregate, so their clicks still move the
-    watermark.  Output: ``window_end_ms, *keys, member, first_arrival_ms``.
+    ``devices`` is the exact number of distinct non-null devices.
     """
-    windowed = _windowed(on_time, time, delay_ms, size_ms)
-    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    # Filtering on an aggregate keeps the optimizer from pushing the null test
-    # below the watermark, where it would hide null-member clicks from it.
-    present = F.max(F.col(member).isNotNull()).alias("_present")
-    return (windowed.groupBy("window", "window_end_ms", *keys, member).agg(first, present)
-            .filter("_present")
-            .select("window_end_ms", *keys, member,
-                    F.col(f"_first.{order[0]}").alias("first_arrival_ms")))
-
-
-def windowed_distinct_stream(on_time: DataFrame, keys=("ad_id",), member: str = "device_id",
-                             time: str = "time_ms", delay_ms: int = WATERMARK_DELAY_MS,
-                             size_ms: int = HOUR_MS) -> DataFrame:
-    """Exact distinct non-null members per key and window.
-
-    In append mode each window is emitted once, when it closes; in update
-    mode a window is re-published in every micro-batch that adds members, so
-    dashboards see its count grow.  Output: ``window_end_ms, *keys, devices``.
+    state = OpenRows(f"{splitter.folder}/members")
+
+    def count(rows: DataFrame, batch_id: int, since: int | None, until: int | None) -> None:
+        members = _members(splitter, rows)
+        known = state.with_earlier(members, batch_id)
+        if batch_id == 0 or since != until:
+            # Grouped by device first, so that a popular ad is spread over all tasks.
+            closed = known.filter(passed(F.col("window_end_ms"), since, until)).distinct()
+            target.append_batch(closed.groupBy(*WINDOW).agg(F.count("device_id").alias("devices")), batch_id)
+        state.save(members, _still_open(known, until), batch_id)
+    return splitter.then(count)
+
+
+def pass_first_clicks(splitter: LateSplit, target: TableTarget) -> LateSplit:
+    """Append each device once per ad and window to ``target``, in the batch of its first on-time click.
+
+    Output: ``window_end_ms, ad_id, device_id, first_arrival_ms``; clicks without a device are left out.
     """
-    windowed = _windowed(on_time, time, delay_ms, size_ms)
-    members = windowed.dropDuplicates(["window", "window_end_ms", *keys, member])
-    return (members.groupBy("window", "window_end_ms", *keys).agg(F.count(member).alias("devices"))
-            .select("window_end_ms", *keys, "devices"))
+    state = OpenRows(f"{splitter.folder}/passed")
+    per_ms = splitter.buckets[-2] // 1_000
+
+    def pass_on(rows: DataFrame, batch_id: int, since: int | None, until: int | None) -> None:
+        firsts = (rows.filter(F.col("device_id").isNotNull())
+                  .groupBy(window_end_ms(splitter.time, splitter.size_ms).alias("window_end_ms"), "ad_id", "device_id")
+                  .agg(F.call_function("div", F.min(splitter.arrival), F.lit(per_ms)).alias("first_arrival_ms")))
+        earlier = state.earlier(firsts.select(*MEMBER), batch_id)
+        firsts = firsts.join(earlier, MEMBER, "left_anti").select(*firsts.columns).persist()
+        try:
+            target.append_batch(firsts, batch_id)
+            members = firsts.select(*MEMBER)
+            state.save(members, _still_open(state.with_earlier(members, batch_id), until), batch_id)
+        finally:
+            firsts.unpersist()
+    return splitter.then(pass_on)
+
+
+def publish_running_counts(splitter: LateSplit) -> LateSplit:
+    """Publish the growing number of devices of each window to the table :func:`running_counts`."""
+    state = OpenRows(f"{splitter.folder}/running_members")
+    published = running_counts(splitter)
+
+    def publish(rows: DataFrame, batch_id: int, since: int | None, until: int | None) -> None:
+        members = _members(splitter, rows)
+        known = state.with_earlier(members, batch_id)
+        counts = (known.join(members.select(*WINDOW).distinct(), WINDOW, "left_semi").distinct()
+                  .groupBy(*WINDOW).agg(F.count("device_id").alias("devices")))
+        published.put(counts, batch_id)
+        state.save(members, _still_open(known, until), batch_id)
+    return splitter.then(publish)
+
+
+def running_counts(splitter: LateSplit) -> CurrentRows:
+    """The table of each window's latest published count (counts never decrease)."""
+    return CurrentRows(f"{splitter.folder}/running", key=tuple(WINDOW), order=("devices",))

@@ -3,40 +3,32 @@
 * :func:`pending_view_stream` keeps each user's last-arriving view as a
   streaming aggregate (``max_by`` on the arrival order); the state is one row
   per user in the state store.
-* :func:`session_alerts` is the event-time alert rule as a session window
-  with a gap of the timeout: a session closes when a user stays silent for the
-  timeout, and it alerts at its end unless its last view was the goal page.
-  A view exactly at the deadline extends the session, as the rule requires.
-* :class:`WallclockInactivity` is the processing-time variant: one saved view
-  time and one timer per user; a timer alerts only if it still belongs to the
-  saved view, and it fires on the wall clock even when no more data arrives.
-* :func:`then_alert` runs the event-time rule behind a splitter that judges every
+* :func:`then_alert` runs the event-time alert rule behind a splitter that judges every
   view against the watermark at its own arrival, so that alerts do not depend on how
-  the stream is cut into batches.
+  the stream is cut into batches.  Views stay in the job's folder until their deadline
+  has passed; all times are 64-bit milliseconds.
+* :func:`start_wallclock_alerts` is the processing-time variant: a table of pending
+  views, of which each micro-batch takes those whose deadline the clock has passed.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import time
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import (
-    ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues)
 
 from eventflow.functions.decode import VIEW_LINE
-from eventflow.operators.inactivity import is_goal
+from eventflow.operators.inactivity import inactivity_alerts, is_goal, without_deadline
 from eventflow.operators.messages import decode_lines
 from eventflow.operators.watermark import MICROSECOND_BUCKETS
-from eventflow.schemas import HOUR_MS, INACTIVITY_TIMEOUT_MS, OFFSET, PAGE_VIEW, PARTITION, SHOP_PAGE
-from eventflow.sources.sinks import TableTarget
+from eventflow.schemas import HOUR_MS, INACTIVITY_TIMEOUT_MS, OFFSET, PARTITION, SHOP_PAGE
+from eventflow.session import MadeFolders
+from eventflow.sources.sinks import BatchFiles, TableTarget
 from eventflow.streaming.current import CurrentRows
-from eventflow.streaming.lateness import LateSplit, on_time_stream, raw_decoder
-from eventflow.streaming.runner import append_each_batch, finish, start
+from eventflow.streaming.lateness import LEAST_MS, LateSplit, raw_decoder
+from eventflow.streaming.open_rows import OpenRows, passed
+from eventflow.streaming.runner import start
 
 
 def decode_view_stream(lines: DataFrame) -> DataFrame:
@@ -80,114 +72,104 @@ def latest_pending(spark, folder: str, goal: str = SHOP_PAGE) -> DataFrame:
     return latest.filter(F.coalesce(F.col("page") != F.lit(goal), F.lit(True)))
 
 
-def session_alerts(views: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, delay: str = "10 minutes",
-                   key: str = "user_id", time: str = "time_ms", page: str = "page",
-                   goal: str = SHOP_PAGE) -> DataFrame:
-    """Event-time inactivity alerts of a view stream (append mode).
+def _goal_or_null(page: str = "page") -> Column:
+    """The page if it is the goal; of the others it only matters that they are not."""
+    return F.when(is_goal(page), F.col(page)).alias(page)
 
-    ``delay`` is the watermark delay: views arriving later than that behind
-    the stream's event time are dropped by Spark.  Output: ``key, deadline_ms``.
+
+def then_alert(splitter: LateSplit, target: TableTarget | None = None,
+               timeout_ms: int = INACTIVITY_TIMEOUT_MS) -> LateSplit:
+    """Chain inactivity alerts to ``splitter``: ``user_id, deadline_ms`` goes out once, when the
+    watermark has passed the deadline, to ``target`` or the job's folder (:func:`emitted_alerts`).
+
+    Views whose deadline does not fit 64 bits cannot alert; they are set aside in
+    ``no_deadline/batch_id=N`` with their positions.
     """
-    ts = F.timestamp_millis(time)
-    last_is_goal = F.max_by(is_goal(page, goal), F.struct(F.col(time), F.col(PARTITION), F.col(OFFSET)))
-    sessions = (views.withColumn("_event_ts", ts).withWatermark("_event_ts", delay)
-                .groupBy(key, F.session_window("_event_ts", f"{timeout_ms} milliseconds").alias("_session"))
-                .agg(last_is_goal.alias("_goal")))
-    return (sessions.filter(~F.col("_goal"))
-            .select(key, F.unix_millis(F.col("_session.end")).alias("deadline_ms")))
+    target = target or _alert_files(splitter)
+    state = OpenRows(f"{splitter.folder}/undecided")
+    time = F.col(splitter.time)
+
+    def alert(rows: DataFrame, batch_id: int, since: int | None, until: int | None) -> None:
+        without_deadline(rows, timeout_ms, splitter.time).write.mode("append").parquet(
+            f"{splitter.folder}/no_deadline/batch_id={batch_id}")
+        new = rows.select("user_id", splitter.time, _goal_or_null(), PARTITION, OFFSET)
+        known = state.with_earlier(new, batch_id)
+        if batch_id == 0 or since != until:
+            # Views below the first bound are decided, and none from the second on can answer one that is not.
+            open_views = known if since is None else known.filter(time >= max(since - timeout_ms, LEAST_MS))
+            alerts = inactivity_alerts(open_views.filter(passed(time, None, until)), timeout_ms, time=splitter.time)
+            target.append_batch(alerts.filter(passed(F.col("deadline_ms"), since, until)), batch_id)
+        needed = known if until is None else known.filter(time >= max(until - timeout_ms, LEAST_MS))
+        state.save(new, needed.distinct(), batch_id)
+    return splitter.then(alert)
 
 
-def _order(view) -> tuple:
-    return int(view["arrival_ms"]), int(view[PARTITION]), int(view[OFFSET])
+def _alert_files(splitter: LateSplit) -> BatchFiles:
+    return BatchFiles(f"{splitter.folder}/alerts")
 
 
-class WallclockInactivity(StatefulProcessor):
-    """Processing-time inactivity alerts, per user.
+def emitted_alerts(spark, splitter: LateSplit) -> DataFrame:
+    """The event-time alerts sent so far."""
+    return _alert_files(splitter).read(spark)
 
-    Rows of one micro-batch are applied in arrival order: a non-goal view
-    saves its time and moves the user's timer to ``time + timeout``; a goal
-    view clears both.  When a timer fires for the saved view, the user is
-    alerted with that deadline and the state is cleared, so a later view can
-    alert again.
-    """
 
-    def __init__(self, timeout_ms: int = INACTIVITY_TIMEOUT_MS, goal: str = SHOP_PAGE):
-        self.timeout_ms = timeout_ms
-        self.goal = goal
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.saved = handle.getValueState("saved_view_ms", "view_ms LONG")
-
-    def _alert(self, user, deadline_ms: int) -> pd.DataFrame:
-        return pd.DataFrame({"user_id": [user], "deadline_ms": [deadline_ms]})
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        # Only the last view in arrival order decides the state; keep one row
-        # per chunk instead of gathering the user's whole batch.
-        last = None
-        for chunk in rows:
-            candidate = chunk.sort_values(["arrival_ms", PARTITION, OFFSET]).iloc[-1]
-            if last is None or _order(candidate) > _order(last):
-                last = candidate
-        if self.saved.exists():
-            self.handle.deleteTimer(int(self.saved.get()[0]) + self.timeout_ms)
-        if last["page"] == self.goal:
-            self.saved.clear()
-        else:
-            view_ms = int(last["time_ms"])
-            self.saved.update((view_ms,))
-            self.handle.registerTimer(view_ms + self.timeout_ms)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        deadline = expiredTimerInfo.getExpiryTimeInMs()
-        if self.saved.exists() and int(self.saved.get()[0]) + self.timeout_ms == deadline:
-            self.saved.clear()
-            yield self._alert(key[0], deadline)
-
-    def close(self) -> None:
-        pass
-
-
-def wallclock_alerts(views: DataFrame, timeout_ms: int = INACTIVITY_TIMEOUT_MS, goal: str = SHOP_PAGE,
-                     key: str = "user_id") -> DataFrame:
-    """Processing-time inactivity alerts of a view stream (append mode).
-    Output: ``user_id, deadline_ms``."""
-    # Ship this module's code with the query so executors need not have the
-    # package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    slim = views.select(key, "time_ms", "page", "arrival_ms", PARTITION, OFFSET)
-    return slim.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=WallclockInactivity(timeout_ms, goal),
-        outputStructType="user_id LONG, deadline_ms LONG",
-        outputMode="Append", timeMode="ProcessingTime")
-
-
-def start_alerts(views: DataFrame, folder: str, target: TableTarget | None = None,
-                 trigger: dict | None = None, timeout_ms: int = INACTIVITY_TIMEOUT_MS,
-                 delay: str = "10 minutes"):
-    """Start the event-time alert job over a view stream.
-
-    Alerts go to the exactly-once file sink at ``<folder>/alerts``, or, with
-    ``target``, are appended to that table per micro-batch (at least once).
-    """
-    alerts = session_alerts(views, timeout_ms, delay)
-    writer = alerts.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
-    if target is None:
-        writer = writer.format("parquet").option("path", f"{folder}/alerts")
-    else:
-        writer = writer.foreachBatch(append_each_batch(target))
-    return start(views.sparkSession, writer, trigger)
+_ARRIVAL = ("arrival_ms", PARTITION, OFFSET)
 
 
-# Views decoded from raw messages, with their arrival in microseconds of broker time.
-RAW_VIEW = T.StructType([
-    T.StructField(PARTITION, T.IntegerType()), T.StructField(OFFSET, T.LongType()),
-    T.StructField("broker_time", T.TimestampType()), T.StructField("arrival_us", T.LongType()),
-    T.StructField("user_id", T.LongType()), T.StructField("page", T.StringType()),
-    T.StructField("time_ms", T.LongType())])
+class WallclockAlerts:
+    """``foreachBatch`` function of the processing-time alerts.
+
+    Per user, the last view to arrive is pending unless it is the goal.  A batch alerts
+    every pending view whose deadline lies between the clock of the batch before and its
+    own, and those that arrive with a deadline already over.  The clock of each batch is
+    saved, so a batch that comes again repeats its alerts and adds those that fell due
+    since, and the next batch goes on from there.
+    """
+
+    def __init__(self, folder: str, timeout_ms: int = INACTIVITY_TIMEOUT_MS, clock=time.time):
+        self.folder, self.timeout_ms, self.clock = folder, timeout_ms, clock
+        self.state, self.made = OpenRows(f"{folder}/pending"), MadeFolders()
+
+    def _clock_path(self, batch_id: int) -> str:
+        return f"{self.folder}/clock/batch_id={batch_id}"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, now = batch.sparkSession, int(self.clock() * 1000)
+        since = -2**63 if batch_id == 0 else spark.read.parquet(self._clock_path(batch_id - 1)).agg(F.max("now_ms")).first()[0]
+        views = batch.filter("user_id is not null").select(
+            "user_id", "time_ms", _goal_or_null(), *_ARRIVAL, F.lit(-batch_id).cast("bigint").alias("seen"))
+        # A copy that arrives again in a later batch does not count as seen again.
+        last = F.max_by(F.struct(*views.columns[1:]), F.struct(*_ARRIVAL, "seen")).alias("last")
+        new = views.groupBy("user_id").agg(last).select("user_id", "last.*")
+        latest = self.state.with_earlier(new, batch_id).groupBy("user_id").agg(last).select("user_id", "last.*")
+        deadline = F.try_add("time_ms", F.lit(self.timeout_ms))
+        pending = latest.filter(F.col("page").isNull() & deadline.isNotNull())
+        due = pending.filter((deadline <= now) & ((deadline > since) | (F.col("seen") == -batch_id)))
+        wallclock_files(self.folder).append_batch(due.select("user_id", deadline.alias("deadline_ms")), batch_id)
+        self.state.save(new, pending.filter(deadline > now), batch_id)
+        spark.range(1).select(F.lit(now).alias("now_ms")).write.mode("append").parquet(self._clock_path(batch_id))
+        self.made.add(batch_id, self._clock_path(batch_id))
+        self.made.remove_before(batch_id - 1, spark)
+
+
+def wallclock_files(folder: str) -> BatchFiles:
+    """The processing-time alerts sent so far: ``user_id, deadline_ms``."""
+    return BatchFiles(f"{folder}/alerts")
+
+
+def start_wallclock_alerts(views: DataFrame, folder: str, trigger: dict | None = None,
+                           timeout_ms: int = INACTIVITY_TIMEOUT_MS):
+    """Start the processing-time alert job over a view stream.
+
+    A ticking source runs beside the views, so that alerts also go out while no view arrives.
+    """
+    spark = views.sparkSession
+    slim = views.select("user_id", "time_ms", "page", *_ARRIVAL)
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in slim.schema.fields])
+    writer = (slim.unionAll(ticks).writeStream.foreachBatch(WallclockAlerts(folder, timeout_ms))
+              .option("checkpointLocation", f"{folder}/checkpoint"))
+    return start(spark, writer, trigger)
 
 
 def _late_view_report(late: DataFrame) -> DataFrame:
@@ -213,19 +195,3 @@ def order_splitter(folder: str, raw: bool) -> LateSplit:
     """Splitter that reports every view that steps back in event time by more than a
     millisecond, and passes it on with the others."""
     return view_splitter(folder, raw, delay_ms=1, report=_backward_view_report, pass_late=True)
-
-
-def then_alert(splitter: LateSplit, target: TableTarget | None = None,
-               timeout_ms: int = INACTIVITY_TIMEOUT_MS) -> LateSplit:
-    """Chain inactivity alerts to ``splitter``: each goes out once, when the watermark
-    has passed its deadline, to ``<folder>/alerting/alerts`` or to ``target``.
-
-    Spark's watermark stays a millisecond behind the splitter's, so Spark drops no
-    view that the splitter let through and closes no session that one could extend.
-    """
-    schema = RAW_VIEW if splitter.decode is not None else PAGE_VIEW
-
-    def alert(spark) -> None:
-        finish(start_alerts(on_time_stream(spark, splitter, schema), f"{splitter.folder}/alerting", target,
-                            {"availableNow": True}, timeout_ms, f"{splitter.delay_ms + 1} milliseconds"))
-    return splitter.then(alert)

@@ -213,15 +213,16 @@ def _with_closing_view(spark, views):
     return closing
 
 
-def test_session_alerts_match_table_alerts(spark, odd_dir):
+def test_live_alerts_match_table_alerts(spark, odd_dir):
     folder = fresh_folder(spark, "test_session_alerts")
     table = read_table(spark, odd_dir, "page_views")
     _with_closing_view(spark, table).coalesce(1).write.parquet(f"{folder}/closing")
     stream = read_table_stream(spark, odd_dir, "page_views").unionByName(
         spark.readStream.schema(table.schema).parquet(f"{folder}/closing"))
-    finish(views.start_alerts(stream, f"{folder}/job", trigger={"availableNow": True}))
-    got = spark.read.parquet(f"{folder}/job/alerts").filter(F.col("user_id") != -1)
-    # Everything arrives in one micro-batch, so no view is behind the watermark.
+    # No view is that far behind another.
+    splitter = views.then_alert(views.view_splitter(f"{folder}/job", raw=False, delay_ms=10**12))
+    finish(clicks.start_split(stream, splitter, {"availableNow": True}))
+    got = views.emitted_alerts(spark, splitter).filter(F.col("user_id") != -1)
     assert _rows(got) == _rows(alerts.inactivity_alerts(spark, odd_dir), got.columns)
 
 
@@ -247,7 +248,7 @@ def test_alerts_and_order_reports_do_not_depend_on_batches(spark, cut):
 
     splitter = views.then_alert(views.view_splitter(f"{folder}/alerts", raw=False, delay_ms=1_000), timeout_ms=1_000)
     finish(clicks.start_split(stream, splitter, {"availableNow": True}))
-    got = spark.read.parquet(f"{splitter.folder}/alerting/alerts")
+    got = views.emitted_alerts(spark, splitter)
     assert _rows(got, ["user_id", "deadline_ms"]) == [(1, 1_000), (1, 6_000), (2, 1_100)]
 
     order = views.order_splitter(f"{folder}/order", raw=False)
