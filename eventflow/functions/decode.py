@@ -95,6 +95,43 @@ def line_fault(value: Column, layout: tuple[Field, ...]) -> Column:
         for i, field in enumerate(layout) if field.sql_type != "string"])
 
 
+# A number's text: sign, whole digits, fraction digits, exponent.
+_NUMBER = r"^\s*([+-]?)(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\s*\z"
+
+
+def whole_number(text: Column) -> Column:
+    """``text`` as a 32-bit integer; null unless it is a number whose exact value is one.
+
+    The value is worked out on the digits, so no fraction is small enough to be lost.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    significant = F.regexp_replace(digits, "^0+|0+$", "")
+    zeros = (F.when(exponent == "", F.lit(0).cast("bigint")).otherwise(exponent.try_cast("bigint"))
+             - F.length(fraction) + F.length(digits) - F.length(F.rtrim(digits, F.lit("0"))))
+    fits = zeros.between(0, 10) & (F.length(significant) + zeros <= 10)
+    value = F.when(significant == "", "0").when(fits, F.concat(sign, significant, F.repeat(F.lit("0"), zeros.cast("int"))))
+    return F.when(text.rlike(_NUMBER), value.try_cast("int"))
+
+
+# A JSON string, or a number with a fraction or an exponent that is a value.
+_STRING_OR_FRACTION = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![0-9.eE+-])'
+                       r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=[ \t\n\r]*[,}\]])")
+# How the text of such a number begins once it is kept as a string.
+_KEPT_NUMBER = "\x01number:"
+
+
+def _with_number_texts(value: Column) -> Column:
+    """JSON text whose fractions and exponents are strings, since a parser would round them.
+
+    Raw control characters, which JSON forbids, mark the places in between.
+    """
+    marked = F.regexp_replace(value, _STRING_OR_FRACTION, "$1\x01$2\x02")
+    strings = F.replace(F.replace(F.replace(marked, F.lit("\x01\x02"), F.lit("")), F.lit("\x01"), F.lit('"\\u0001number:')),
+                        F.lit("\x02"), F.lit('"'))
+    return F.when(value.rlike(r"[0-9][.eE]") & ~value.rlike(r"[\x01\x02]"), strings).otherwise(value)
+
+
 def _json_whole_int(field: Column) -> tuple[Column, Column]:
     """Value and validity of a JSON field that must hold a whole 32-bit number.
 
@@ -105,21 +142,17 @@ def _json_whole_int(field: Column) -> tuple[Column, Column]:
     kind = F.schema_of_variant(field)
     missing = field.isNull() | (kind == "VOID")
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    text = F.try_variant_get(field, "$", "string")
-    number = text.try_cast("decimal(38,18)")
-    whole = (number.isNotNull() & (number == F.floor(number))
-             & number.between(-2147483648, 2147483647)
-             # The cast rounds to 18 decimals, which must not hide a fraction.
-             & ~text.rlike(r"^[^eE]*\.[0-9]*[1-9][^eE]*\z"))
-    ok = missing | ((numeric | (kind == "STRING")) & whole)
-    return F.when(missing, F.lit(0)).otherwise(number.try_cast("int")), ok
+    number = whole_number(F.replace(F.try_variant_get(field, "$", "string"), F.lit(_KEPT_NUMBER), F.lit("")))
+    ok = missing | ((numeric | (kind == "STRING")) & number.isNotNull())
+    return F.when(missing, F.lit(0)).otherwise(number), ok
 
 
 def _json_text(field: Column) -> tuple[Column, Column]:
     """Value and validity of a JSON field that must be a string, absent or null."""
     kind = F.schema_of_variant(field)
     missing = field.isNull() | (kind == "VOID")
-    return F.when(~missing, F.try_variant_get(field, "$", "string")), missing | (kind == "STRING")
+    text = F.try_variant_get(field, "$", "string")
+    return F.when(~missing, text), missing | ((kind == "STRING") & ~text.startswith(_KEPT_NUMBER))
 
 
 def parsed_student(value: Column) -> Column:
@@ -128,7 +161,7 @@ def parsed_student(value: Column) -> Column:
     Wrapping in brackets makes trailing content after the object (a second
     object, junk) a parse error instead of being silently ignored.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), _with_number_texts(value), F.lit("]")))
 
 
 def _student_checks(value: Column, parsed: Column | None) -> tuple[list[Column], list[tuple[str, Column]]]:

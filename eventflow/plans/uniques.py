@@ -177,7 +177,7 @@ def assign_hour_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark in force when each click arrived, and whether the click's
     own time was behind it."""
-    marked = clicks_with_lateness(_clicks(spark, data_dir))
+    marked = watermark.with_watermark_before(_clicks(spark, data_dir))
     return marked.select(PARTITION, OFFSET, "time_ms", "watermark_ms",
                          F.coalesce(F.col("time_ms") < F.col("watermark_ms"), F.lit(False)).alias("behind"))
 

@@ -98,6 +98,19 @@ STUDENT_CASES = [
     ('{"id":1.0000000000000000000001}', None),
     ('{"id":"3.00000000000000000000010"}', None),
     ('{"id":"1.5e1"}', (15, None, None, 0)),
+    ('{"id":1e-20}', None),
+    ('{"id":1.00000000000000000000001e0}', None),
+    ('{"id":"1.00000000000000000000001e0"}', None),
+    ('{"id":2.1e1,"age": -0.0 }', (21, None, None, 0)),
+    ('{"id":-214748364.80e1}', (-2147483648, None, None, 0)),
+    ('{"id":2147483648.0}', None),
+    ('{"id":1e99999999999999999999}', None),
+    ('{"id":0e99999999999999999999}', (0, None, None, 0)),
+    ('{"id":8,"name":"1.5, \\"2e3 \\\\","x":[0.5,{"y":1e3}]}', (8, '1.5, "2e3 \\', None, 0)),
+    ('{"name":1.5}', None),
+    ('{"id":01.0}', None),
+    ('{1e5:2}', None),
+    ('{"age":"."}', None),
     ('{"age":"old"}', None),
     ('{"id":1', None),
     ('{"id":1} {"id":2}', None),
