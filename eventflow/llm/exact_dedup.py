@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.text import ascii_lower, id_and_text
+from eventflow.llm.text import ascii_lower, free_names
 from eventflow.session import materialize
 
 
@@ -82,10 +82,8 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     Rows that repeat with the same identifier and text leave one row; which of
     them stays is open where their other columns differ.
     """
-    dropped_or_kept = exact_duplicates(docs, keep)
-    kept = dropped_or_kept.where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha"))
-    digest = F.sha2(ascii_lower(F.coalesce(F.col("text"), F.lit(""))), 256)
-    marked = docs.withColumn("_sha", digest)
-    return (marked.join(kept, marked["doc_id"].eqNullSafe(kept["_kept_id"]) & (F.col("_sha") == F.col("_kept_sha")))
-            .dropDuplicates(["_kept_id", "_kept_sha"]).select(*[marked[c] for c in docs.columns]))
+    kept_id, kept_sha, sha = free_names(docs, "kept_id", "kept_sha", "sha")
+    kept = exact_duplicates(docs, keep).where("kept").select(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias(kept_sha))
+    marked = docs.withColumn(sha, F.sha2(ascii_lower(F.coalesce(F.col("text"), F.lit(""))), 256))
+    return (marked.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(sha) == F.col(kept_sha)))
+            .dropDuplicates([kept_id, kept_sha]).select(*docs.columns))

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.suffix_sort import SuffixSort
-from eventflow.llm.text import id_and_text, utf8
+from eventflow.llm.text import free_names, id_and_text, utf8
 from eventflow.llm.words import hash_words, mix, split_words
 from eventflow.session import fresh_folder, materialize
 
@@ -370,16 +370,17 @@ def without_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
     A text that loses nothing stays as it is; of others the words that stay are joined
     by single blanks.  ``n_chars``, where there is such a column, follows the text.
     """
-    spans = repeated_spans(docs, kind).groupBy("id", "h").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    spans = spans.withColumnsRenamed({"id": "_id", "h": "_h"})
+    own_id, own_hash, own_spans = free_names(docs, "id", "h", "spans")
+    spans = (repeated_spans(docs, kind).groupBy("id", "h").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+             .toDF(own_id, own_hash, own_spans))
     text = F.coalesce("text", F.lit(""))
     names = docs.columns
-    marked = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "_h": F.hash(text)})
+    marked = docs.withColumns({own_id: F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), own_hash: F.hash(text)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remove = _remove(kind)
         for batch in batches:
-            numbered = pa.record_batch([pa.array(np.arange(len(batch))), batch.column("text"), batch.column("_spans")],
+            numbered = pa.record_batch([pa.array(np.arange(len(batch))), batch.column("text"), batch.column(own_spans)],
                                        ["doc_id", "text", "spans"])
             left = next(remove(iter([numbered])))
             cut = [k.decode("utf-8", "ignore") if n else t for k, n, t in
@@ -387,7 +388,7 @@ def without_repeats(docs: DataFrame, kind: Windows) -> DataFrame:
             columns = {c: batch.column(c) for c in names} | {"text": pa.array(cut, pa.string())}
             yield pa.record_batch(list(columns.values()), list(columns))
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
-    out = marked.join(spans, ["_id", "_h"], "left").mapInArrow(run, schema)
+    out = marked.join(spans, [own_id, own_hash], "left").mapInArrow(run, schema)
     return out.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else out
 
 

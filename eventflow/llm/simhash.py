@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import components
-from eventflow.llm.text import id_and_text, utf8
+from eventflow.llm.text import free_names, id_and_text, utf8
 from eventflow.session import materialize
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -208,7 +208,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     Rows that share that doc_id leave one row.  Rows without doc_id stay only
     where their component has no other, one of them.
     """
-    first = near_duplicates(docs, shingle_words, distance).select(
-        F.col("component_id").alias("_first")).distinct()
-    return (docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]))
-            .dropDuplicates(["_first"]).select(*[docs[c] for c in docs.columns]))
+    name, = free_names(docs, "first")
+    first = near_duplicates(docs, shingle_words, distance).select(F.col("component_id").alias(name)).distinct()
+    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col(name))).dropDuplicates([name]).select(*docs.columns))

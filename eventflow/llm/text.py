@@ -33,6 +33,18 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for columns of an operator's own, changed where ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+        taken.add(name.lower())
+    return out
+
+
 def utf8(batch: pa.RecordBatch, name: str = "text") -> Iterator[bytes]:
     """The values of a string column as UTF-8 bytes, one at a time."""
     column = batch.column(batch.schema.get_field_index(name))
