@@ -30,6 +30,8 @@ from eventflow.llm.text import id_and_text
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
+#: Blanks in a row that are encoded apart.
+LONG_BLANKS = 100_000
 
 
 def default_rank_file() -> str:
@@ -45,6 +47,34 @@ def load_encoding(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(rank_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _whole_piece_encoding(rank_file: str) -> tiktoken.Encoding:
+    """The same ranks for text that is one pre-token as a whole."""
+    return tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=load_encoding(rank_file)._mergeable_ranks, special_tokens={})
+
+
+_LONG_BLANKS = regex.compile(r"\p{White_Space}{%d,}" % LONG_BLANKS)
+
+
+def text_ids(text: str, rank_file: str) -> np.ndarray:
+    """The ids of one text.
+
+    The split pattern goes back and forth in a run of blanks, which exhausts the stack of the
+    library's regex when the run is very long.  Such a run is one pre-token, but for its last
+    blank if more text follows, so it is cut out here.
+    """
+    encoding = load_encoding(rank_file)
+    ids, start = [], 0
+    if len(text) >= LONG_BLANKS:
+        for run in _LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += [encoding.encode_to_numpy(text[start:run.start()]),
+                    _whole_piece_encoding(rank_file).encode_to_numpy(text[run.start():end])]
+            start = end
+    rest = encoding.encode_to_numpy(text[start:])
+    return np.concatenate([*ids, rest]) if ids else rest
+
+
 def _boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds where a chunk's pre-tokens begin in the text it shares with each neighbour.
 
@@ -93,7 +123,7 @@ def _encoder(rank_file: str, decoded: bool) -> Callable:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = [encoding.encode_to_numpy(text) for text in part.column("text").to_pylist()]
+                ids = [text_ids(text, rank_file) for text in part.column("text").to_pylist()]
                 back = [encoding.decode_bytes(i.tolist()) if decoded else None for i in ids]
                 yield pa.record_batch(
                     [*part.columns[:3], pa.array([len(i) for i in ids], pa.int64()),

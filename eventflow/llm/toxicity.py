@@ -29,8 +29,7 @@ from eventflow.session import fresh_folder
 
 #: A class's count stands only where it is this many standard deviations from what the shared counts expect.
 DISCOUNT = 3.5
-#: The comparison is calibrated on counts in so many classes of equal width.
-BINS = 2000
+#: The comparison is calibrated on counts in classes of this width.
 BIN_WIDTH = 0.0005
 #: Weights are whole multiples of this, so a text's sum is the same in any order.
 UNIT = 2.0**-24
@@ -118,22 +117,33 @@ def compare(docs: DataFrame, model: DataFrame) -> DataFrame:
 def calibration(margins: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Points (margin, probability of toxic) of a rising curve through all labelled ``margins``.
 
-    Counts in at most ``BINS`` classes reach the driver.  Neighbouring classes are
-    pooled until the share of toxic documents rises with the margin.
+    Only counts by class of margin reach the driver; margins are means of log ratios, which
+    bound the number of classes.  Neighbouring classes are pooled until the share of toxic
+    documents rises with the margin.  The curve is level over what is pooled.
     """
-    place = F.greatest(F.lit(-BINS // 2), F.least(F.lit(BINS // 2), F.ceil(F.col("margin") / BIN_WIDTH)))
-    rows = margins.join(labels, "doc_id").groupBy(place.alias("bin")).agg(
+    rows = margins.join(labels, "doc_id").groupBy(F.ceil(F.col("margin") / BIN_WIDTH).alias("bin")).agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic")).orderBy("bin").collect()
-    blocks: list[list[float]] = []  # rows, toxic rows, sum of bins
+    blocks: list[list[int]] = []  # rows, toxic rows, first and last bin
     for r in rows:
-        blocks.append([r["n"], r["toxic"], r["bin"] * r["n"]])
-        while len(blocks) > 1 and blocks[-2][1] / blocks[-2][0] >= blocks[-1][1] / blocks[-1][0]:
-            last = blocks.pop()
-            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+        blocks.append([r["n"], r["toxic"], r["bin"], r["bin"]])
+        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][0] >= blocks[-1][1] * blocks[-2][0]:
+            n, toxic, _, last = blocks.pop()
+            blocks[-1] = [blocks[-1][0] + n, blocks[-1][1] + toxic, blocks[-1][2], last]
     if not blocks:
         return np.array([0.0]), np.array([0.5])
-    n, toxic, place = np.array(blocks, float).T
-    return place / n * BIN_WIDTH, (toxic + 0.01) / (n + 0.02)
+    points = [(place * BIN_WIDTH, (toxic + 0.01) / (n + 0.02)) for n, toxic, *ends in blocks for place in sorted(set(ends))]
+    return np.array([p[0] for p in points]), np.array([p[1] for p in points])
+
+
+def _on_curve(margin: Column, at: np.ndarray, probability: np.ndarray) -> Column:
+    """The height of the curve at ``margin``: the first point's, plus what each step up to there adds."""
+    if len(at) == 1:
+        return F.lit(float(probability[0]))
+    steps = F.array(*[F.struct(F.lit(float(a)).alias("at"), F.lit(float(b - a)).alias("width"), F.lit(float(q - p)).alias("rise"))
+                      for a, b, p, q in zip(at, at[1:], probability, probability[1:])])
+    height = F.aggregate(steps, F.lit(float(probability[0])), lambda h, s: h + s["rise"] * F.least(
+        F.greatest((margin - s["at"]) / s["width"], F.lit(0.0)), F.lit(1.0)))
+    return F.least(F.greatest(height, F.lit(0.0)), F.lit(1.0))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: DataFrame, calibrate: DataFrame) -> DataFrame:
@@ -146,12 +156,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: DataFrame, calibr
     known = _labelled(labels)  # toxic is 1 or 0; other labels are left out
     model = word_model(learn, known)
     at, probability = calibration(compare(calibrate, model), known)
-    margin, curve = F.col("margin"), F.lit(float(probability[0]))
-    for i in range(1, len(at)):
-        part = (margin - float(at[i - 1])) / float(at[i] - at[i - 1])
-        line = float(probability[i - 1]) + part * float(probability[i] - probability[i - 1])
-        curve = F.when(margin > float(at[i - 1]), F.least(line, F.lit(float(probability[i])))).otherwise(curve)
-    return compare(docs, model).select("doc_id", curve.alias("score"))
+    return compare(docs, model).select("doc_id", _on_curve(F.col("margin"), at, probability).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, learn: DataFrame, calibrate: DataFrame, score: float) -> DataFrame:
