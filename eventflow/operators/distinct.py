@@ -37,6 +37,24 @@ def windowed_distinct(df: DataFrame, keys=("ad_id",), member: str = "device_id",
             .agg(F.count_distinct(member).alias(out)))
 
 
+def reach_growth(df: DataFrame, key: str = "ad_id", member: str = "device_id", time: str = "time_ms",
+                 size_ms: int = HOUR_MS, offset_ms: int = 0) -> DataFrame:
+    """Per key and window with a row: its distinct members, those of them that no earlier
+    window of the key has, and all members up to there.
+
+    Output: ``window_end_ms, key, devices, new_devices, reach``.  Null members are not counted.
+    Members are hashed too in all steps on them, so a popular key spreads over all tasks; only
+    the running total, over one row per window, runs by key.
+    """
+    window = window_end_ms(time, size_ms, offset_ms).alias("window_end_ms")
+    counts = windowed_distinct(df, (key,), member, time, size_ms, offset_ms)
+    first = df.filter(F.col(member).isNotNull()).groupBy(key, member).agg(F.min(time).alias(time))
+    new = first.groupBy(window, key).agg(F.count(F.lit(1)).alias("new_devices"))
+    upto = Window.partitionBy(key).orderBy("window_end_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.join(new, ["window_end_ms", key], "left").fillna(0, ["new_devices"])
+            .withColumn("reach", F.sum("new_devices").over(upto)))
+
+
 def windowed_distinct_approx(df: DataFrame, keys=("ad_id",), member: str = "device_id", time: str = "time_ms",
                              size_ms: int = HOUR_MS, lg_config_k: int = 12, out: str = "devices_est") -> DataFrame:
     """HyperLogLog estimate of :func:`windowed_distinct` in fixed memory per window.

@@ -84,6 +84,16 @@ SELECT ((time_ms + 28800000) // 86400000 + 1) * 86400000 - 28800000 AS window_en
 FROM ad_clicks GROUP BY ALL
 """
 
+AD_REACH_GROWTH_SQL = f"""
+WITH days AS ({DAILY_UNIQUE_DEVICES_UTC8_SQL}),
+firsts AS (SELECT ad_id, ((min(time_ms) + 28800000) // 86400000 + 1) * 86400000 - 28800000 AS window_end_ms
+           FROM ad_clicks WHERE device_id IS NOT NULL GROUP BY ad_id, device_id),
+new AS (SELECT window_end_ms, ad_id, count(*) AS n FROM firsts GROUP BY ALL)
+SELECT window_end_ms, ad_id, devices, coalesce(n, 0) AS new_devices,
+       CAST(sum(coalesce(n, 0)) OVER (PARTITION BY ad_id ORDER BY window_end_ms) AS BIGINT) AS reach
+FROM days LEFT JOIN new USING (window_end_ms, ad_id)
+"""
+
 FIRST_CLICKS_PER_AD_HOUR_SQL = """
 SELECT (time_ms // 3600000 + 1) * 3600000 AS window_end_ms, ad_id, device_id,
        min(time_ms) AS first_time_ms, count(DISTINCT (msg_partition, msg_offset)) AS clicks
@@ -215,6 +225,12 @@ def daily_unique_devices_utc8(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.windowed_distinct(_clicks(spark, data_dir), size_ms=DAY_MS, offset_ms=-8 * 3_600_000)
 
 
+def ad_reach_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad and day in UTC+8, the devices it reached for the first time and its reach
+    so far, to see when an ad stops finding new people."""
+    return distinct.reach_growth(_clicks(spark, data_dir), size_ms=DAY_MS, offset_ms=-8 * 3_600_000)
+
+
 def hourly_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the click watermark had advanced by the end of each arrival hour."""
     return watermark.watermark_by_arrival_window(_clicks(spark, data_dir))

@@ -94,3 +94,12 @@ def test_delay_quantiles_within_rank_error(spark, data_root, folder):
             low, high = bisect.bisect_left(delays, value), bisect.bisect_right(delays, value)
             target = q * n
             assert low - 0.01 * n - 1 <= target <= high + 0.01 * n + 1
+
+
+def test_reach_growth(spark):
+    # Made-up clicks as (ad, device, time); windows are ten long.
+    rows = [(1, "a", 1), (1, "a", 2), (1, "b", 11), (1, "a", 12), (1, None, 25), (1, "b", 31), (1, "A", 32), (2, None, 5), (2, "a", 15)]
+    found = distinct.reach_growth(spark.createDataFrame(rows, "ad_id int, device_id string, time_ms long"), size_ms=10)
+    columns = ("ad_id", "window_end_ms", "devices", "new_devices", "reach")
+    assert sorted(tuple(r[c] for c in columns) for r in found.collect()) == [
+        (1, 10, 1, 1, 1), (1, 20, 2, 1, 2), (1, 30, 0, 0, 2), (1, 40, 2, 1, 3), (2, 10, 0, 0, 0), (2, 20, 1, 1, 1)]
