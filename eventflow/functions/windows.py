@@ -25,11 +25,16 @@ def window_end_ms(time_ms: Column | str, size_ms: int = HOUR_MS, offset_ms: int
     return window_start_ms(time_ms, size_ms, offset_ms) + F.lit(size_ms)
 
 
-def has_window(time_ms: Column | str, size_ms: int = HOUR_MS, offset_ms: int = 0) -> Column:
-    """False for a time so extreme that its window's bounds do not fit 64 bits."""
+def window_end_or_null(time_ms: Column | str, size_ms: int = HOUR_MS, offset_ms: int = 0) -> Column:
+    """:func:`window_end_ms`, or null for a time so extreme that its window's bounds do not fit 64 bits."""
     t = F.col(time_ms) if isinstance(time_ms, str) else time_ms
     start = F.try_subtract(t, F.pmod(F.try_subtract(t, F.lit(offset_ms)), F.lit(size_ms)))
-    return F.try_add(start, F.lit(size_ms)).isNotNull()
+    return F.try_add(start, F.lit(size_ms))
+
+
+def has_window(time_ms: Column | str, size_ms: int = HOUR_MS, offset_ms: int = 0) -> Column:
+    """False for a time so extreme that its window's bounds do not fit 64 bits."""
+    return window_end_or_null(time_ms, size_ms, offset_ms).isNotNull()
 
 
 def last_closed_window_end_ms(watermark_ms: Column, size_ms: int = HOUR_MS, offset_ms: int = 0) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.decode import CLICK_LINE
 from eventflow.functions.text import late_click_message, uniques_line
+from eventflow.functions.windows import window_end_or_null
 from eventflow.operators import distinct, messages, watermark
 from eventflow.operators.delays import delay_percentiles
 from eventflow.schemas import DAY_MS, OFFSET, PARTITION
@@ -78,6 +79,17 @@ SELECT window_end_ms, ad_id, count(DISTINCT device_id) AS devices
 FROM ({_CLICK_WATERMARKS}) WHERE NOT {_IS_LATE} GROUP BY ALL
 """
 
+EXTREME_EVENT_TIMES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM mixed_clicks),
+w AS (SELECT *, max(time_ms) OVER (ORDER BY arrival_ms, msg_partition, msg_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)::HUGEINT - 60000 AS watermark_ms,
+             (time_ms::HUGEINT // 3600000 + 1) * 3600000 AS end_ms
+      FROM c)
+SELECT read_as, msg_partition, msg_offset, ad_id, device_id, time_ms, TRY_CAST(end_ms AS BIGINT) AS window_end_ms,
+       coalesce(end_ms + 1 <= watermark_ms, false) AS late
+FROM w, (VALUES ('table'), ('stream')) r(read_as) WHERE time_ms >= 100000000000000000
+"""
+
 DAILY_UNIQUE_DEVICES_UTC8_SQL = """
 SELECT ((time_ms + 28800000) // 86400000 + 1) * 86400000 - 28800000 AS window_end_ms, ad_id,
        count(DISTINCT device_id) AS devices
@@ -184,6 +196,21 @@ def assign_hour_window(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(PARTITION, OFFSET, "ad_id", "device_id", "time_ms", "window_start_ms", "window_end_ms"))
 
 
+#: As milliseconds, times from here on lie millions of years ahead: they were given in nanoseconds.
+EXTREME_MS = 10**17
+
+
+def extreme_times(judged: DataFrame, read_as: str) -> DataFrame:
+    """The clicks of ``judged`` (with ``watermark_ms``) whose time is given in nanoseconds, with
+    the window such a time falls in, taken as milliseconds, and whether it had closed.
+
+    ``window_end_ms`` is null where the window does not fit 64 bits; such a window never closes."""
+    end = window_end_or_null("time_ms")
+    return judged.filter(F.col("time_ms") >= EXTREME_MS).select(
+        F.lit(read_as).alias("read_as"), PARTITION, OFFSET, "ad_id", "device_id", "time_ms", end.alias("window_end_ms"),
+        F.coalesce(end < F.col("watermark_ms"), F.lit(False)).alias("late"))
+
+
 def click_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark in force when each click arrived, and whether the click's
     own time was behind it."""

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.functions.decode import CLICK_LINE
 from eventflow.operators.watermark import MICROSECOND_BUCKETS
-from eventflow.schemas import HOUR_MS, WATERMARK_DELAY_MS
+from eventflow.schemas import HOUR_MS, OFFSET, PARTITION, WATERMARK_DELAY_MS
 from eventflow.sources.sinks import BatchFiles, TableTarget
 from eventflow.streaming import uniques
-from eventflow.streaming.lateness import LateSplit, raw_decoder, start_late_split
+from eventflow.streaming.lateness import LateSplit, late_rows, raw_decoder, start_late_split
 from eventflow.streaming.runner import finish
 
 
@@ -32,6 +32,22 @@ def raw_splitter(folder: str, delay_ms: int = WATERMARK_DELAY_MS, size_ms: int =
                      size_ms=size_ms, decode=raw_decoder(CLICK_LINE))
 
 
+def _late_positions(late: DataFrame) -> DataFrame:
+    return late.select(PARTITION, OFFSET, "watermark_ms")
+
+
+def judging_splitter(folder: str, delay_ms: int = WATERMARK_DELAY_MS) -> LateSplit:
+    """Splitter that keeps every click, those behind the watermark with the watermark they met
+    (:func:`judged_clicks`)."""
+    return LateSplit(folder, delay_ms=delay_ms, size_ms=None, report=_late_positions, pass_late=True)
+
+
+def judged_clicks(spark: SparkSession, splitter: LateSplit) -> DataFrame:
+    """All clicks read so far, once each; ``watermark_ms`` is null for those that were not behind it."""
+    kept = spark.read.parquet(splitter.on_time_path).drop("batch_id").dropDuplicates([PARTITION, OFFSET])
+    return kept.join(late_rows(spark, splitter), [PARTITION, OFFSET], "left")
+
+
 def start_split(stream: DataFrame, splitter: LateSplit, trigger: dict | None = None):
     """Start the splitting query; checkpoints under the splitter's folder."""
     return start_late_split(stream, splitter, f"{splitter.folder}/checkpoints/split",

@@ -11,7 +11,8 @@ from functools import partial
 import pytest
 
 from eventflow.functions.text import alert_line
-from eventflow.operators import inactivity
+from eventflow.operators import inactivity, watermark
+from eventflow.plans.uniques import extreme_times
 from eventflow.schemas import AD_CLICK, PAGE_VIEW
 from eventflow.session import fresh_folder
 from eventflow.sources.sinks import PrintedLines
@@ -129,3 +130,19 @@ def test_wall_clock_alerts(spark, monkeypatch):
         sent.append(views.wallclock_files(folder).read(spark).count())
     assert sent == [1, 1, 2, 2, 2, 3, 3]
     assert rows_of(views.wallclock_files(folder).read(spark), "user_id", "deadline_ms") == [(2, 10_600), (3, 3_000), (4, 11_950)]
+
+
+@pytest.mark.parametrize("sizes", [[6], [2, 1, 3]])
+def test_times_in_nanoseconds_are_judged_alike_on_streams(spark, sizes):
+    nano = 1_772_409_600_000_000_000
+    times = [nano, 5, nano + 7 * HOUR, nano - HOUR, 2**63 - 1, nano + 6 * HOUR]
+    rows = [(i, 0, i, 1, "d", time) for i, time in enumerate(times)]
+    splitter = clicks.judging_splitter(fresh_folder(spark, "test_judged"))
+    run(spark, splitter, rows, AD_CLICK, sizes)
+    table = watermark.with_watermark_before(spark.createDataFrame(rows, AD_CLICK))
+    columns = ("msg_offset", "late")
+    expected = [(0, False), (2, False), (3, True), (4, False), (5, True)]
+    assert rows_of(extreme_times(table, "table"), *columns) == expected
+    judged = extreme_times(clicks.judged_clicks(spark, splitter), "stream")
+    assert rows_of(judged, *columns) == expected
+    assert [r["msg_offset"] for r in judged.filter("window_end_ms is null").collect()] == [4]
