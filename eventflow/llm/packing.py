@@ -16,6 +16,8 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +34,7 @@ from eventflow.session import materialize
 CAPACITY = 2048
 #: Pieces of one length are ranked in so many parts, in parallel.
 RANK_PARTS = 256
-#: Fillings the search may place before it settles for its best solution.
+#: Parts the search may try after its first solution before it settles for its best one.
 SEARCH_STEPS = 30_000
 CACHED_WORDS = 600_000
 
@@ -129,99 +131,126 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
         run, "doc_id long, piece long, start long, length long, ids_crc32 long").withColumn("piece", F.col("piece").cast("int"))
 
 
-def fillings(counts: np.ndarray, room: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` from the lengths in stock, least waste first.
-
-    Each starts with another longest part and goes on with the longest that still
-    fits, so none can be bettered by exchanging a part for a longer one.  Of those
-    that waste the same, the one with the fewest parts comes first.
-    """
-    sizes = np.flatnonzero(counts[:room + 1])
-    sizes = sizes[sizes > 0]
-    if not len(sizes):
-        return [()]
-    at_most = np.zeros(room + 1, np.int64)
-    at_most[sizes] = sizes
-    at_most = np.maximum.accumulate(at_most)
-    parts, left = [sizes], room - sizes
-    while True:
-        following = at_most[np.minimum(left, parts[-1])]
-        if not following.any():
-            break
-        parts.append(following)
-        left = left - following
-    out = []
-    for i in np.lexsort((-sizes, left))[:8]:
-        filling = tuple(int(p[i]) for p in parts if p[i])
-        if all(filling.count(s) <= counts[s] for s in set(filling)):
-            out.append(filling)
-    if not out:  # too few of one length: take what there is
-        filling, stock, size = [], counts.copy(), int(sizes[-1])
-        while size:
-            filling.append(size)
-            stock[size] -= 1
-            room -= size
-            size = int(np.max(np.flatnonzero(stock[:room + 1]), initial=0))
-        out.append(tuple(filling))
+def _raised(sums: int, most: int) -> int:
+    """``sums`` with 1 to ``most`` added to each; sets of sums are the bits of whole numbers."""
+    out, width = sums << 1 if most else 0, 1
+    while width < most:
+        step = min(width, most - width)
+        out |= out << step
+        width += step
     return out
 
 
-def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """The first solution: always the filling that wastes least beside the longest length."""
-    counts, plan = counts.copy(), []
-    while (top := int(np.max(np.flatnonzero(counts), initial=0))):
-        counts[top] -= 1
-        bin_ = (top, *fillings(counts, capacity - top)[0])
-        counts[top] += 1
-        times = min(int(counts[s]) // bin_.count(s) for s in set(bin_))
-        for s in bin_:
-            counts[s] -= times
-        plan.append((bin_, times))
-    return plan
+def fillings(stock: dict[int, int], room: int, waste: int) -> Iterator[tuple[int, ...] | None]:
+    """The undominated fillings of ``room`` that waste at most ``waste``, least waste first.
+
+    ``stock`` holds how many parts there are of each size.  A filling is dominated
+    if a part left in stock fits in place of several of its parts that are no
+    longer together, in place of one shorter part, or beside them all.  Each
+    attempt at another part also yields None, so that a caller can limit the work.
+    """
+    sizes = sorted(s for s in stock if s <= room)
+    sums = [1]  # sums[j]: what the j smallest sizes can add up to
+    for size in sizes:
+        reached, left, step = sums[-1], min(stock[size], room // size), 1
+        while left:
+            step = min(step, left)
+            reached |= reached << step * size
+            left -= step
+            step *= 2
+        sums.append(reached & (2 << room) - 1)
+
+    def fill(left: int, below: int, unused: int, parts: tuple[int, ...], some: int, several: int,
+             free: int) -> Iterator[tuple[int, ...] | None]:
+        """``parts`` with more of the ``below`` smallest sizes that add up to ``left``.
+
+        ``some`` and ``several`` are the sums of one or more and of two or more
+        parts, ``free`` the sizes still in stock.
+        """
+        if not left:
+            if not free & _raised(1, unused):
+                yield parts
+            return
+        for j in range(min(below, bisect_right(sizes, left)) - 1, -1, -1):
+            if not sums[j + 1] >> left & 1:
+                return
+            size = sizes[j]
+            for n in range(min(stock[size], left // size), 0, -1):
+                if not sums[j] >> left - n * size & 1:
+                    continue
+                yield None
+                one, more = some, several
+                for _ in range(n):
+                    more |= one << size
+                    one |= one << size | 1 << size
+                rest = free & ~(1 << size) if n == stock[size] else free
+                # Longer parts are settled, so what is dominated now stays so.
+                if not rest & (more | _raised(one, unused)):
+                    yield from fill(left - n * size, j, unused, (*parts, *[size] * n), one, more, rest)
+
+    every = sum(1 << s for s in sizes)
+    for unused in range(min(waste, room) + 1):
+        if sums[-1] >> room - unused & 1:
+            yield from fill(room - unused, len(sizes), unused, (), 0, 0, every)
 
 
 def complete_bins(counts: np.ndarray, capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[tuple[tuple[int, ...], int]]:
-    """Sequences as (lengths, how many such) for a histogram ``counts[length]``, as few as the search finds."""
-    best = best_fit(counts, capacity)
-    total = int((counts * np.arange(len(counts))).sum())
+    """Sequences as (lengths, how many such) for a histogram ``counts[length]``, as few as the search finds.
+
+    The first descent is the best-fit packing and always ends; after it the search
+    goes on for ``steps`` attempts, or until no packing can be better.
+    """
+    stock = {size: int(n) for size, n in enumerate(counts) if size and n}
+    total = sum(size * n for size, n in stock.items())
     fewest = -(-total // capacity)
-    used = sum(times for _, times in best)
-    stock = counts.copy()
+    best: list[tuple[tuple[int, ...], int]] = []
+    used = total + 1
     path: list[tuple[tuple[int, ...], int]] = []
-    waste = 0
-
-    def options() -> Iterator[tuple[int, ...]] | None:
-        top = int(np.max(np.flatnonzero(stock), initial=0))
-        if not top:
-            return None
-        stock[top] -= 1
-        found = [(top, *f) for f in fillings(stock, capacity - top)]
-        stock[top] += 1
-        return iter(found)
-
-    stack = [options()]
-    while stack and used > fewest and steps:
-        bin_ = next(stack[-1], None) if stack[-1] is not None else None
-        if bin_ is None:
-            if stack[-1] is None and sum(t for _, t in path) < used:
-                best, used = list(path), sum(t for _, t in path)
+    placed = waste = 0
+
+    def take(bin_: tuple[int, ...], times: int) -> None:
+        for size in bin_:
+            left = stock.pop(size, 0) - times
+            if left:
+                stock[size] = left
+
+    def branches() -> Iterator[tuple[tuple[int, ...], int] | None]:
+        """Ways to complete the sequence of the longest part: as often as the stock allows, then once."""
+        top = max(stock)
+        rest = {size: n - (size == top) for size, n in stock.items() if n > (size == top)}
+        for found in fillings(rest, capacity - top, (used - 1) * capacity - total - waste):
+            if found is None:
+                yield None
+                continue
+            bin_ = (top, *found)
+            times = min(stock[size] // n for size, n in Counter(bin_).items())
+            yield bin_, times
+            if times > 1:
+                yield bin_, 1
+
+    stack = [branches()] if stock else []
+    while stack and used > fewest and (steps or not best):
+        step = next(stack[-1], ())
+        if step is None:
+            steps -= bool(best)
+        elif step == ():
             stack.pop()
             if path:
-                undone, times = path.pop()
-                for s in undone:
-                    stock[s] += times
-                waste -= times * (capacity - sum(undone))
-            continue
-        steps -= 1
-        times = min(int(stock[s]) // bin_.count(s) for s in set(bin_))
-        added = times * (capacity - sum(bin_))
-        if waste + added > (used - 1) * capacity - total:
-            continue  # cannot end with fewer sequences than the best
-        for s in bin_:
-            stock[s] -= times
-        path.append((bin_, times))
-        waste += added
-        stack.append(options())
+                bin_, times = path.pop()
+                take(bin_, -times)
+                placed -= times
+                waste -= times * (capacity - sum(bin_))
+        elif waste + step[1] * (capacity - sum(step[0])) <= (used - 1) * capacity - total:
+            bin_, times = step
+            take(bin_, times)
+            path.append(step)
+            placed += times
+            waste += times * (capacity - sum(bin_))
+            if stock:
+                stack.append(branches())
+            else:
+                best, used = list(path), placed
+                stack.append(iter(()))
     return best
 
 
