@@ -1,17 +1,19 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Each language has a trigram model of its lower-case characters, stored as sorted
-arrays of trigram codes with their discounted log shares.  The language whose
-model needs the fewest nats per character is chosen.  How far that figure may
-rise before a text counts as none of the languages is read off texts that the
-models have not seen.
-
-Characters are folded into 128 symbols: white space and signs, a to z, and a hash
-of any other letter.  A model therefore has at most 2**21 trigrams, whatever the corpus.
+Each language has a trigram model of its lower-case characters that backs off to
+pairs and single characters, stored as sorted arrays.  The language whose model
+needs the fewest nats per character is chosen.  How far that figure may rise
+before a text counts as none of the languages is read off texts that the models
+have not seen.
+
+Characters are kept as they are: three code points fit one 64-bit key.  A model
+grows with the different trigrams of its language, some tens of thousands for an
+alphabet and some millions for Chinese characters.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,117 +22,128 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import mix
+from eventflow.llm.text import portions
 
-SYMBOLS = 128
 DISCOUNT = 0.75
 #: Share of a language's own texts that may be rejected.
 REJECTED_SHARE = 0.001
 UNKNOWN = "und"
-_BLOCK = 0x30000
+#: Number of code points, and the bits that one takes in a key.
+CHARACTERS, BITS = 0x110000, 21
+PAIR = (1 << 2 * BITS) - 1
+#: Bytes of text whose trigrams are held at once.
+PORTION = 1 << 20
 
+_KINDS: np.ndarray | None = None
 
-def _fold() -> np.ndarray:
-    """Symbol of each code point up to ``_BLOCK``; 0 is everything that is no letter."""
-    points = np.arange(_BLOCK)
-    letter = np.fromiter((chr(c).isalpha() for c in points), bool, _BLOCK)
-    other = 27 + (mix(points.astype(np.uint64)) % np.uint64(SYMBOLS - 27)).astype(np.int32)
-    symbol = np.where((points >= 97) & (points <= 122), points - 96, other)
-    return np.where(letter, symbol, 0).astype(np.int32)
 
+def kinds() -> np.ndarray:
+    """By code point: 2 for a letter, 1 for a mark that belongs to one, such as a vowel sign, else 0."""
+    global _KINDS
+    if _KINDS is None:
+        _KINDS = np.fromiter(({"L": 2, "M": 1}.get(unicodedata.category(chr(c))[0], 0) for c in range(CHARACTERS)),
+                             np.uint8, CHARACTERS)
+    return _KINDS
 
-_FOLD: np.ndarray | None = None
 
+def trigrams(text: str | None) -> np.ndarray:
+    """A key for each three characters in a row of the lower-case text; none if it has no letter.
 
-def symbols(text: str) -> np.ndarray:
-    """The text's characters as symbols, runs of other characters as one 0, with a 0 at both ends."""
-    global _FOLD
-    if _FOLD is None:
-        _FOLD = _fold()
-    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    found = _FOLD[np.minimum(points, _BLOCK - 1)]
-    found = np.concatenate([[0], found, [0]])
-    return found[np.r_[True, (found[1:] != 0) | (found[:-1] != 0)]]
+    Everything that is no part of a word counts as one blank, and blanks enclose the text.
+    """
+    points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
+    kind = kinds()[points]
+    if not (kind == 2).any():
+        return np.empty(0, np.int64)
+    s = np.zeros(len(points) + 2, np.int64)
+    s[1:-1] = np.where(kind > 0, points, 0)
+    s = s[np.r_[True, (s[1:] != 0) | (s[:-1] != 0)]]
+    return (s[:-2] << BITS | s[1:-1]) << BITS | s[2:]
 
 
-def trigrams(s: np.ndarray) -> np.ndarray:
-    """The code of each three symbols in a row."""
-    return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, PORTION):
+        keys: dict[str, list[np.ndarray]] = {}
+        for text, name in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+            keys.setdefault(name, []).append(trigrams(text))
+        for name, parts in keys.items():
+            key, n = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.record_batch([pa.array([name] * len(key), pa.string()), pa.array(key), pa.array(n)], ["lang", "key", "n"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        text, lang = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
-        codes: dict[str, list[np.ndarray]] = {}
-        for t, name in zip(text, lang):
-            if t:
-                codes.setdefault(name, []).append(trigrams(symbols(t)))
-        for name, parts in codes.items():
-            seen = np.bincount(np.concatenate(parts), minlength=1)
-            code = np.flatnonzero(seen)
-            yield pa.record_batch([pa.array([name] * len(code)), pa.array(code, pa.int32()), pa.array(seen[code])],
-                                  ["lang", "code", "n"])
+@dataclass
+class Shares:
+    """A value for each of some keys, in sorted arrays."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def of(self, wanted: np.ndarray, missing: float) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.values[at], missing)
+
+
+def _discounted(keys: np.ndarray, n: np.ndarray) -> tuple[Shares, Shares]:
+    """Each key's discounted share among those with the same context, and what each context leaves to lower orders."""
+    context, at, followers = np.unique(keys >> BITS, return_inverse=True, return_counts=True)
+    total = np.bincount(at, n)
+    return Shares(keys, (n - DISCOUNT) / total[at]), Shares(context, DISCOUNT * followers / total)
+
+
+class CharacterModel:
+    """The interpolated Kneser-Ney model of one language, from the counts of its trigrams.
+
+    Pairs and single characters count by how many different characters come before them.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray) -> None:
+        pairs, before_pair = np.unique(keys & PAIR, return_counts=True)
+        singles, before_single = np.unique(pairs & (1 << BITS) - 1, return_counts=True)
+        self.orders = [_discounted(k, c) for k, c in ((singles, before_single), (pairs, before_pair), (keys, n))]
+
+    def probabilities(self, keys: np.ndarray) -> np.ndarray:
+        """How likely each trigram's last character is after the first two."""
+        found = np.full(len(keys), 1 / CHARACTERS)
+        for order, (shares, left) in enumerate(self.orders, 1):
+            part = keys & (1 << order * BITS) - 1
+            found = shares.of(part, 0) + left.of(part >> BITS, 1) * found
+        return found
 
 
 @dataclass
 class LanguageModels:
-    """Interpolated Kneser-Ney models of several languages."""
+    """Models of several languages with their calibration."""
 
     names: list[str]
-    codes: list[np.ndarray]     #: sorted trigram codes of each language
-    shares: list[np.ndarray]    #: discounted share of each trigram after its first two symbols
-    lower: np.ndarray           #: by language and symbol pair: Kneser-Ney probability of the second after the first
-    backoff: np.ndarray         #: by language and symbol pair: weight of ``lower`` after that pair
+    models: list[CharacterModel]
     rejected_above: np.ndarray  #: by language: nats per character at which a text is rejected
     sharpness: float = 1.0      #: turns differences in nats per character into probabilities
 
-    def entropies(self, text: str) -> np.ndarray:
-        """Nats per character of the text under each language."""
-        code, n = np.unique(trigrams(symbols(text)), return_counts=True)
-        first, last = code // SYMBOLS, code % (SYMBOLS * SYMBOLS)
-        out = np.empty(len(self.names))
-        for i, (codes, shares) in enumerate(zip(self.codes, self.shares)):
-            at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-            share = np.where(codes[at] == code, shares[at], 0)
-            out[i] = -(n * np.log(share + self.backoff[i, first] * self.lower[i, last])).sum() / n.sum()
-        return out
+    def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The best language of each text, -1 without a letter, and its nats per character under every language."""
+        keys = [trigrams(t) for t in texts]
+        sizes = np.fromiter(map(len, keys), np.int64, len(keys))
+        nats = np.zeros((len(texts), len(self.names)))
+        full = np.flatnonzero(sizes)
+        if not len(full) or not self.names:
+            return np.full(len(texts), -1), nats
+        key, at = np.unique(np.concatenate(keys), return_inverse=True)
+        starts = (np.cumsum(sizes) - sizes)[full]
+        for i, model in enumerate(self.models):
+            nats[full, i] = np.add.reduceat(-np.log(model.probabilities(key))[at], starts) / sizes[full]
+        return np.where(sizes > 0, nats.argmin(axis=1), -1), nats
 
 
 def learn_languages(docs: DataFrame) -> LanguageModels:
     """Models of every value of ``lang`` in ``docs`` (text, lang); rows without either are left out.
 
-    Trigram counts, at most 2**21 a language, reach the driver.
+    One count for each different trigram of a language reaches the driver.
     """
     known = docs.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = known.mapInArrow(_count, "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
-    names, codes, shares, lower, backoff = [], [], [], [], []
-    pairs = SYMBOLS * SYMBOLS
-    for name, part in counts.sort_values(["lang", "code"]).groupby("lang"):
-        code, n = part["code"].to_numpy(np.int64), part["n"].to_numpy(np.float64)
-        first, last = code // SYMBOLS, code % pairs
-        total = np.maximum(np.bincount(first, n, pairs), 1)
-        kinds = np.bincount(first, minlength=pairs)
-        # Lower orders count in how many different contexts a pair or a symbol continues.
-        pair = np.bincount(last, minlength=pairs).astype(float).reshape(SYMBOLS, SYMBOLS)
-        single = (pair > 0).sum(axis=0) + 0.5
-        after = np.maximum(pair.sum(axis=1, keepdims=True), 1)
-        spare = np.where(pair.sum(axis=1, keepdims=True) > 0, DISCOUNT * (pair > 0).sum(axis=1, keepdims=True) / after, 1)
-        names.append(name)
-        codes.append(code)
-        shares.append((n - DISCOUNT) / total[first])
-        lower.append((np.maximum(pair - DISCOUNT, 0) / after + spare * single / single.sum()).ravel())
-        backoff.append(np.where(kinds > 0, DISCOUNT * kinds / total, 1))
-    return LanguageModels(names, codes, shares, np.array(lower), np.array(backoff), np.full(len(names), np.inf))
-
-
-def _judge(models: LanguageModels):
-    """(best language, its nats per character, all of them) of each text; no language without a letter."""
-    def run(text: str | None) -> tuple[int, np.ndarray]:
-        if not text or not models.names or not symbols(text).any():
-            return -1, np.zeros(len(models.names))
-        nats = models.entropies(text)
-        return int(np.argmin(nats)), nats
-    return run
+    counts = known.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
+    parts = {name: part.sort_values("key") for name, part in counts.groupby("lang")}
+    return LanguageModels(list(parts), [CharacterModel(p["key"].to_numpy(np.int64), p["n"].to_numpy(np.int64)) for p in parts.values()],
+                          np.full(len(parts), np.inf))
 
 
 _SHARPNESS = [2.0 ** i for i in range(-2, 9)]
@@ -143,11 +156,10 @@ def calibrate(models: LanguageModels, docs: DataFrame) -> LanguageModels:
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge, index = _judge(shared.value), {n: i for i, n in enumerate(shared.value.names)}
-        for batch in batches:
+        index = {n: i for i, n in enumerate(shared.value.names)}
+        for batch in portions(batches, PORTION):
             rows = []
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                best, nats = judge(text)
+            for best, nats, lang in zip(*shared.value.entropies(batch.column("text").to_pylist()), batch.column("lang").to_pylist()):
                 if best >= 0 and lang in index:
                     true = index[lang]
                     rows.append((lang, nats[true], [float(np.log(np.exp(k * (nats[true] - nats)).sum())) for k in _SHARPNESS]))
@@ -178,11 +190,9 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
-        judge = _judge(models)
-        for batch in batches:
+        for batch in portions(batches, PORTION):
             names, scores, rejected = [], [], []
-            for text in batch.column("text").to_pylist():
-                best, nats = judge(text)
+            for best, nats in zip(*models.entropies(batch.column("text").to_pylist())):
                 names.append(models.names[best] if best >= 0 else UNKNOWN)
                 scores.append(float(1 / np.exp(models.sharpness * (nats[best] - nats)).sum()) if best >= 0 else 0.0)
                 rejected.append(bool(best < 0 or nats[best] > models.rejected_above[best]))
