@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.session import fresh_folder
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -33,6 +35,13 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once and read from there, so that joins are planned by its true size."""
+    path = fresh_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """``names`` for columns of an operator's own, changed where ``df`` already has such a column."""
     taken = {c.lower() for c in df.columns}
