@@ -85,14 +85,13 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = winnowing.with_next_text(read_table(spark, data_dir, "documents"))
     docs = docs.withColumn("edited", winnowing.edited(F.col("text"), F.col("next_text")))
-    for text, name in (("text", "own"), ("edited", "changed"), ("next_text", "following")):
-        docs = winnowing.with_fingerprint(docs, text, name)
+    docs = winnowing.with_fingerprint(docs, "edited", "changed")
     return docs.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        winnowing.fingerprint_text(F.col("own")).alias("fingerprint"),
-        winnowing.fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
-        winnowing.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        winnowing.likeness(F.col("own"), F.col("following")).alias("near_next"))
+        winnowing.fingerprint_text(F.col("hashes")).alias("fingerprint"),
+        winnowing.fingerprint_text(F.col("changed.hash")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("hashes"), F.col("changed.hash")).alias("near_edited"),
+        winnowing.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Document fingerprints by winnowing.
 
+A text is taken word by word; long words are cut into pieces, scripts written
+without blanks and very short texts into characters, so that a fingerprint
+outlives an edit there too.  Below, all of these are words.
+
 Every run of ``gram`` words has a hash.  From each window of ``window``
 consecutive hashes the smallest is kept, the rightmost of equals, with its
 position.  Two texts that share ``gram + window - 1`` words in a row therefore
@@ -21,13 +25,26 @@ from eventflow.llm.text import id_and_text
 
 GRAM = 3
 WINDOW = 4
+#: Texts of fewer characters are taken character by character.
+SHORT_TEXT = 40
 _LAST = 2**31 - 1
 
+_BLANKS = r"\x20\x09-\x0D"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORDS = rf"[^{_BLANKS}{_UNSPACED}]{{1,16}}|[{_UNSPACED}]"
+
 
 def _get(array: str, i: Column) -> Column:
     return F.get(F.col(array), i)
 
 
+def words_of(text: Column) -> Column:
+    """The words of ``text``, in order."""
+    each = F.when(F.char_length(text) < SHORT_TEXT, F.regexp_extract_all(text, F.lit(f"[^{_BLANKS}]"), F.lit(0)))
+    return each.otherwise(F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0)))
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """``df`` with column ``name``: array of (hash long, position int), in order of position.
 
@@ -38,8 +55,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str, gram: int = GRAM, wind
         raise ValueError("window must be a power of two")
     w, g = f"_{name}_words", f"_{name}_grams"
     # Each step's column is used more than once in the next, so that it is computed once and not inlined.
-    df = df.withColumn(w, F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda x: F.when(x != "", F.xxhash64(x))))
-    df = df.withColumn(w, F.when(F.size(w) > 0, F.array_compact(w)).otherwise(F.col(w)))
+    df = df.withColumn(w, F.transform(words_of(F.col(text)), lambda x: F.xxhash64(x)))
     places = F.when(F.size(w) > 0, F.sequence(F.lit(0), F.greatest(F.size(w) - gram, F.lit(0)))).otherwise(F.array().cast("array<int>"))
 
     def number(i: Column) -> Column:
@@ -58,20 +74,23 @@ def with_fingerprint(df: DataFrame, text: str, name: str, gram: int = GRAM, wind
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared hashes of two fingerprints over the hashes of the smaller one, 0 to 1; 1 if both are empty."""
-    x, y = F.array_distinct(a["hash"]), F.array_distinct(b["hash"])
+    """Shared hashes of two fingerprints over the hashes of the smaller one, 0 to 1; 1 if both are empty.
+
+    Takes the fingerprints' arrays of hashes.
+    """
+    x, y = F.array_distinct(a), F.array_distinct(b)
     smaller = F.least(F.size(x), F.size(y))
     return (F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0)
             .otherwise(F.size(F.array_intersect(x, y)) / smaller))
 
 
-def fingerprint_text(fingerprint: Column) -> Column:
+def fingerprint_text(hashes: Column) -> Column:
     """A fingerprint's hashes in order, eight hexadecimal digits each."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x["hash"]), 8, "0")), ""))
+    return F.lower(F.array_join(F.transform(hashes, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def with_next_text(docs: DataFrame, buckets: int | None = None) -> DataFrame:
-    """doc_id, text, and next_text: the text of the row with the next smaller doc_id.
+    """doc_id, text and hashes (of its fingerprint); next_text and next_hashes of the row with the next smaller doc_id.
 
     After the smallest comes the largest.  Ids are cut into ranges of equal size,
     one window each; the top row of a range also visits the range above it, as
@@ -91,11 +110,13 @@ def with_next_text(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     if order:
         host = F.create_map(*[F.lit(v) for i, r in enumerate(order) for v in (tops[r], order[(i + 1) % len(order)])])
         visits = F.when(F.col("_key").isin(list(tops.values())), F.array(F.lit(-1), F.element_at(host, F.col("_key")))).otherwise(F.array(F.lit(-1)))
-    placed = (ranged.withColumn("_visit", F.explode(visits))
+    # Before rows are moved or repeated, so that each text is fingerprinted once.
+    printed = with_fingerprint(ranged, "text", "_print").withColumn("hashes", F.col("_print.hash")).drop("_print")
+    placed = (printed.withColumn("_visit", F.explode(visits))
               .withColumn("_range", F.when(F.col("_visit") < 0, F.col("_range")).otherwise(F.col("_visit"))))
     window = Window.partitionBy("_range").orderBy(F.col("_visit") >= 0, F.desc("_key"), F.xxhash64("text"))
-    return (placed.withColumn("next_text", F.lead("text").over(window)).where("_visit < 0")
-            .select("doc_id", "text", "next_text"))
+    return (placed.withColumn("next_text", F.lead("text").over(window)).withColumn("next_hashes", F.lead("hashes").over(window))
+            .where("_visit < 0").select("doc_id", "text", "hashes", "next_text", "next_hashes"))
 
 
 def edited(text: Column, following: Column) -> Column:
