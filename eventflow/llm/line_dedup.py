@@ -50,7 +50,8 @@ def with_common_lines(lines: DataFrame, common: DataFrame, n_pages: int, parts:
     split = F.coalesce("parts", F.lit(1).cast("long"))
     lines = lines.join(large, "host", "left").withColumn("part", F.monotonically_increasing_id() % split)
     common = common.join(large, "host", "left").select("host", "common", F.explode(F.sequence(F.lit(0).cast("long"), split - 1)).alias("part"))
-    return lines.join(common, ["host", "part"], "left")
+    # Written, as Spark takes a join for as big as the product of its sides.
+    return lines.join(written(common, "site-lines-split"), ["host", "part"], "left")
 
 
 def drop_site_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
