@@ -9,6 +9,7 @@ the flag into the ``drop``, ``fail`` and quarantine behaviours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -97,21 +98,41 @@ def line_fault(value: Column, layout: tuple[Field, ...]) -> Column:
 
 # A number's text: sign, whole digits, fraction digits, exponent.
 _NUMBER = r"^\s*([+-]?)(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\s*\z"
+# Digits alone, few enough for a cast to settle the rest.
+_SHORT_INTEGER = r"^[+-]?[0-9]{1,18}\z"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _exact_whole(text: Column) -> Column:
+    """:func:`whole_number` on the digits of any number, so that no fraction is small enough to be lost."""
+    def value(p: Column) -> Column:
+        zeros = p["exponent"] - F.length(p["fraction"]) + F.length(p["digits"]) - F.length(F.rtrim(p["digits"], F.lit("0")))
+        significant = F.regexp_replace(p["digits"], "^0+|0+$", "")
+        return _once(F.struct(zeros.alias("zeros"), significant.alias("significant")), lambda n: (
+            F.when(n["significant"] == "", F.lit(0))
+            .when(n["zeros"].between(0, 10) & (F.length(n["significant"]) + n["zeros"] <= 10),
+                  F.concat(p["sign"], n["significant"], F.repeat(F.lit("0"), n["zeros"].cast("int"))).try_cast("int"))))
+
+    def parts(p: Column) -> Column:
+        exponent = F.when(p["exponent"] == "", F.lit(0).cast("bigint")).otherwise(p["exponent"].try_cast("bigint"))
+        return F.struct(p["sign"].alias("sign"), F.concat(p["whole"], p["fraction"]).alias("digits"),
+                        p["fraction"].alias("fraction"), exponent.alias("exponent"))
+
+    groups = F.struct(*[F.regexp_extract(text, _NUMBER, i).alias(name)
+                        for i, name in enumerate(("sign", "whole", "fraction", "exponent"), 1)])
+    return F.when(text.rlike(_NUMBER), _once(groups, lambda p: _once(parts(p), value)))
 
 
 def whole_number(text: Column) -> Column:
     """``text`` as a 32-bit integer; null unless it is a number whose exact value is one.
 
-    The value is worked out on the digits, so no fraction is small enough to be lost.
+    Most numbers are plain digits, which a cast reads; only others are taken apart.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, i) for i in range(1, 5))
-    digits = F.concat(whole, fraction)
-    significant = F.regexp_replace(digits, "^0+|0+$", "")
-    zeros = (F.when(exponent == "", F.lit(0).cast("bigint")).otherwise(exponent.try_cast("bigint"))
-             - F.length(fraction) + F.length(digits) - F.length(F.rtrim(digits, F.lit("0"))))
-    fits = zeros.between(0, 10) & (F.length(significant) + zeros <= 10)
-    value = F.when(significant == "", "0").when(fits, F.concat(sign, significant, F.repeat(F.lit("0"), zeros.cast("int"))))
-    return F.when(text.rlike(_NUMBER), value.try_cast("int"))
+    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("int")).otherwise(_once(text, _exact_whole))
 
 
 # A JSON string, or a number with a fraction or an exponent that is a value.
@@ -139,23 +160,25 @@ def _json_whole_int(field: Column) -> tuple[Column, Column]:
     32 bits (``21.0`` is 21, ``1.5`` is not); absent or null gives 0; any other
     JSON type is invalid.
     """
-    kind = F.schema_of_variant(field)
-    missing = field.isNull() | (kind == "VOID")
+    kind, number = field["kind"], field["number"]
+    missing = kind.isNull() | (kind == "VOID")
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    number = whole_number(F.replace(F.try_variant_get(field, "$", "string"), F.lit(_KEPT_NUMBER), F.lit("")))
     ok = missing | ((numeric | (kind == "STRING")) & number.isNotNull())
     return F.when(missing, F.lit(0)).otherwise(number), ok
 
 
 def _json_text(field: Column) -> tuple[Column, Column]:
     """Value and validity of a JSON field that must be a string, absent or null."""
-    kind = F.schema_of_variant(field)
-    missing = field.isNull() | (kind == "VOID")
-    text = F.try_variant_get(field, "$", "string")
+    kind, text = field["kind"], field["text"]
+    missing = kind.isNull() | (kind == "VOID")
     return F.when(~missing, text), missing | ((kind == "STRING") & ~text.startswith(_KEPT_NUMBER))
 
 
-def parsed_student(value: Column) -> Column:
+# The fields of a student message, and whether each is a whole number.
+_STUDENT = {"id": True, "name": False, "password": False, "age": True}
+
+
+def _parsed_list(value: Column) -> Column:
     """The message parsed as JSON, wrapped in a one-element array.
 
     Wrapping in brackets makes trailing content after the object (a second
@@ -164,16 +187,37 @@ def parsed_student(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), _with_number_texts(value), F.lit("]")))
 
 
+def _field_texts(value: Column, listed: Column) -> Column:
+    """Whether ``listed`` holds one object, and the JSON type and text of each field that counts."""
+    shaped = (value.rlike(_JSON_OPENS_OBJECT) & value.rlike(_JSON_CLOSES_OBJECT)
+              & listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull())
+    fields = []
+    for name in _STUDENT:
+        field = F.when(shaped, F.variant_get(listed, f"$[0].{name}", "variant"))
+        fields.append(F.struct(F.schema_of_variant(field).alias("kind"),
+                               F.try_variant_get(field, "$", "string").alias("text")).alias(name))
+    return F.struct(shaped.alias("shaped"), *fields)
+
+
+def _with_numbers(texts: Column) -> Column:
+    """:func:`_field_texts` with the ``number`` that the text of each numeric field stands for."""
+    fields = [F.struct(texts[name]["kind"].alias("kind"),
+                       whole_number(F.replace(texts[name]["text"], F.lit(_KEPT_NUMBER), F.lit(""))).alias("number")).alias(name)
+              if whole else texts[name].alias(name) for name, whole in _STUDENT.items()]
+    return F.struct(texts["shaped"].alias("shaped"), *fields)
+
+
+def parsed_student(value: Column) -> Column:
+    """The fields of a student message with their JSON types, still to be checked."""
+    return _with_numbers(_field_texts(value, _parsed_list(value)))
+
+
 def _student_checks(value: Column, parsed: Column | None) -> tuple[list[Column], list[tuple[str, Column]]]:
     """The typed columns of a student message, and what must hold for it to decode."""
-    listed = parsed_student(value) if parsed is None else parsed
-    record = F.variant_get(listed, "$[0]", "variant")
-    shaped = (value.rlike(_JSON_OPENS_OBJECT) & value.rlike(_JSON_CLOSES_OBJECT)
-              & listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
-              & F.schema_of_variant(record).startswith("OBJECT"))
-    columns, checks = [], [("not_object", shaped)]
-    for name, read in (("id", _json_whole_int), ("name", _json_text), ("password", _json_text), ("age", _json_whole_int)):
-        column, ok = read(F.variant_get(record, f"$.{name}", "variant"))
+    parsed = parsed_student(value) if parsed is None else parsed
+    columns, checks = [], [("not_object", parsed["shaped"])]
+    for name, whole in _STUDENT.items():
+        column, ok = (_json_whole_int if whole else _json_text)(parsed[name])
         columns.append(column.alias(name))
         checks.append((f"bad_{name}", ok))
     return columns, checks
@@ -201,12 +245,15 @@ def student_fields(value: Column, parsed: Column | None = None) -> tuple[list[Co
 def with_parsed_student(df: DataFrame, value: str = "value", out: str = "_parsed") -> DataFrame:
     """Add ``out``: :func:`parsed_student` of ``value``, parsed once per row.
 
-    The parse comes out of a generator (one element per row), which the
-    optimizer does not inline into later filters: a filter on the decoded
-    fields would otherwise re-parse the message for every field it tests.
+    Each step comes out of a generator (one element per row), which the
+    optimizer does not inline into later ones: a filter on the decoded fields
+    would otherwise parse the message again for every field it tests, in code
+    too long to compile.
 
     A name may come twice in an object; its last value counts.  Spark takes that
     rule from the session, where it is set here for sessions built elsewhere.
     """
     df.sparkSession.conf.set(*REPEATED_NAMES)
-    return df.withColumn(out, F.explode(F.array(parsed_student(F.col(value)))))
+    for step in (_parsed_list(F.col(value)), _field_texts(F.col(value), F.col(out)), _with_numbers(F.col(out))):
+        df = df.withColumn(out, F.explode(F.array(step)))
+    return df

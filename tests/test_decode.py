@@ -17,7 +17,9 @@ from pyspark.sql.utils import CapturedException
 from eventflow.functions.decode import CLICK_LINE, VIEW_LINE
 from eventflow.operators import messages
 from eventflow.plans import feed
+from eventflow.session import materialize
 from eventflow.sources.tables import table_path
+from eventflow.streaming.students import _decoded as ingest_decoded
 
 TEXT = "msg_partition INT, msg_offset BIGINT, value STRING"
 
@@ -217,3 +219,19 @@ def test_student_fail_mode_aborts(spark):
     with pytest.raises((PySparkException, CapturedException)):
         messages.decode_students(df, "fail").collect()
     assert messages.decode_students(_messages(spark, ['{"id":1}']), "fail").count() == 1
+
+
+def test_student_decoding_compiles(spark):
+    """Decoding runs as generated code; expressions too long to compile are read node by node, many times slower."""
+    modes = {"spark.sql.codegen.factoryMode": "CODEGEN_ONLY", "spark.sql.codegen.fallback": "false"}
+    before = {key: spark.conf.get(key) for key in modes}
+    try:
+        for key, value in modes.items():
+            spark.conf.set(key, value)
+        # A made-up student message, read from a checkpoint so that it is not decoded while planning.
+        df = materialize(_messages(spark, ['{"id":"1.5e1","age":20}']))
+        assert _decoded(messages.decode_students(df, "drop"), ("id", "age")) == {0: (15, 20)}
+        assert _decoded(ingest_decoded(df), ("id", "_ok")) == {0: (15, True)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
