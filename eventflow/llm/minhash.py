@@ -9,7 +9,9 @@ Its sketch keeps the ``SKETCH`` smallest.  Sets of equal content are merged; the
    in less than one case in 10^9;
 2. the sketch of the union estimates the likeness of every two documents of a list and
    drops pairs that are seven standard deviations below the limit.  A list with more than
-   ``CROWD`` documents is not paired up; all of it goes on as one group;
+   ``CROWD`` documents is not paired up.  Those of its documents that have more than one
+   in ``SPARE`` of their lists so crowded go on as one group; others meet all that they can
+   be like in smaller lists as well;
 3. groups of documents that pairs connect are compared by their full sets.
 
 In a group, an inverted list of all its shingles gives the exact overlap of one document
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import components
@@ -39,6 +41,10 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SKETCH, RUN = 64, 3
 #: Documents of one inverted list that are paired up, and the load of one task: shingles, and 200 for each document.
 CROWD, CELL = 50, 4_000_000
+#: A document with at most one in so many of its lists crowded needs only the others.
+SPARE = 16
+#: Up to so many documents to compare, the others' texts are left out before texts are shuffled.
+FEW_IDS = 4_000_000
 
 
 def shingle_sets(texts: list[bytes], width: int = 2) -> list[np.ndarray]:
@@ -119,10 +125,11 @@ def _likely(percent: int):
 def _candidates(nodes: DataFrame, percent: int, crowd: int) -> DataFrame:
     """Links (a, b) that connect all documents of ``nodes`` that can be alike."""
     keys = nodes.select("node", "n", "sketch").mapInArrow(_list_keys, "key long, node long, n long")
-    lists = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("least")).where("size > 1")
-    listed = materialize(keys.join(lists, "key"))
-    whole = listed.where((F.col("size") > crowd) & (F.col("node") != F.col("least"))).select(
-        F.col("node").alias("a"), F.col("least").alias("b")).distinct()
+    listed = materialize(keys.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1"))
+    crowded = (listed.where(F.col("size") > crowd).withColumn("lists", F.count("*").over(Window.partitionBy("node")))
+               .where(F.col("lists") * SPARE > F.least("n", F.lit(SKETCH))))
+    whole = crowded.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b")).where(
+        "a <> b").distinct()
     small = (listed.where(F.col("size") <= crowd).groupBy("key")
              .agg(F.collect_list(F.struct("node", "n")).alias("members"))
              .select("members", F.explode("members").alias("one"))
@@ -177,7 +184,7 @@ def group_links(sets: list[np.ndarray], own: np.ndarray, percent: int) -> list[t
 
 def _compare(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Input sorted by (root, cell)."""
+        """Input sorted by (root, cell, node), the row of a node to search for first."""
         key, group, links = None, [], []
 
         def finish() -> None:
@@ -197,62 +204,68 @@ def _compare(percent: int):
                 if (root, cell) != key:
                     finish()
                     key = (root, cell)
-                group.append((node, own, shingles))
+                if not group or group[-1][0] != node:
+                    group.append((node, own, shingles))
             yield flush()
         finish()
         yield flush()
     return run
 
 
-def _links(cells: DataFrame, percent: int) -> DataFrame:
-    return (cells.select("root", "cell", "node", "own", "shingles").repartition("root", "cell")
-            .sortWithinPartitions("root", "cell").mapInArrow(_compare(percent), "a long, b long"))
-
-
 def _full_sets(docs: DataFrame, grouped: DataFrame, width: int) -> DataFrame:
-    """``grouped`` (node, first_id, digest, root, parts) with the full ``shingles`` of each node."""
+    """``grouped`` (node, first_id, digest, root, cells) with the full ``shingles`` of each node; nodes can repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             sets = shingle_sets(list(utf8(batch)), width)
             # Rows that share an id with the wanted document can have another text.
             same = pa.array([_digest(s) == d.as_py() for s, d in zip(sets, batch.column("digest"))], pa.bool_())
-            out = pa.record_batch([*[batch.column(c) for c in ("node", "root", "parts")],
-                                   pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "root", "parts", "shingles"])
+            out = pa.record_batch([*[batch.column(c) for c in ("node", "root", "cells")],
+                                   pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "root", "cells", "shingles"])
             yield out.filter(same)
-    wanted = grouped.join(id_and_text(docs), F.col("first_id").eqNullSafe(F.col("doc_id")))
-    return (wanted.select("text", "digest", "node", "root", "parts")
-            .mapInArrow(run, "node long, root long, parts int, shingles binary").dropDuplicates(["node"]))
+    texts = id_and_text(docs)
+    if grouped.count() <= FEW_IDS:
+        ids = grouped.select(F.coalesce("first_id", F.lit(-1)).alias("wanted")).distinct()
+        texts = texts.join(F.broadcast(ids), F.coalesce("doc_id", F.lit(-1)) == F.col("wanted"), "left_semi")
+    wanted = grouped.join(texts, F.col("first_id").eqNullSafe(F.col("doc_id")))
+    return (wanted.select("text", "digest", "node", "root", "cells")
+            .mapInArrow(run, "node long, root long, cells array<struct<cell:int,own:boolean>>, shingles binary"))
+
+
+def _links(docs: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) found in the ``cells`` of each group, by full sets, which are only passed on and never stored."""
+    sets = _full_sets(docs, grouped, width).select("root", "node", "shingles", F.explode("cells").alias("at"))
+    return materialize(sets.select("root", "at.cell", "node", "at.own", "shingles").repartition("root", "cell")
+                       .sortWithinPartitions("root", "cell", "node", F.desc("own")).mapInArrow(_compare(percent), "a long, b long"))
+
+
+def _cells(numbers, own: bool):
+    return F.transform(numbers, lambda c: F.struct(c.cast("int").alias("cell"), F.lit(own).alias("own")))
 
 
 def _verified(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, width: int, percent: int, cell: int) -> DataFrame:
     """Links (a, b) between documents that are alike, enough to join every component."""
     member = materialize(nodes.join(components(candidates), "node").select("node", "first_id", "digest", "n", "root"))
     parts = member.groupBy("root").agg(F.ceil(F.sum(F.col("n") + 200) / cell).cast("int").alias("parts"))
-    sets = materialize(_full_sets(docs, member.join(parts, "root"), width))
+    member = materialize(member.join(parts, "root"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     # One in eight parts' worth of a cut group meets every part.
     sampled = (F.col("parts") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts") * 8) == 0)
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    links = materialize(_links(sets.withColumn("own", F.lit(True)).withColumn(
-        "cell", F.explode(F.when(sampled, everywhere).otherwise(F.array(part)))), percent))
-    cut = sets.where("parts > 1")
+    links = _links(docs, member.withColumn("cells", _cells(F.when(sampled, everywhere).otherwise(F.array(part)), True)),
+                   width, percent)
+    cut = member.where("parts > 1")
     if cut.isEmpty():
         return links
-    joined = components(links)
-    label = cut.select("node", "root", "parts").join(joined.toDF("node", "label"), "node", "left").withColumn(
-        "label", F.coalesce("label", "node"))
+    label = cut.join(components(links).toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
     largest = label.groupBy("root", "label").count().groupBy("root").agg(F.max_by("label", "count").alias("main"))
-    outside = materialize(label.join(largest, "root").where("label <> main").select("node", F.lit(True).alias("own")))
+    label = materialize(label.join(largest, "root").withColumn("outside", F.col("label") != F.col("main")))
     # Batches of documents outside the largest component, each against every part.
-    batches = materialize(outside.select("node").join(cut.select("node", "root", F.octet_length("shingles").alias("bytes")), "node")
-                          .groupBy("root").agg(F.ceil(F.sum(F.col("bytes") / 8 + 200) / cell).cast("int").alias("rows")))
-    spread = cut.join(batches, "root").join(outside.select("node", "own"), "node", "left").withColumn("part", part)
+    batches = label.where("outside").groupBy("root").agg(F.ceil(F.sum(F.col("n") + 200) / cell).cast("int").alias("rows"))
     row = F.pmod(F.xxhash64("node", F.lit(2)), F.col("rows")).cast("int")
-    as_own = spread.where("own").withColumn("cell", F.explode(F.transform(everywhere, lambda p: row * F.col("parts") + p)))
-    as_other = (spread.withColumn("own", F.lit(False))
-                .withColumn("cell", F.explode(F.transform(F.sequence(F.lit(0), F.col("rows") - 1),
-                                                          lambda r: r * F.col("parts") + F.col("part")))))
-    return links.unionAll(_links(as_own.unionByName(as_other), percent))
+    as_own = _cells(F.transform(everywhere, lambda p: row * F.col("parts") + p), True)
+    as_other = _cells(F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: r * F.col("parts") + part), False)
+    spread = label.join(batches, "root").withColumn("cells", F.when(F.col("outside"), F.concat(as_own, as_other)).otherwise(as_other))
+    return links.unionAll(_links(docs, spread, width, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, crowd: int = CROWD, cell: int = CELL) -> DataFrame:

@@ -54,3 +54,16 @@ def test_odd_rows(spark):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [
         (0, 0, True), (0, 3, False), (3, 3, True), (3, 3, True), (3, 3, True)]
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_common_phrase_joins_no_group(spark):
+    """Documents that only share a quarter of their words fill crowded lists, but need no comparison by full sets."""
+    pick = random.Random(5)
+    phrase = " ".join(f"common{i}" for i in range(100))
+    texts = [f"{phrase} {' '.join(str(pick.random()) for _ in range(300))}".encode() for _ in range(200)]
+    sets = minhash.shingle_sets(texts)
+    rows = [(i, len(s), bytearray((s[:minhash.SKETCH] >> 32).astype("<u4").tobytes())) for i, s in enumerate(sets)]
+    nodes = spark.createDataFrame(rows, "node long, n long, sketch binary")
+    lists = nodes.select("node", "n", "sketch").mapInArrow(minhash._list_keys, "key long, node long, n long").groupBy("key").count()
+    assert lists.where("count > 5").count() > 0
+    assert minhash._candidates(nodes, 80, crowd=5).count() < 20
