@@ -187,16 +187,19 @@ def _parsed_list(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), _with_number_texts(value), F.lit("]")))
 
 
-def _field_texts(value: Column, listed: Column) -> Column:
-    """Whether ``listed`` holds one object, and the JSON type and text of each field that counts."""
+def _record(value: Column, listed: Column) -> Column:
+    """The fields that count of the one object that ``listed`` holds; null if it holds anything else."""
     shaped = (value.rlike(_JSON_OPENS_OBJECT) & value.rlike(_JSON_CLOSES_OBJECT)
               & listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull())
-    fields = []
-    for name in _STUDENT:
-        field = F.when(shaped, F.variant_get(listed, f"$[0].{name}", "variant"))
-        fields.append(F.struct(F.schema_of_variant(field).alias("kind"),
-                               F.try_variant_get(field, "$", "string").alias("text")).alias(name))
-    return F.struct(shaped.alias("shaped"), *fields)
+    fields = ", ".join(f"{name}: variant" for name in _STUDENT)
+    return F.when(shaped, F.try_variant_get(listed, "$[0]", f"struct<{fields}>"))
+
+
+def _field_texts(record: Column) -> Column:
+    """Whether there is a :func:`_record`, and the JSON type and text of each of its fields."""
+    fields = [F.struct(F.schema_of_variant(record[name]).alias("kind"),
+                       F.try_variant_get(record[name], "$", "string").alias("text")).alias(name) for name in _STUDENT]
+    return F.struct(record.isNotNull().alias("shaped"), *fields)
 
 
 def _with_numbers(texts: Column) -> Column:
@@ -209,7 +212,7 @@ def _with_numbers(texts: Column) -> Column:
 
 def parsed_student(value: Column) -> Column:
     """The fields of a student message with their JSON types, still to be checked."""
-    return _with_numbers(_field_texts(value, _parsed_list(value)))
+    return _with_numbers(_field_texts(_record(value, _parsed_list(value))))
 
 
 def _student_checks(value: Column, parsed: Column | None) -> tuple[list[Column], list[tuple[str, Column]]]:
@@ -254,6 +257,7 @@ def with_parsed_student(df: DataFrame, value: str = "value", out: str = "_parsed
     rule from the session, where it is set here for sessions built elsewhere.
     """
     df.sparkSession.conf.set(*REPEATED_NAMES)
-    for step in (_parsed_list(F.col(value)), _field_texts(F.col(value), F.col(out)), _with_numbers(F.col(out))):
+    for step in (_parsed_list(F.col(value)), _record(F.col(value), F.col(out)), _field_texts(F.col(out)),
+                 _with_numbers(F.col(out))):
         df = df.withColumn(out, F.explode(F.array(step)))
     return df

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
-from eventflow.functions.decode import CLICK_LINE, VIEW_LINE
+from eventflow.functions.decode import _JSON_CLOSES_OBJECT, CLICK_LINE, VIEW_LINE, with_parsed_student
 from eventflow.operators import messages
 from eventflow.plans import feed
 from eventflow.session import materialize
@@ -235,3 +235,17 @@ def test_student_decoding_compiles(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_student_fields_are_taken_out_once(spark, capsys):
+    """A message is checked to be one object once, not again for every field."""
+    with_parsed_student(materialize(_messages(spark, ['{"id":1}']))).explain()
+    assert capsys.readouterr().out.count(_JSON_CLOSES_OBJECT) == 1
+
+
+def test_student_objects_of_odd_shapes(spark):
+    # Made-up messages: null fields, nested fields, names that come twice or differ in case, and no single object.
+    values = ['{"id":null,"name":null}', '{"id":{"id":1}}', '{"name":["a"]}', '{"id":1,"id":2,"ID":3}', "{}", "[{}]", "{},{}", "{},null", "null"]
+    got = _decoded(messages.decode_students(_messages(spark, values), "keep"), ("ok", "id", "name"))
+    assert {i: row for i, row in got.items() if row[0]} == {0: (True, 0, None), 3: (True, 2, None), 4: (True, 0, None)}
+    assert len(got) == len(values)
